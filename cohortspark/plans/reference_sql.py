@@ -19,7 +19,7 @@ def reference_sql_names() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """The reference query of one job."""
+    """The reference query of one job (streaming jobs: their final table)."""
     if name == "contact_list":
         # The contact list is the two line lists side by side.
         return f"({reference_sql('new_art_line_list')})\nUNION ALL\n({reference_sql('missed_pickup_line_list')})"
