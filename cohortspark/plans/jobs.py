@@ -15,7 +15,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortspark.config import CODES, CONTACT_LIST_PERIOD, PRE_ART_PERIOD, Period
-from cohortspark.operators import analytics, cohorts, demographics, identity, quality, repair, states, visits
+from cohortspark.operators import analytics, cohorts, demographics, identity, quality, repair, risk, states, visits
 from cohortspark.plans import export, reports
 from cohortspark.sources.sinks import output_root, publish
 from cohortspark.sources.tables import Tables
@@ -334,6 +334,15 @@ def duplicate_person_candidates(spark: SparkSession, tables_dir: str) -> DataFra
     return identity.duplicate_person_candidates(_tables(spark, tables_dir))
 
 
+def missed_pickup_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on pickups up to the report end; score patients on ART at every facility."""
+    t = _tables(spark, tables_dir)
+    p = CONTACT_LIST_PERIOD.at(None)
+    examples = risk.pickup_examples(t, p.end)
+    fitted = risk.train_risk_model(examples)
+    return risk.score_active_patients(t, p, fitted.model, examples)
+
+
 # Repairs -------------------------------------------------------------------------------
 
 

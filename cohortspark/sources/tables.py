@@ -9,45 +9,79 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+LONG, INT, STR, DATE, TS, DBL = LongType(), IntegerType(), StringType(), DateType(), TimestampNTZType(), DoubleType()
+
+
+def _schema(*columns: tuple[str, DataType]) -> StructType:
+    """A schema of nullable columns."""
+    return StructType([StructField(name, kind, True) for name, kind in columns])
+
 
 SCHEMAS: dict[str, StructType] = {
-    name: StructType.fromDDL(ddl)
-    for name, ddl in {
-        "person": "person_id BIGINT, gender STRING, birthdate DATE, birthdate_estimated INT, dead INT,"
-        " death_date DATE, voided INT, date_created TIMESTAMP_NTZ",
-        "patient": "patient_id BIGINT, voided INT, date_created TIMESTAMP_NTZ",
-        "person_name": "person_name_id BIGINT, person_id BIGINT, given_name STRING, middle_name STRING,"
-        " family_name STRING, preferred INT, voided INT",
-        "person_address": "person_address_id BIGINT, person_id BIGINT, state_province STRING,"
-        " county_district STRING, address1 STRING, address2 STRING, address5 STRING, address6 STRING,"
-        " voided INT",
-        "person_attribute": "person_attribute_id BIGINT, person_id BIGINT, person_attribute_type_id INT,"
-        " value STRING, voided INT",
-        "patient_identifier": "patient_identifier_id BIGINT, patient_id BIGINT, identifier STRING,"
-        " identifier_type INT, preferred INT, location_id INT, voided INT",
-        "encounter": "encounter_id BIGINT, patient_id BIGINT, encounter_type INT,"
-        " encounter_datetime TIMESTAMP_NTZ, location_id INT, visit_id BIGINT, voided INT,"
-        " date_created TIMESTAMP_NTZ",
-        "obs": "obs_id BIGINT, encounter_id BIGINT, person_id BIGINT, concept_id INT,"
-        " obs_datetime TIMESTAMP_NTZ, value_coded INT, value_datetime TIMESTAMP_NTZ,"
-        " value_numeric DOUBLE, value_text STRING, location_id INT, voided INT,"
-        " date_created TIMESTAMP_NTZ",
-        "patient_program": "patient_program_id BIGINT, patient_id BIGINT, program_id INT,"
-        " date_enrolled TIMESTAMP_NTZ, date_completed TIMESTAMP_NTZ, location_id INT, voided INT",
-        "patient_state": "patient_state_id BIGINT, patient_program_id BIGINT, state INT, start_date DATE,"
-        " end_date DATE, voided INT",
-        "workflow_state": "program_workflow_state_id INT, program_workflow_id INT, program_id INT,"
-        " concept_id INT, initial INT, terminal INT",
-        "concept_name": "concept_name_id BIGINT, concept_id INT, name STRING, locale STRING,"
-        " locale_preferred INT",
-    }.items()
+    "person": _schema(
+        ("person_id", LONG), ("gender", STR), ("birthdate", DATE), ("birthdate_estimated", INT), ("dead", INT),
+        ("death_date", DATE), ("voided", INT), ("date_created", TS),
+    ),
+    "patient": _schema(
+        ("patient_id", LONG), ("voided", INT), ("date_created", TS),
+    ),
+    "person_name": _schema(
+        ("person_name_id", LONG), ("person_id", LONG), ("given_name", STR), ("middle_name", STR),
+        ("family_name", STR), ("preferred", INT), ("voided", INT),
+    ),
+    "person_address": _schema(
+        ("person_address_id", LONG), ("person_id", LONG), ("state_province", STR), ("county_district", STR),
+        ("address1", STR), ("address2", STR), ("address5", STR), ("address6", STR), ("voided", INT),
+    ),
+    "person_attribute": _schema(
+        ("person_attribute_id", LONG), ("person_id", LONG), ("person_attribute_type_id", INT), ("value", STR),
+        ("voided", INT),
+    ),
+    "patient_identifier": _schema(
+        ("patient_identifier_id", LONG), ("patient_id", LONG), ("identifier", STR), ("identifier_type", INT),
+        ("preferred", INT), ("location_id", INT), ("voided", INT),
+    ),
+    "encounter": _schema(
+        ("encounter_id", LONG), ("patient_id", LONG), ("encounter_type", INT), ("encounter_datetime", TS),
+        ("location_id", INT), ("visit_id", LONG), ("voided", INT), ("date_created", TS),
+    ),
+    "obs": _schema(
+        ("obs_id", LONG), ("encounter_id", LONG), ("person_id", LONG), ("concept_id", INT),
+        ("obs_datetime", TS), ("value_coded", INT), ("value_datetime", TS), ("value_numeric", DBL),
+        ("value_text", STR), ("location_id", INT), ("voided", INT), ("date_created", TS),
+    ),
+    "patient_program": _schema(
+        ("patient_program_id", LONG), ("patient_id", LONG), ("program_id", INT), ("date_enrolled", TS),
+        ("date_completed", TS), ("location_id", INT), ("voided", INT),
+    ),
+    "patient_state": _schema(
+        ("patient_state_id", LONG), ("patient_program_id", LONG), ("state", INT), ("start_date", DATE),
+        ("end_date", DATE), ("voided", INT),
+    ),
+    "workflow_state": _schema(
+        ("program_workflow_state_id", INT), ("program_workflow_id", INT), ("program_id", INT),
+        ("concept_id", INT), ("initial", INT), ("terminal", INT),
+    ),
+    "concept_name": _schema(
+        ("concept_name_id", LONG), ("concept_id", INT), ("name", STR), ("locale", STR),
+        ("locale_preferred", INT),
+    ),
 }
 
 # Export properties are not part of the extract; the export job creates them.
-GLOBAL_PROPERTY_SCHEMA = StructType.fromDDL(
-    "property STRING, property_value STRING, description STRING, uuid STRING"
-)
+GLOBAL_PROPERTY_SCHEMA = _schema(("property", STR), ("property_value", STR), ("description", STR), ("uuid", STR))
 
 TABLE_NAMES = tuple(SCHEMAS)
 
