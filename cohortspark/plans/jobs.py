@@ -201,33 +201,52 @@ def overlapping_states(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reports --------------------------------------------------------------------------
 
 
+def _report(spark, tables_dir, narrow, build, p: Period, columns, name, partition_by=None) -> DataFrame:
+    """Build a report over its narrowed tables, write it, then release the slice."""
+    t = narrow(_tables(spark, tables_dir), p)
+    try:
+        return _stored(spark, build(t, p).select(*columns), name, partition_by)
+    finally:
+        t.release()
+
+
 def new_art_line_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = reports.new_art_line_list(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
-    return _stored(spark, df.select(*reports.LINE_LIST_COLUMNS), "new_art_line_list")
+    return _report(
+        spark, tables_dir, reports.contact_list_tables, reports.new_art_line_list, CONTACT_LIST_PERIOD,
+        reports.LINE_LIST_COLUMNS, "new_art_line_list",
+    )
 
 
 def missed_pickup_line_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = reports.missed_pickup_line_list(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
-    return _stored(spark, df.select(*reports.LINE_LIST_COLUMNS), "missed_pickup_line_list")
+    return _report(
+        spark, tables_dir, reports.contact_list_tables, reports.missed_pickup_line_list, CONTACT_LIST_PERIOD,
+        reports.LINE_LIST_COLUMNS, "missed_pickup_line_list",
+    )
 
 
 def contact_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = reports.contact_list(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
-    return _stored(spark, df.select(*reports.LINE_LIST_COLUMNS), "contact_list")
+    return _report(
+        spark, tables_dir, reports.contact_list_tables, reports.contact_list, CONTACT_LIST_PERIOD,
+        reports.LINE_LIST_COLUMNS, "contact_list",
+    )
 
 
 def contact_list_all_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = reports.contact_list_all_locations(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
     columns = ["location_id", "patient_id", "a_faltar"] + [
         c for c in reports.LINE_LIST_COLUMNS if c not in ("patient_id", "a_faltar")
     ]
-    stored = _stored(spark, df.select(*columns), "contact_list_all_locations", ["location_id"])
+    stored = _report(
+        spark, tables_dir, reports.contact_list_tables, reports.contact_list_all_locations,
+        CONTACT_LIST_PERIOD.at(None), columns, "contact_list_all_locations", ["location_id"],
+    )
     return stored.select(*columns)
 
 
 def pre_art_register(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = reports.pre_art_register(_tables(spark, tables_dir), PRE_ART_PERIOD)
-    return _stored(spark, df.select(*reports.REGISTER_COLUMNS), "pre_art_register")
+    return _report(
+        spark, tables_dir, reports.register_tables, reports.pre_art_register, PRE_ART_PERIOD,
+        reports.REGISTER_COLUMNS, "pre_art_register",
+    )
 
 
 # Analytics -------------------------------------------------------------------------

@@ -70,8 +70,59 @@ def _people(t: Tables, address: AddressColumns) -> tuple[DataFrame, DataFrame, D
     return ids, names, phones, places
 
 
-def _line_list(base: DataFrame, t: Tables, address: AddressColumns, gravida: Column, a_faltar: str) -> DataFrame:
-    ids, names, phones, places = _people(t, address)
+def for_patients(t: Tables, patients: DataFrame) -> Tables:
+    """The person-level tables cut down to the given patients before any aggregation.
+
+    A report's patients are usually a small share of everyone, so the lookups
+    read, shuffle and reduce only their rows.
+    """
+    ids = patients.select("patient_id").distinct()
+    persons = ids.select(F.col("patient_id").alias("person_id"))
+    return t.replace(
+        person=t.person.join(persons, "person_id", "left_semi"),
+        person_name=t.person_name.join(persons, "person_id", "left_semi"),
+        person_address=t.person_address.join(persons, "person_id", "left_semi"),
+        person_attribute=t.person_attribute.join(persons, "person_id", "left_semi"),
+        patient_identifier=t.patient_identifier.join(ids, "patient_id", "left_semi"),
+    )
+
+
+def contact_list_tables(t: Tables, p: Period, codes: Codes = CODES) -> Tables:
+    """The visits and live answers the contact list reads, taken in one pass and kept.
+
+    Both halves of the list and all their lookups then read this slice instead
+    of scanning the encounter and observation tables once per lookup.
+    """
+    types = sorted({codes.pickup, *codes.followup, *codes.pregnancy_visit_types})
+    concepts = [
+        codes.art_plan, codes.art_start_date, codes.next_pickup_date, codes.next_consultation_date,
+        codes.children_count, codes.pregnant, codes.weeks_pregnant, codes.delivery_date,
+    ]
+    return t.narrowed(
+        encounter=_at(p) & F.col("encounter_type").isin(types),
+        obs=(F.col("voided") == 0) & F.col("concept_id").isin(concepts),
+    )
+
+
+def register_tables(t: Tables, p: Period, codes: Codes = CODES) -> Tables:
+    """The visits and live answers the pre-ART register reads, taken in one pass and kept."""
+    types = sorted({codes.pre_art_book, *codes.intake, *codes.art_evidence_types})
+    return t.narrowed(
+        encounter=_at(p) & F.col("encounter_type").isin(types),
+        obs=(F.col("voided") == 0) & F.col("concept_id").isin([codes.register_book, codes.art_start_date]),
+    )
+
+
+def _at(p: Period) -> Column:
+    if p.location is None:
+        return F.col("location_id").isNotNull()
+    return F.col("location_id") == F.lit(p.location)
+
+
+def _line_list(
+    base: DataFrame, patients: DataFrame, t: Tables, address: AddressColumns, gravida: Column, a_faltar: str
+) -> DataFrame:
+    ids, names, phones, places = _people(for_patients(t, patients), address)
     rows = (
         base.join(ids, "patient_id", "left")
         .join(names, "patient_id", "left")
@@ -120,9 +171,12 @@ def new_art_line_list(t: Tables, p: Period, codes: Codes = CODES) -> DataFrame:
         *KEY, dmy(F.col("value_datetime")).alias("data_proxima_consulta")
     )
     pregnant = cohorts.pregnancy_evidence(t, p, codes).select(*KEY, F.lit(True).alias("_pregnant"))
-    persons = demographics.patient_details(t).select(F.col("person_id").alias("patient_id"), "gender", "birthdate")
+    cohort = t.keep(cohort.select(*KEY))
+    persons = demographics.patient_details(for_patients(t, cohort)).select(
+        F.col("person_id").alias("patient_id"), "gender", "birthdate"
+    )
     base = (
-        cohort.select(*KEY)
+        cohort
         .join(pickup, KEY, "left")
         .join(consult, KEY, "left")
         .join(_children(t, p, codes), KEY, "left")
@@ -130,7 +184,7 @@ def new_art_line_list(t: Tables, p: Period, codes: Codes = CODES) -> DataFrame:
         .join(persons, "patient_id", "left")
     )
     gravida = F.when(F.col("_pregnant"), F.lit("TRUE")).otherwise(F.lit(""))
-    return _line_list(base, t, NEW_STARTER_ADDRESS, gravida, "0")
+    return _line_list(base, cohort, t, NEW_STARTER_ADDRESS, gravida, "0")
 
 
 def missed_pickup_line_list(t: Tables, p: Period, min_days: int = 4, max_days: int = 11, codes: Codes = CODES) -> DataFrame:
@@ -140,8 +194,9 @@ def missed_pickup_line_list(t: Tables, p: Period, min_days: int = 4, max_days: i
         dmy(F.col("encounter_datetime")).alias("data_ultima_consulta"),
         dmy(F.col("due_date")).alias("data_proxima_consulta"),
     )
-    base = late.join(_persons(t), "patient_id").join(_children(t, p, codes), KEY, "left")
-    return _line_list(base, t, LATE_PICKUP_ADDRESS, F.lit(""), "1")
+    late = t.keep(late)
+    base = late.join(_persons(for_patients(t, late)), "patient_id").join(_children(t, p, codes), KEY, "left")
+    return _line_list(base, late, t, LATE_PICKUP_ADDRESS, F.lit(""), "1")
 
 
 def contact_list(t: Tables, p: Period, codes: Codes = CODES) -> DataFrame:
@@ -151,7 +206,7 @@ def contact_list(t: Tables, p: Period, codes: Codes = CODES) -> DataFrame:
 
 def encounter_locations(t: Tables) -> DataFrame:
     """Facilities that occur on at least one encounter row."""
-    return t.encounter.filter(F.col("location_id").isNotNull()).select("location_id").distinct()
+    return t.whole("encounter").filter(F.col("location_id").isNotNull()).select("location_id").distinct()
 
 
 def contact_list_all_locations(t: Tables, p: Period, codes: Codes = CODES) -> DataFrame:
@@ -182,16 +237,18 @@ REGISTER_COLUMNS = [
 def pre_art_register(t: Tables, p: Period, codes: Codes = CODES) -> DataFrame:
     """Pre-ART book entries in the period of patients in care and not on ART,
     with enrolment flags and their most telling pre-ART state."""
-    cohort = (
-        cohorts.pre_art_start_cohort(t, p, codes)
-        .join(_persons(t), "patient_id")
-        .join(cohorts.enrolled_in_care(t, p, codes), KEY, "left_semi")
+    starts = t.keep(cohorts.pre_art_start_cohort(t, p, codes))
+    cohort = starts.join(_persons(for_patients(t, starts)), "patient_id").join(
+        cohorts.enrolled_in_care(t, p, codes), KEY, "left_semi"
     )
     flags = cohorts.membership_flags(cohort, t, p, codes).filter(F.col("registado_progr_tarv") == "NAO")
     exit_state = states.priority_state(t, codes.pre_art_program).select("patient_id", F.col("name").alias("tipo_saida"))
-    ids = demographics.first_identifier(t).select("patient_id", F.col("identifier").alias("NID"))
-    names = demographics.first_name_record(t).select(F.col("person_id").alias("patient_id"), *demographics.NAME_COLUMNS)
-    places = demographics.first_address(t).withColumnRenamed("person_id", "patient_id")
+    people = for_patients(t, starts)
+    ids = demographics.first_identifier(people).select("patient_id", F.col("identifier").alias("NID"))
+    names = demographics.first_name_record(people).select(
+        F.col("person_id").alias("patient_id"), *demographics.NAME_COLUMNS
+    )
+    places = demographics.first_address(people).withColumnRenamed("person_id", "patient_id")
     rows = (
         cohort.join(flags, KEY)
         .join(exit_state, "patient_id")

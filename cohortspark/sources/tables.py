@@ -7,7 +7,8 @@ Only the footer of one file is read for that check, so it is cheap at any size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -131,6 +132,8 @@ class Tables:
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = dict(frames)
+        self._held: list[DataFrame] = []
+        self._whole: dict[str, DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
@@ -148,9 +151,44 @@ class Tables:
         """A bundle that shares this one's tables except the ones given."""
         out = Tables(self.spark, self.root, **self._frames)
         out._frames.update(frames)
+        out._held = list(self._held)
+        out._whole = dict(self._whole)
         return out
 
+    def narrowed(self, **conditions: Column) -> "Tables":
+        """A bundle whose named tables keep only rows meeting a condition, read
+        once and kept (spilling to disk when needed) for the operators that
+        scan them repeatedly. Call :meth:`release` when the job is done.
+        """
+        frames = {}
+        for name, condition in conditions.items():
+            frames[name] = self.table(name).filter(condition).persist(StorageLevel.MEMORY_AND_DISK)
+        out = self.replace(**frames)
+        for name in conditions:
+            out._whole.setdefault(name, self.table(name))
+        out._held = list(self._held) + list(frames.values())
+        return out
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Persist an intermediate result that several branches of a job read;
+        :meth:`release` drops it with the narrowed tables."""
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._held.append(kept)
+        return kept
+
+    def whole(self, name: str) -> DataFrame:
+        """A table with every row, even in a narrowed bundle."""
+        return self._whole[name] if name in self._whole else self.table(name)
+
+    def release(self) -> None:
+        """Drop the rows kept by :meth:`narrowed`."""
+        for frame in self._held:
+            frame.unpersist()
+        self._held = []
+
     def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
         if name in SCHEMAS:
             return self.table(name)
         raise AttributeError(name)

@@ -199,7 +199,8 @@ def _overdue_watch(grace: timedelta):
             last_ms, due_ms = _epoch_ms(latest["encounter_datetime"]), _epoch_ms(latest["due_date"])
             if not state.exists or state.get[0] < last_ms:
                 state.update((last_ms, due_ms))
-                state.setTimeoutTimestamp(due_ms + grace_ms)
+                # A deadline already behind event time fires at the next watermark move.
+                state.setTimeoutTimestamp(max(due_ms + grace_ms, state.getCurrentWatermarkMs() + 1))
 
     return watch
 
@@ -225,8 +226,12 @@ def missed_pickup_alerts(
         & F.col("patient_id").isNotNull()
         & F.col("encounter_datetime").isNotNull()
     ).select("encounter_id", "patient_id", F.col("encounter_datetime").cast("timestamp").alias("encounter_datetime"))
-    dated = pickups.withWatermark("encounter_datetime", lateness).join(due_dates, "encounter_id").select(
-        "patient_id", "encounter_datetime", F.col("due_date").cast("timestamp").alias("due_date")
+    dated = (
+        pickups.withWatermark("encounter_datetime", lateness)
+        .join(due_dates, "encounter_id")
+        .select("patient_id", "encounter_datetime", F.col("due_date").cast("timestamp").alias("due_date"))
+        # A due date not after its own pickup is an implausible answer, not a schedule.
+        .filter(F.col("due_date") > F.col("encounter_datetime"))
     )
     alerts = dated.groupBy("patient_id").applyInPandasWithState(
         _overdue_watch(timedelta(days=grace_days)),
