@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,7 +97,7 @@ class RiskModel:
 
 
 def train_risk_model(
-    examples: DataFrame, test_fraction: float = 0.2, seed: int = 7, max_iter: int = 30
+    examples: DataFrame, test_fraction: float = 0.2, seed: int = 7, max_iter: int = 20
 ) -> RiskModel:
     """Fit a logistic regression on examples with a known outcome.
 
@@ -105,24 +105,27 @@ def train_risk_model(
     no patient's pickups appear on both sides; the held-out area under the ROC
     curve is returned with the model.
     """
+    # Every example is used, on one side or the other: a patient's side follows
+    # from a seeded 64-bit hash of their id falling below a cut point.
+    cut = int(-(2**63) + test_fraction * 2**64)
+    held_out = F.xxhash64(F.col("patient_id"), F.lit(seed)) < F.lit(cut)
     known = examples.filter(F.col("missed").isNotNull()).select("patient_id", "missed", *FEATURES)
-    patients = known.select("patient_id").distinct()
-    train_ids, test_ids = patients.randomSplit([1.0 - test_fraction, test_fraction], seed)
     # The optimiser passes over the training rows once per iteration: keep them
     # materialised (spilling to disk when they do not fit in memory).
-    train = known.join(train_ids, "patient_id").persist(StorageLevel.MEMORY_AND_DISK)
-    test = known.join(test_ids, "patient_id")
+    train = known.filter(~held_out).persist(StorageLevel.MEMORY_AND_DISK)
+    test = known.filter(held_out)
+    # The regression standardises features internally, so no scaling stage is needed.
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
-            StandardScaler(inputCol="raw_features", outputCol="features"),
-            LogisticRegression(labelCol="missed", featuresCol="features", maxIter=max_iter, regParam=0.01),
+            VectorAssembler(inputCols=FEATURES, outputCol="features"),
+            LogisticRegression(labelCol="missed", featuresCol="features", maxIter=max_iter, regParam=0.01, tol=1e-4),
         ]
     )
     model = pipeline.fit(train)
     evaluator = BinaryClassificationEvaluator(labelCol="missed", rawPredictionCol="rawPrediction")
     auc = evaluator.evaluate(model.transform(test))
-    result = RiskModel(model=model, test_auc=auc, train_rows=train.count(), test_rows=test.count())
+    sizes = {r["held_out"]: r["count"] for r in known.groupBy(held_out.alias("held_out")).count().collect()}
+    result = RiskModel(model=model, test_auc=auc, train_rows=sizes.get(False, 0), test_rows=sizes.get(True, 0))
     train.unpersist()
     return result
 

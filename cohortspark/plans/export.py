@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -24,20 +25,33 @@ def load_extract(
     nothing is dropped, deduplicated or altered.
     Returns (table, rows) for the tables stored, and the errors by table.
     """
-    counts: list[tuple[str, int]] = []
     errors: dict[str, str] = {}
+    readable: dict[str, DataFrame] = {}
     for name in tables:
         try:
-            df = read_table(spark, source_root, name)
+            readable[name] = read_table(spark, source_root, name)
         except SchemaMismatchError as err:
             errors[name] = str(err)
-            continue
-        stored = publish(df, f"{target_root.rstrip('/')}/{name}")
-        counts.append((name, stored.count()))
+
+    def land(name: str) -> tuple[str, int]:
+        stored = publish(readable[name], f"{target_root.rstrip('/')}/{name}")
+        return name, stored.count()
+
+    counts = _concurrently(land, list(readable))
     summary = spark.createDataFrame(counts, "table STRING, rows BIGINT")
     return summary, errors
 
 
+def _concurrently(fn, items: list, workers: int = 4) -> list:
+    """Run independent Spark jobs (one per item) from a few driver threads.
+
+    Each job is still distributed; the threads only keep the cluster busy
+    while a small table's job leaves most executors idle.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
+        return list(pool.map(fn, items))
+
+
 @dataclass(frozen=True)
 class ExportResult:
     """Repaired snapshots and the audits delivered with them."""
@@ -94,16 +108,14 @@ def write_export(result: ExportResult, target_root: str) -> ExportResult:
     snapshots, so later steps start from the files rather than recomputing.
     """
     root = target_root.rstrip("/")
-    stored = {
-        name: publish(getattr(result, name), f"{root}/{name}")
-        for name in (
-            "encounter",
-            "obs",
-            "patient_program",
-            "global_property",
-            "newly_voided",
-            "duplicate_identifiers",
-            "remaining_duplicates",
-        )
-    }
-    return ExportResult(**stored)
+    names = [
+        "encounter",
+        "obs",
+        "patient_program",
+        "global_property",
+        "newly_voided",
+        "duplicate_identifiers",
+        "remaining_duplicates",
+    ]
+    stored = _concurrently(lambda name: publish(getattr(result, name), f"{root}/{name}"), names)
+    return ExportResult(**dict(zip(names, stored)))

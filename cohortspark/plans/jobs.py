@@ -357,9 +357,12 @@ def missed_pickup_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on pickups up to the report end; score patients on ART at every facility."""
     t = _tables(spark, tables_dir)
     p = CONTACT_LIST_PERIOD.at(None)
-    examples = risk.pickup_examples(t, p.end)
-    fitted = risk.train_risk_model(examples)
-    return risk.score_active_patients(t, p, fitted.model, examples)
+    examples = t.keep(risk.pickup_examples(t, p.end))
+    try:
+        fitted = risk.train_risk_model(examples)
+        return _stored(spark, risk.score_active_patients(t, p, fitted.model, examples), "missed_pickup_risk")
+    finally:
+        t.release()
 
 
 # Repairs -------------------------------------------------------------------------------
