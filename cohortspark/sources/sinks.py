@@ -86,6 +86,36 @@ def publish(df: DataFrame, table_dir: str, partition_by: list[str] | None = None
     return df.sparkSession.read.parquet(path)
 
 
+def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None) -> str:
+    """Write one micro-batch's rows as a new run of ``<table>/batch=<id>``.
+
+    A replayed batch writes another run of the same batch; readers take one
+    complete run per batch, so the batch counts once however often it ran.
+    """
+    return write_snapshot(df, f"{table_dir.rstrip('/')}/batch={batch_id:012d}", partition_by)
+
+
+def committed_batches(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """The newest complete run of every batch of a table, by batch id."""
+    fs, pattern = _fs(spark, f"{table_dir.rstrip('/')}/batch=*/run=*/_SUCCESS")
+    latest: dict[int, str] = {}
+    for status in fs.globStatus(pattern) or []:
+        run = str(status.getPath().getParent().toString())
+        batch = int(run.rsplit("/batch=", 1)[1].split("/", 1)[0])
+        if batch not in latest or run > latest[batch]:
+            latest[batch] = run
+    return latest
+
+
+def read_batches(spark: SparkSession, table_dir: str, schema, before: int | None = None) -> DataFrame:
+    """All committed batches of a table (only those before ``before`` if given)."""
+    runs = [path for batch, path in sorted(committed_batches(spark, table_dir).items())
+            if before is None or batch < before]
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*runs)
+
+
 def checkpoint_dir_for(spark: SparkSession, name: str) -> str:
     """A new folder under the output root for one run's streaming or scratch state."""
     return f"{output_root(spark)}/_state/{name}/run={new_run_id()}"

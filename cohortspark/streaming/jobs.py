@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.config import Period
 from cohortspark.operators import cohorts
-from cohortspark.sources.sinks import checkpoint_dir_for, read_snapshot
+from cohortspark.sources.sinks import checkpoint_dir_for, read_batches, read_snapshot
 from cohortspark.sources.tables import Tables, live
 from cohortspark.streaming import streams
 
@@ -50,7 +50,7 @@ def stream_duplicate_pickup_alerts(spark: SparkSession, tables_dir: str) -> Data
     root = checkpoint_dir_for(spark, "duplicate_pickup_alerts")
     source = streams.table_stream(spark, tables_dir, "encounter", max_files_per_trigger=1)
     _run(streams.alert_duplicate_pickups(source, f"{root}/table", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/table")
+    return read_batches(spark, f"{root}/table", streams.ALERT_SCHEMA)
 
 
 def stream_missed_pickup_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,14 +12,14 @@ from collections.abc import Iterator
 from datetime import timedelta
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortspark.config import CODES, Codes
-from cohortspark.sources.sinks import write_snapshot
+from cohortspark.sources.sinks import read_batches, write_batch, write_snapshot
 from cohortspark.sources.tables import SCHEMAS
 
 # The per-key state functions below run in Python workers. Shipping this
@@ -106,50 +106,45 @@ def maintain_daily_counts(
 # Duplicate pickup alerts -----------------------------------------------------------------
 
 ALERT_SCHEMA = "encounter_id long, patient_id long, encounter_datetime timestamp_ntz, first_encounter_id long"
+FIRST_ENTRY_SCHEMA = "patient_id long, encounter_datetime timestamp_ntz, first_encounter_id long, visit_month date"
+VISIT_KEY = ["visit_month", "patient_id", "encounter_datetime"]
 
 
-def _repeat_entries(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (patient, time): remember the first entry's id and flag every later one."""
-    ids = sorted(int(i) for batch in batches for i in batch["encounter_id"])
-    first = state.get[0] if state.exists else None
-    flagged: list[int] = []
-    for encounter_id in ids:
-        if first is None:
-            first = encounter_id
-        elif encounter_id < first:
-            # An entry older than the remembered one arrived late: it becomes
-            # the first, and the previously remembered entry is a repeat.
-            flagged.append(first)
-            first = encounter_id
-        elif encounter_id != first:
-            flagged.append(encounter_id)
-    state.update((first,))
-    if flagged:
-        yield pd.DataFrame(
-            {
-                "encounter_id": flagged,
-                "patient_id": [key[0]] * len(flagged),
-                "encounter_datetime": [key[1]] * len(flagged),
-                "first_encounter_id": [first] * len(flagged),
-            }
-        )
-
-
-def duplicate_pickup_alerts(encounter_stream: DataFrame, codes: Codes = CODES) -> DataFrame:
-    """Alerts for live pickups that repeat an earlier entry of the same patient and time.
-
-    Keyed by (patient, time), so even a patient with a very long history is
-    spread over many state partitions. Entries are expected in id order.
-    """
-    pickups = encounter_stream.filter(
+def _live_pickups(encounter_stream: DataFrame, codes: Codes) -> DataFrame:
+    return encounter_stream.filter(
         (F.col("voided") == 0)
         & (F.col("encounter_type") == codes.pickup)
         & F.col("patient_id").isNotNull()
         & F.col("encounter_datetime").isNotNull()
     ).select("encounter_id", "patient_id", "encounter_datetime")
-    return pickups.groupBy("patient_id", "encounter_datetime").applyInPandasWithState(
-        _repeat_entries, ALERT_SCHEMA, "first_encounter_id long", "append", GroupStateTimeout.NoTimeout
+
+
+def resolve_repeats(batch: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Alerts for one batch of pickups, and the first entries it adds.
+
+    ``known`` holds the first entry id of every (patient, time) seen in earlier
+    batches. A pickup is a repeat unless it is the lowest id of its visit so
+    far. If a batch brings an id lower than the remembered first entry (a
+    late, older entry), that older entry becomes the first and the one
+    remembered before is flagged.
+    """
+    dated = batch.withColumn("visit_month", F.trunc(F.to_date("encounter_datetime"), "month"))
+    keys = dated.groupBy(*VISIT_KEY).agg(F.min("encounter_id").alias("batch_first"))
+    earlier = known.groupBy(*VISIT_KEY).agg(F.min("first_encounter_id").alias("known_first"))
+    firsts = keys.join(earlier, VISIT_KEY, "left").withColumn(
+        "first_encounter_id", F.least("batch_first", "known_first")
+    )
+    repeats = dated.join(firsts, VISIT_KEY).filter(F.col("encounter_id") != F.col("first_encounter_id"))
+    displaced = firsts.filter(F.col("batch_first") < F.col("known_first")).select(
+        F.col("known_first").alias("encounter_id"), "patient_id", "encounter_datetime", "first_encounter_id"
     )
+    alerts = repeats.select("encounter_id", "patient_id", "encounter_datetime", "first_encounter_id").unionByName(
+        displaced
+    )
+    added = firsts.filter(F.col("known_first").isNull() | (F.col("batch_first") < F.col("known_first"))).select(
+        "patient_id", "encounter_datetime", "first_encounter_id", "visit_month"
+    )
+    return alerts, added
 
 
 def alert_duplicate_pickups(
@@ -160,9 +155,33 @@ def alert_duplicate_pickups(
     processing_time: str | None = None,
     codes: Codes = CODES,
 ) -> StreamingQuery:
-    """Append duplicate-pickup alerts to the alerts table at ``table_dir``."""
-    alerts = duplicate_pickup_alerts(encounter_stream, codes)
-    writer = alerts.writeStream.format("parquet").option("path", table_dir).outputMode("append")
+    """Append alerts for pickups that repeat an earlier entry of the same patient and time.
+
+    Each micro-batch is resolved in bulk against a table of first entries kept
+    with the checkpoint and partitioned by visit month, so a batch reads only
+    the months it touches. Both outputs are committed per batch id: a batch
+    replayed after a failure replaces its own output instead of adding to it.
+    Read the alerts with :func:`cohortspark.sources.sinks.read_batches`.
+    """
+    entries_dir = f"{checkpoint_dir.rstrip('/')}/first_entries"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            months = [
+                r[0] for r in rows.select(F.trunc(F.to_date("encounter_datetime"), "month")).distinct().collect()
+            ]
+            known = read_batches(spark, entries_dir, FIRST_ENTRY_SCHEMA, before=batch_id).filter(
+                F.col("visit_month").isin(months)
+            )
+            alerts, added = resolve_repeats(rows, known)
+            write_batch(added, entries_dir, batch_id, ["visit_month"])
+            write_batch(alerts, table_dir, batch_id)
+        finally:
+            rows.unpersist()
+
+    writer = _live_pickups(encounter_stream, codes).writeStream.foreachBatch(process)
     return _start(writer, checkpoint_dir, available_now, processing_time)
 
 

@@ -6,11 +6,13 @@ into a landing folder made for the test.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from cohortspark.operators import repair
-from cohortspark.sources.sinks import read_snapshot
+from cohortspark.sources.sinks import read_batches, read_snapshot
 from cohortspark.sources.tables import read_table
 from cohortspark.streaming import streams
 
@@ -58,7 +60,9 @@ def test_duplicate_alerts_across_deliveries(spark, small_extract, scratch_dir):
     streams.alert_duplicate_pickups(streams.table_stream(spark, landing, "encounter"), table, ckpt).awaitTermination()
     _deliver(enc.filter(F.col("encounter_id") > cut), scratch_dir, "encounter", 2)
     streams.alert_duplicate_pickups(streams.table_stream(spark, landing, "encounter"), table, ckpt).awaitTermination()
-    alerts = {(r["encounter_id"], r["first_encounter_id"]) for r in spark.read.parquet(table).collect()}
+    stored = read_batches(spark, table, streams.ALERT_SCHEMA)
+    alerts = {(r["encounter_id"], r["first_encounter_id"]) for r in stored.collect()}
+    assert stored.count() == len(alerts)
     pickups = enc.filter("voided = 0 and encounter_type = 18 and patient_id is not null and encounter_datetime is not null")
     firsts = pickups.groupBy("patient_id", "encounter_datetime").agg(F.min("encounter_id").alias("first"))
     expected = {
@@ -83,3 +87,19 @@ def test_daily_counts_update_across_deliveries(spark, small_extract, scratch_dir
         .agg(F.count(F.lit(1)).alias("n"))
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_late_older_entry_takes_over_as_first(spark, scratch_dir):
+    from cohortspark.sources.tables import SCHEMAS
+
+    # Made-up pickups of one visit: ids 7 and 9 arrive first, the older id 5 later.
+    def rows(ids):
+        return [(i, 1, 18, datetime(2018, 1, 1), 418, None, 0, datetime(2018, 1, 1)) for i in ids]
+
+    landing, table, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/table", f"{scratch_dir}/ckpt"
+    for part, ids in ((1, [7, 9]), (2, [5])):
+        _deliver(spark.createDataFrame(rows(ids), SCHEMAS["encounter"]), scratch_dir, "encounter", part)
+        streams.alert_duplicate_pickups(streams.table_stream(spark, landing, "encounter"), table, ckpt).awaitTermination()
+    alerts = sorted((r["encounter_id"], r["first_encounter_id"])
+                    for r in read_batches(spark, table, streams.ALERT_SCHEMA).collect())
+    assert alerts == [(7, 5), (9, 7)]
