@@ -47,87 +47,105 @@ def _stored(spark: SparkSession, df: DataFrame, name: str, partition_by: list[st
 
 
 def art_start_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients whose earliest ART evidence at facility 418 falls in 2017-07-21 .. 2018-06-20."""
     df = cohorts.art_start_cohort(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
     return _single(df, "patient_id", "data_inicio")
 
 
 def first_art_coded_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First pickup or follow-up where ART start was recorded as a coded answer."""
     df = cohorts.first_art_coded_event(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
     return _single(df, "patient_id", "data_inicio")
 
 
 def first_recorded_art_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest ART start date written on a pickup or follow-up form."""
     df = cohorts.first_recorded_art_date(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
     return _single(df, "patient_id", "data_inicio")
 
 
 def art_program_enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ART programme enrolments at the facility up to the report end."""
     df = cohorts.art_program_enrolments(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
     return _single(df, "patient_program_id", "patient_id", "date_enrolled")
 
 
 def first_pickup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First drug pickup at the facility up to the report end."""
     df = cohorts.first_pickup(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
     return _single(df, "patient_id", "data_inicio")
 
 
 def transferred_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ART enrolments that began as a transfer in during the period."""
     return _single(cohorts.transferred_in(_tables(spark, tables_dir), CONTACT_LIST_PERIOD), "patient_id")
 
 
 def max_children_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest number of children recorded before the report end."""
     df = cohorts.max_children_count(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
     return _single(df, "person_id", "filhos")
 
 
 def pregnancy_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest sign of pregnancy around the report end."""
     df = cohorts.pregnancy_evidence(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
     return _single(df, "patient_id", "data_gravida")
 
 
 def last_pickup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest drug pickup and the next pickup date recorded at it."""
     df = cohorts.last_pickup(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
     return _single(df, "patient_id", "encounter_datetime", "value_datetime")
 
 
 def last_consultation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest follow-up up to the report end and the next consultation date set at it."""
     df = cohorts.last_consultation(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
     return _single(df, "patient_id", "encounter_datetime", "value_datetime")
 
 
 def first_followup_in_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First follow-up in the period at any facility."""
     return cohorts.first_followup_in_period(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
 
 
 def contact_consent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First counselling visit where the patient accepted being contacted."""
     df = cohorts.contact_consent(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
     return _single(df, "patient_id", "data_aceita")
 
 
 def exited_art_program(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients with a still-open ART exit state."""
     return _single(cohorts.exited_art_program(_tables(spark, tables_dir), CONTACT_LIST_PERIOD), "patient_id")
 
 
 def missed_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients 4 to 11 days late for their next pickup who have not left ART."""
     df = cohorts.missed_pickups(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
     return _single(df, "patient_id", "encounter_datetime", "due_date")
 
 
 def current_on_art(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients whose drugs have not run out more than 28 days before the report end."""
     df = cohorts.current_on_art(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
     return _single(df, "patient_id", "last_pickup", "due_date")
 
 
 def pre_art_start_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients first entered in pre-ART register book 1 or 2 in the period (facility 212)."""
     df = cohorts.pre_art_start_cohort(_tables(spark, tables_dir), PRE_ART_PERIOD)
     return _single(df, "patient_id", "data_inicio")
 
 
 def enrolled_in_care(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients opened in care by an intake visit or a pre-ART enrolment."""
     return _single(cohorts.enrolled_in_care(_tables(spark, tables_dir), PRE_ART_PERIOD), "patient_id")
 
 
 def membership_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SIM/NAO enrolment and ART-start flags for the pre-ART start cohort."""
     t = _tables(spark, tables_dir)
     cohort = cohorts.pre_art_start_cohort(t, PRE_ART_PERIOD)
     df = cohorts.membership_flags(cohort, t, PRE_ART_PERIOD)
@@ -135,6 +153,7 @@ def membership_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def time_to_art_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from entering care to the earliest ART evidence."""
     p = Period.of(None, "2020-01-01 00:00:00", 418)
     df = cohorts.time_to_art_start(_tables(spark, tables_dir), p)
     return _single(df, "patient_id", "care_date", "art_date", "days")
@@ -144,26 +163,32 @@ def time_to_art_start(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First live address record per person."""
     return demographics.first_address(_tables(spark, tables_dir))
 
 
 def first_name_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First live name record per person."""
     return demographics.first_name_record(_tables(spark, tables_dir))
 
 
 def first_identifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First live identifier record per patient."""
     return demographics.first_identifier(_tables(spark, tables_dir))
 
 
 def phone_number(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One contact phone per person."""
     return demographics.phone_number(_tables(spark, tables_dir))
 
 
 def patient_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gender and birthdate of persons who are patients."""
     return demographics.patient_details(_tables(spark, tables_dir))
 
 
 def patient_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age at 2018-12-20, rounded to the nearest year."""
     return demographics.patient_age(_tables(spark, tables_dir), REGISTER_DATE)
 
 
@@ -171,30 +196,37 @@ def patient_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def state_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled states of the pre-ART programme."""
     return states.state_labels(_tables(spark, tables_dir), CODES.pre_art_program)
 
 
 def priority_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each patient's most telling labelled pre-ART state."""
     return states.priority_state(_tables(spark, tables_dir), CODES.pre_art_program)
 
 
 def program_state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of every pre-ART enrolment."""
     return states.program_state_history(_tables(spark, tables_dir), CODES.pre_art_program)
 
 
 def program_state_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per patient and state label, in reading order."""
     return states.program_state_summary(_tables(spark, tables_dir), CODES.pre_art_program)
 
 
 def program_state_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of moves between workflow states."""
     return states.program_state_transitions(_tables(spark, tables_dir))
 
 
 def state_at_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """States in force on 2018-06-20."""
     return states.state_at_date(_tables(spark, tables_dir), REPORT_DATE.date())
 
 
 def overlapping_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of states of one enrolment whose date ranges overlap."""
     return states.overlapping_states(_tables(spark, tables_dir))
 
 
@@ -211,6 +243,7 @@ def _report(spark, tables_dir, narrow, build, p: Period, columns, name, partitio
 
 
 def new_art_line_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line list of new ART starters, minus transfers in."""
     return _report(
         spark, tables_dir, reports.contact_list_tables, reports.new_art_line_list, CONTACT_LIST_PERIOD,
         reports.LINE_LIST_COLUMNS, "new_art_line_list",
@@ -218,6 +251,7 @@ def new_art_line_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missed_pickup_line_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line list of patients 4 to 11 days late for a pickup."""
     return _report(
         spark, tables_dir, reports.contact_list_tables, reports.missed_pickup_line_list, CONTACT_LIST_PERIOD,
         reports.LINE_LIST_COLUMNS, "missed_pickup_line_list",
@@ -225,6 +259,7 @@ def missed_pickup_line_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contact_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New ART starters followed by patients late for a pickup."""
     return _report(
         spark, tables_dir, reports.contact_list_tables, reports.contact_list, CONTACT_LIST_PERIOD,
         reports.LINE_LIST_COLUMNS, "contact_list",
@@ -232,6 +267,7 @@ def contact_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def contact_list_all_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The contact list of every facility, partitioned by facility."""
     columns = ["location_id", "patient_id", "a_faltar"] + [
         c for c in reports.LINE_LIST_COLUMNS if c not in ("patient_id", "a_faltar")
     ]
@@ -243,6 +279,7 @@ def contact_list_all_locations(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def pre_art_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pre-ART register of facility 212 for 2010-09-21 .. 2018-12-20."""
     return _report(
         spark, tables_dir, reports.register_tables, reports.pre_art_register, PRE_ART_PERIOD,
         reports.REGISTER_COLUMNS, "pre_art_register",
@@ -253,42 +290,52 @@ def pre_art_register(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_art_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ART starters per facility and month over the whole record."""
     return analytics.monthly_art_starts(_tables(spark, tables_dir), WHOLE_RECORD)
 
 
 def overdue_pickups_by_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients per facility by days overdue for their pickup."""
     return analytics.overdue_pickups_by_days(_tables(spark, tables_dir), CONTACT_LIST_PERIOD.at(None))
 
 
 def pickup_adherence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days late of every pickup against its scheduled date."""
     return analytics.pickup_adherence(_tables(spark, tables_dir))
 
 
 def late_entry_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits per facility and year, and those typed in more than 30 days late."""
     return analytics.late_entry_summary(_tables(spark, tables_dir))
 
 
 def approx_distinct_patients_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct patients per facility and month."""
     return analytics.approx_distinct_patients_by_month(_tables(spark, tables_dir))
 
 
 def approx_entry_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 95th percentile of data-entry delay per facility."""
     return analytics.approx_entry_lag_quantiles(_tables(spark, tables_dir))
 
 
 def approx_pickup_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 90th percentile of pickup delay per facility."""
     return analytics.approx_pickup_delay_quantiles(_tables(spark, tables_dir))
 
 
 def chart_audit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About 1% of each facility's live encounters, for chart review."""
     return analytics.chart_audit_sample(_tables(spark, tables_dir))
 
 
 def top_patients_by_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 patients with most live encounters."""
     return analytics.top_patients_by_encounters(_tables(spark, tables_dir))
 
 
 def patient_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each patient's live encounters as an ordered list."""
     return analytics.patient_timeline(_tables(spark, tables_dir))
 
 
@@ -296,12 +343,14 @@ def patient_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assign_visit_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visit type of every encounter."""
     t = _tables(spark, tables_dir)
     typed = visits.assign_visit_types(t.encounter, standard_visit_mapping(spark))
     return typed.select("encounter_id", "patient_id", "encounter_type", "visit_type")
 
 
 def visit_type_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encounters per facility, month and visit type."""
     t = _tables(spark, tables_dir)
     return visits.visit_type_monthly_counts(t.encounter, standard_visit_mapping(spark))
 
@@ -310,46 +359,57 @@ def visit_type_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def validate_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine of encounter rows failing a check, with the reason."""
     return _stored(spark, quality.validate_encounters(_tables(spark, tables_dir)), "quarantine/encounter")
 
 
 def validate_obs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine of observation rows failing a check, with the reason."""
     return _stored(spark, quality.validate_obs(_tables(spark, tables_dir)), "quarantine/obs")
 
 
 def obs_on_voided_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live observations still attached to voided encounters."""
     return quality.obs_on_voided_encounters(_tables(spark, tables_dir))
 
 
 def duplicate_pickup_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickups entered more than once: patient, time and count."""
     return repair.duplicate_visit_groups(_tables(spark, tables_dir).encounter, CODES.pickup)
 
 
 def duplicate_home_visit_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home visits entered more than once: patient, time and count."""
     return repair.duplicate_visit_groups(_tables(spark, tables_dir).encounter, CODES.home_visit)
 
 
 def duplicate_encounter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated visits and surplus rows per encounter type."""
     return repair.duplicate_encounter_summary(_tables(spark, tables_dir).encounter)
 
 
 def duplicate_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NIDs on two or more live identifier rows."""
     return repair.duplicate_identifiers(_tables(spark, tables_dir).patient_identifier, CODES.nid_identifier)
 
 
 def encounters_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encounter rows per facility."""
     return repair.encounters_by_location(_tables(spark, tables_dir).encounter)
 
 
 def normalized_duplicate_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised NIDs shared by different patients."""
     return identity.normalized_duplicate_identifiers(_tables(spark, tables_dir))
 
 
 def patient_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients linked through shared NIDs, directly or by chain."""
     return identity.patient_identity_clusters(_tables(spark, tables_dir))
 
 
 def duplicate_person_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of person records that are likely the same human."""
     return identity.duplicate_person_candidates(_tables(spark, tables_dir))
 
 
@@ -369,26 +429,31 @@ def missed_pickup_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every table of the extract as a snapshot; rows stored per table."""
     summary, _errors = export.load_extract(spark, tables_dir, f"{output_root(spark)}/extract")
     return summary
 
 
 def dedupe_obs_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The observation table with re-delivered copies removed."""
     return _stored(spark, repair.dedupe_obs(_tables(spark, tables_dir).obs), "obs_deduplicated")
 
 
 def normalize_location_encounter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every encounter relocated to facility 410."""
     df = repair.normalize_location(_tables(spark, tables_dir).encounter, EXPORT_LOCATION)
     return _stored(spark, df, "relocated/encounter")
 
 
 def normalize_location_obs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every observation relocated to facility 410."""
     df = repair.normalize_location(_tables(spark, tables_dir).obs, EXPORT_LOCATION)
     stored = _stored(spark, df, "relocated/obs")
     return stored.select("obs_id", "encounter_id", "person_id", "concept_id", "location_id", "voided")
 
 
 def normalize_location_patient_program(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every enrolment relocated to facility 410."""
     df = repair.normalize_location(_tables(spark, tables_dir).patient_program, EXPORT_LOCATION)
     return _stored(spark, df, "relocated/patient_program")
 
@@ -404,14 +469,17 @@ def _void_job(spark: SparkSession, tables_dir: str, types: list[int], name: str)
 
 
 def void_duplicate_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Void repeated pickups (keeping the newest entry) and their observations."""
     return _void_job(spark, tables_dir, [CODES.pickup], "void_duplicate_pickups")
 
 
 def void_duplicate_home_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Void repeated home visits (keeping the newest entry) and their observations."""
     return _void_job(spark, tables_dir, [CODES.home_visit], "void_duplicate_home_visits")
 
 
 def cascade_void_obs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations voided with the visits that deduplication voids."""
     t = _tables(spark, tables_dir)
     voided = repair.void_duplicate_visits(t.encounter, [CODES.pickup, CODES.home_visit]).newly_voided
     obs = repair.dedupe_obs(repair.cascade_void(t.obs, voided))
@@ -420,6 +488,7 @@ def cascade_void_obs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stamp, relocate, deduplicate and audit facility 410's extract for export."""
     t = _tables(spark, tables_dir)
     result = export.prepare_export(t, EXPORT_FACILITY_CODE, EXPORT_LOCATION, EXPORT_CUTOFF)
     stored = export.write_export(result, f"{output_root(spark)}/export")
