@@ -62,21 +62,30 @@ def first_art_coded_event(t: Tables, p: Period, codes: Codes = CODES, check_pati
     )
 
 
-def first_recorded_art_date(t: Tables, p: Period, codes: Codes = CODES, check_patient: bool = True) -> DataFrame:
-    """Earliest ART start date written on a pickup or follow-up form.
+def first_recorded_date(
+    t: Tables, p: Period, types: Sequence[int], concept: int, name: str = "data_inicio", check_patient: bool = True
+) -> DataFrame:
+    """Earliest date answer (``<= end``) to ``concept`` on live visits of the given types.
 
-    The answer must be ``<= end``; the visit's own date is not bounded.
+    The visit's own date is not bounded.
     """
     answers = live(t.obs).filter(
-        (F.col("concept_id") == codes.art_start_date)
+        (F.col("concept_id") == concept)
         & F.col("value_datetime").isNotNull()
         & (F.col("value_datetime") <= ts(p.end))
     ).select("encounter_id", "value_datetime")
-    visits = _visits(t, p, codes.art_evidence_types).select("encounter_id", *KEY)
-    out = answers.join(visits, "encounter_id").groupBy(*KEY).agg(F.min("value_datetime").alias("data_inicio"))
+    visits = _visits(t, p, types).select("encounter_id", *KEY)
+    out = answers.join(visits, "encounter_id").groupBy(*KEY).agg(F.min("value_datetime").alias(name))
     return _live_patient(out, t) if check_patient else out
 
 
+def first_recorded_art_date(t: Tables, p: Period, codes: Codes = CODES, check_patient: bool = True) -> DataFrame:
+    """Earliest ART start date written on a pickup or follow-up form."""
+    return first_recorded_date(
+        t, p, codes.art_evidence_types, codes.art_start_date, check_patient=check_patient
+    )
+
+
 def program_enrolments(
     t: Tables, p: Period, program: int, check_patient: bool = True
 ) -> DataFrame:
@@ -91,12 +100,17 @@ def art_program_enrolments(t: Tables, p: Period, codes: Codes = CODES) -> DataFr
     return program_enrolments(t, p, codes.art_program)
 
 
+def first_encounter(
+    t: Tables, p: Period, types: Sequence[int], name: str = "data_inicio", check_patient: bool = True
+) -> DataFrame:
+    """Earliest live visit of the given types at the facility ``<= end``."""
+    out = _visits(t, p, types, p.end).groupBy(*KEY).agg(F.min("encounter_datetime").alias(name))
+    return _live_patient(out, t) if check_patient else out
+
+
 def first_pickup(t: Tables, p: Period, codes: Codes = CODES, check_patient: bool = True) -> DataFrame:
     """Earliest drug pickup at the facility ``<= end``."""
-    out = _visits(t, p, [codes.pickup], p.end).groupBy(*KEY).agg(
-        F.min("encounter_datetime").alias("data_inicio")
-    )
-    return _live_patient(out, t) if check_patient else out
+    return first_encounter(t, p, [codes.pickup], check_patient=check_patient)
 
 
 def art_start_evidence(t: Tables, p: Period, codes: Codes = CODES) -> DataFrame:
@@ -159,15 +173,18 @@ def exited_art_program(t: Tables, p: Period, codes: Codes = CODES) -> DataFrame:
     return _live_patient(s.select(*KEY).distinct(), t)
 
 
-def max_children_count(t: Tables, p: Period, codes: Codes = CODES) -> DataFrame:
-    """Largest (not latest) number of children recorded strictly before ``end``.
-
-    Reads only ``obs``: encounters and patients are not checked.
-    """
+def max_numeric_obs(t: Tables, p: Period, concept: int, name: str) -> DataFrame:
+    """Largest (not latest) numeric answer to ``concept`` recorded at the facility
+    strictly before ``end``, per person. Reads only ``obs``."""
     o = at_location(live(t.obs), p.location).filter(
-        (F.col("concept_id") == codes.children_count) & (F.col("obs_datetime") < ts(p.end))
+        (F.col("concept_id") == concept) & (F.col("obs_datetime") < ts(p.end))
     )
-    return o.groupBy("location_id", "person_id").agg(F.max("value_numeric").alias("filhos"))
+    return o.groupBy("location_id", "person_id").agg(F.max("value_numeric").alias(name))
+
+
+def max_children_count(t: Tables, p: Period, codes: Codes = CODES) -> DataFrame:
+    """Largest number of children recorded before ``end``; encounters and patients are not checked."""
+    return max_numeric_obs(t, p, codes.children_count, "filhos")
 
 
 def pregnancy_evidence(t: Tables, p: Period, codes: Codes = CODES) -> DataFrame:
