@@ -80,6 +80,7 @@ class Codes:
     register_books: tuple[int, ...] = (6259, 6260)
     contact_consent: int = 6309
     contact_accepts: int = 6307
+    viral_load: int = 856
     # programmes
     pre_art_program: int = 1
     art_program: int = 2

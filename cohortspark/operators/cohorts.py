@@ -361,3 +361,42 @@ def time_to_art_start(t: Tables, p: Period, codes: Codes = CODES) -> DataFrame:
     art = art_start_evidence(t, p, codes).withColumnRenamed("data_inicio", "art_date")
     both = care_entry(t, p, codes).join(art, KEY)
     return both.withColumn("days", days_between(F.col("art_date"), F.col("care_date")))
+
+
+def latest_numeric_result(
+    t: Tables, p: Period, concept: int, since: datetime, value: str = "value", at: str = "result_date"
+) -> DataFrame:
+    """Latest live numeric answer to ``concept`` recorded at the facility in ``[since, end]``.
+
+    One row per (facility, person), keyed as ``patient_id``; ties in time go to
+    the highest observation id. Found with a partial ``max`` aggregate.
+    """
+    o = at_location(live(t.obs), p.location).filter(
+        (F.col("concept_id") == concept)
+        & F.col("value_numeric").isNotNull()
+        & F.col("obs_datetime").between(ts(since), ts(p.end))
+    )
+    latest = o.groupBy("location_id", "person_id").agg(
+        F.max(F.struct("obs_datetime", "obs_id", "value_numeric")).alias("_last")
+    )
+    return latest.select(
+        "location_id",
+        F.col("person_id").alias("patient_id"),
+        F.col("_last.obs_datetime").alias(at),
+        F.col("_last.value_numeric").alias(value),
+    )
+
+
+def viral_load_suppression(
+    t: Tables, p: Period, threshold: float = 1000.0, lookback_years: int = 1, grace_days: int = 28,
+    codes: Codes = CODES,
+) -> DataFrame:
+    """Patients currently on ART with their latest viral load of the past ``lookback_years``
+    and whether it is below ``threshold`` copies/ml (NULL when there is no result)."""
+    on_art = current_on_art(t, p, grace_days, codes).select(*KEY)
+    results = latest_numeric_result(
+        t, p, codes.viral_load, minus_years(p.end, lookback_years), value="viral_load", at="viral_load_date"
+    )
+    return on_art.join(results, KEY, "left").withColumn(
+        "suppressed", F.when(F.col("viral_load").isNotNull(), F.col("viral_load") < F.lit(threshold))
+    )

@@ -133,6 +133,12 @@ def current_on_art(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _single(df, "patient_id", "last_pickup", "due_date")
 
 
+def viral_load_suppression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest viral load of the past year of each patient on ART, and whether it is suppressed."""
+    df = cohorts.viral_load_suppression(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
+    return _single(df, "patient_id", "viral_load_date", "viral_load", "suppressed")
+
+
 def pre_art_start_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Patients first entered in pre-ART register book 1 or 2 in the period (facility 212)."""
     df = cohorts.pre_art_start_cohort(_tables(spark, tables_dir), PRE_ART_PERIOD)

@@ -175,3 +175,19 @@ def test_line_list_without_name_row(tables):
     t = tables(patient=[patient(1)], encounter=[enc(1, 1, 18, "2018-01-01")])
     row = reports.new_art_line_list(t, P).collect()[0]
     assert (row["nome"], row["apelido"], row["gravida"], row["nid"]) == (" ", "", "", None)
+
+
+def test_viral_load_suppression_threshold_and_missing(tables):
+    at = "2018-06-01 00:00:00"
+    t = tables(
+        patient=[patient(1), patient(2), patient(3)],
+        encounter=[enc(i, i, 18, at) for i in (1, 2, 3)],
+        obs=[obs(10 + i, i, i, 5096, at, when="2018-07-01") for i in (1, 2, 3)]
+        + [
+            obs(21, None, 1, 856, "2017-01-01", number=50.0),     # older than a year: ignored
+            obs(22, None, 1, 856, "2018-01-01", number=999.0),
+            obs(23, None, 2, 856, "2018-02-01", number=1000.0),
+        ],
+    )
+    got = {r["patient_id"]: (r["viral_load"], r["suppressed"]) for r in cohorts.viral_load_suppression(t, P).collect()}
+    assert got == {1: (999.0, True), 2: (1000.0, False), 3: (None, None)}
