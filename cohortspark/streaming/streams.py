@@ -8,24 +8,15 @@ first visits) lives in the state store under the same checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import timedelta
-
-import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortspark.config import CODES, Codes
 from cohortspark.sources.sinks import read_batches, write_batch, write_snapshot
 from cohortspark.sources.tables import SCHEMAS
 
-# The per-key state functions below run in Python workers. Shipping this
-# module's functions by value means executors need no copy of the package.
-cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
-
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the files of one table arriving in ``folder``.
@@ -190,40 +181,6 @@ def alert_duplicate_pickups(
 MISSED_SCHEMA = "patient_id long, last_pickup timestamp_ntz, due_date timestamp_ntz, overdue_from timestamp_ntz"
 
 
-def _epoch_ms(value) -> int:
-    """Milliseconds since the epoch of a zone-less wall-clock time (the session is UTC)."""
-    return int(pd.Timestamp(value).value // 1_000_000)
-
-
-def _overdue_watch(grace: timedelta):
-    grace_ms = int(grace.total_seconds() * 1000)
-
-    def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Per patient: remember the latest pickup and its due date; alert once
-        event time passes the due date plus the grace period."""
-        if state.hasTimedOut:
-            last_ms, due_ms = state.get
-            state.remove()
-            yield pd.DataFrame(
-                {
-                    "patient_id": [key[0]],
-                    "last_pickup": [pd.Timestamp(last_ms, unit="ms")],
-                    "due_date": [pd.Timestamp(due_ms, unit="ms")],
-                    "overdue_from": [pd.Timestamp(due_ms + grace_ms, unit="ms")],
-                }
-            )
-        else:
-            rows = pd.concat(list(batches), ignore_index=True).sort_values(["encounter_datetime", "due_date"])
-            latest = rows.iloc[-1]
-            last_ms, due_ms = _epoch_ms(latest["encounter_datetime"]), _epoch_ms(latest["due_date"])
-            if not state.exists or state.get[0] < last_ms:
-                state.update((last_ms, due_ms))
-                # A deadline already behind event time fires at the next watermark move.
-                state.setTimeoutTimestamp(max(due_ms + grace_ms, state.getCurrentWatermarkMs() + 1))
-
-    return watch
-
-
 def missed_pickup_alerts(
     encounter_stream: DataFrame,
     due_dates: DataFrame,
@@ -235,35 +192,38 @@ def missed_pickup_alerts(
     """Alerts for patients whose latest pickup's due date passed ``grace_days`` ago
     without a newer pickup, as event time (the visit times seen) moves on.
 
-    ``due_dates`` (encounter_id, due_date) and ``exited`` (patient_id) are
-    tables read afresh for every micro-batch. Visits entered up to
-    ``lateness`` after newer ones are still taken into account.
+    Each pickup opens a session window lasting until its due date plus the
+    grace period; a newer pickup inside it extends the session. A session that
+    closes is a missed pickup, and Spark emits it once the watermark passes its
+    end, so visits entered up to ``lateness`` after newer ones still count.
+    ``due_dates`` (encounter_id, due_date) and ``exited`` (patient_id) are tables
+    read afresh for every micro-batch. Due dates not after their own pickup
+    are implausible answers, not schedules, and are ignored.
     """
-    pickups = encounter_stream.filter(
-        (F.col("voided") == 0)
-        & (F.col("encounter_type") == codes.pickup)
-        & F.col("patient_id").isNotNull()
-        & F.col("encounter_datetime").isNotNull()
-    ).select("encounter_id", "patient_id", F.col("encounter_datetime").cast("timestamp").alias("encounter_datetime"))
+    pickups = _live_pickups(encounter_stream, codes).select(
+        "encounter_id", "patient_id", F.col("encounter_datetime").cast("timestamp").alias("encounter_datetime")
+    )
     dated = (
         pickups.withWatermark("encounter_datetime", lateness)
         .join(due_dates, "encounter_id")
         .select("patient_id", "encounter_datetime", F.col("due_date").cast("timestamp").alias("due_date"))
-        # A due date not after its own pickup is an implausible answer, not a schedule.
         .filter(F.col("due_date") > F.col("encounter_datetime"))
     )
-    alerts = dated.groupBy("patient_id").applyInPandasWithState(
-        _overdue_watch(timedelta(days=grace_days)),
-        MISSED_SCHEMA.replace("timestamp_ntz", "timestamp"),
-        "last_pickup_ms long, due_ms long",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+    deadline = F.col("due_date") + F.make_dt_interval(F.lit(grace_days))
+    gap = F.concat(
+        (F.unix_timestamp(deadline) - F.unix_timestamp("encounter_datetime")).cast("string"), F.lit(" seconds")
+    )
+    sessions = dated.groupBy("patient_id", F.session_window("encounter_datetime", gap).alias("open")).agg(
+        F.max("encounter_datetime").alias("last_pickup"),
+        F.max_by("due_date", "encounter_datetime").alias("due_date"),
     )
-    typed = alerts.select(
+    alerts = sessions.select(
         "patient_id",
-        *[F.col(c).cast("timestamp_ntz").alias(c) for c in ("last_pickup", "due_date", "overdue_from")],
+        F.col("last_pickup").cast("timestamp_ntz").alias("last_pickup"),
+        F.col("due_date").cast("timestamp_ntz").alias("due_date"),
+        F.col("open.end").cast("timestamp_ntz").alias("overdue_from"),
     )
-    return typed.join(exited, "patient_id", "left_anti")
+    return alerts.join(exited, "patient_id", "left_anti")
 
 
 def monitor_missed_pickups(

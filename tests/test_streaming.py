@@ -103,3 +103,24 @@ def test_late_older_entry_takes_over_as_first(spark, scratch_dir):
     alerts = sorted((r["encounter_id"], r["first_encounter_id"])
                     for r in read_batches(spark, table, streams.ALERT_SCHEMA).collect())
     assert alerts == [(7, 5), (9, 7)]
+
+
+def test_missed_pickup_sessions(spark, scratch_dir):
+    from cohortspark.sources.tables import SCHEMAS
+
+    # Made-up pickups: patient 1 comes back 2 days late (inside the grace period), then misses a
+    # pickup, then misses again; patient 2's pickup pushes event time to late 2018; patient 3 left ART.
+    visits = [(1, 1, "2018-01-01", "2018-02-01"), (2, 1, "2018-02-03", "2018-03-03"),
+              (3, 1, "2018-04-01", "2018-05-01"), (4, 2, "2018-12-31", "2019-01-31"),
+              (5, 3, "2018-01-01", "2018-02-01")]
+    enc = [(e, p, 18, datetime.fromisoformat(at), 418, None, 0, datetime.fromisoformat(at)) for e, p, at, _ in visits]
+    due = spark.createDataFrame([(e, datetime.fromisoformat(d)) for e, _, _, d in visits],
+                                "encounter_id long, due_date timestamp_ntz")
+    exited = spark.createDataFrame([(3,)], "patient_id long")
+    landing, table, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/table", f"{scratch_dir}/ckpt"
+    _deliver(spark.createDataFrame(enc, SCHEMAS["encounter"]), scratch_dir, "encounter", 1)
+    alerts = streams.missed_pickup_alerts(streams.table_stream(spark, landing, "encounter"), due, exited)
+    streams.monitor_missed_pickups(alerts, table, ckpt).awaitTermination()
+    got = sorted((r["patient_id"], str(r["last_pickup"].date()), str(r["overdue_from"].date()))
+                 for r in spark.read.parquet(table).collect())
+    assert got == [(1, "2018-02-03", "2018-03-07"), (1, "2018-04-01", "2018-05-05")]
