@@ -50,7 +50,8 @@ def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int
     checkpointed to the session's checkpoint folder to keep plans short and to
     survive lost executors. Only a count of changed labels reaches the driver.
     """
-    edges = edges.select(node, via).distinct()
+    # Every round reads the edges twice: store them once instead of recomputing them.
+    edges = edges.select(node, via).distinct().checkpoint()
     labels = edges.select(node).distinct().withColumn("label", F.col(node))
     for _ in range(max_rounds):
         via_label = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("label"))
