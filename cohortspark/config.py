@@ -90,6 +90,7 @@ class Codes:
     art_exit_states: tuple[int, ...] = (7, 8, 9, 10)
     # person attributes and identifiers
     phone_attribute: int = 9
+    second_phone_attribute: int = 8
     nid_identifier: int = 2
 
     @property

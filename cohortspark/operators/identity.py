@@ -102,7 +102,7 @@ def person_match_keys(t: Tables, codes: Codes = CODES) -> DataFrame:
         F.concat_ws("|", _clean_text(F.col("county_district")), _clean_text(F.col("address5"))).alias("place"),
     ).filter(F.col("place") != "|")
     phones = live(t.person_attribute).filter(
-        F.col("person_attribute_type_id").isin(codes.phone_attribute, 8)
+        F.col("person_attribute_type_id").isin(codes.phone_attribute, codes.second_phone_attribute)
     ).select("person_id", _phone_digits(F.col("value")).alias("phone")).filter(F.col("phone").isNotNull())
     nids = _nid_holders(t, codes).select(F.col("patient_id").alias("person_id"), "nid")
 

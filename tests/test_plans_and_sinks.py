@@ -33,9 +33,11 @@ def sf(data_dir):
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_plans_have_no_cartesian_product_or_python(spark, sf, name):
+def test_plans_have_no_cartesian_product_python_or_single_partition(spark, sf, name):
     plan = _plan(getattr(jobs, name)(spark, sf))
-    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+    # A window or sort without partitioning would funnel every row through one task.
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
+                "SinglePartition"):
         assert bad not in plan, f"{name}: {bad}"
 
 
