@@ -15,16 +15,35 @@ from cohortspark.sources.sinks import publish
 from cohortspark.sources.tables import TABLE_NAMES, SchemaMismatchError, Tables, read_table
 
 
+# Columns the reports filter on, by table. Landed files are sorted by them
+# within each partition, so Parquet row-group statistics let later scans skip
+# whole row groups for a concept, visit type or facility.
+CLUSTER_COLUMNS = {
+    "obs": ["concept_id", "location_id", "person_id"],
+    "encounter": ["encounter_type", "location_id", "patient_id"],
+    "patient_program": ["program_id", "location_id"],
+    "person_attribute": ["person_attribute_type_id", "person_id"],
+    "patient_identifier": ["identifier_type", "patient_id"],
+}
+
+
 def load_extract(
-    spark: SparkSession, source_root: str, target_root: str, tables: tuple[str, ...] = TABLE_NAMES
+    spark: SparkSession,
+    source_root: str,
+    target_root: str,
+    tables: tuple[str, ...] = TABLE_NAMES,
+    cluster_columns: dict[str, list[str]] | None = None,
 ) -> tuple[DataFrame, dict[str, str]]:
-    """Read each table with its declared schema and store it unchanged as a new snapshot.
+    """Read each table with its declared schema and store it as a new snapshot.
 
     A table whose stored types differ from the declared ones is not loaded;
-    its error is returned instead of a row. Every table is copied as read:
-    nothing is dropped, deduplicated or altered.
-    Returns (table, rows) for the tables stored, and the errors by table.
+    its error is returned instead of a row. Nothing is dropped, deduplicated
+    or altered; rows are only ordered within each partition by
+    ``cluster_columns`` (no shuffle), which makes filtered scans of the landed
+    copy cheaper. Returns (table, rows) for the tables stored, and the errors
+    by table. :func:`cohortspark.sources.landed_tables` reads the landed copy.
     """
+    clustering = CLUSTER_COLUMNS if cluster_columns is None else cluster_columns
     errors: dict[str, str] = {}
     readable: dict[str, DataFrame] = {}
     for name in tables:
@@ -34,7 +53,10 @@ def load_extract(
             errors[name] = str(err)
 
     def land(name: str) -> tuple[str, int]:
-        stored = publish(readable[name], f"{target_root.rstrip('/')}/{name}")
+        rows = readable[name]
+        if clustering.get(name):
+            rows = rows.sortWithinPartitions(*clustering[name])
+        stored = publish(rows, f"{target_root.rstrip('/')}/{name}")
         return name, stored.count()
 
     counts = _concurrently(land, list(readable))

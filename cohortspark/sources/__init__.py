@@ -8,6 +8,7 @@ from cohortspark.sources.tables import (
     Tables,
     live,
     live_patients,
+    read_landed_table,
     read_table,
 )
 from cohortspark.sources.visit_mapping import read_visit_mapping, standard_visit_mapping
@@ -21,6 +22,7 @@ __all__ = [
     "live_patients",
     "output_root",
     "publish",
+    "read_landed_table",
     "read_snapshot",
     "read_table",
     "read_visit_mapping",

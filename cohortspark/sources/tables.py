@@ -22,6 +22,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from cohortspark.sources.sinks import latest_snapshot
+
 LONG, INT, STR, DATE, TS, DBL = LongType(), IntegerType(), StringType(), DateType(), TimestampNTZType(), DoubleType()
 
 
@@ -120,6 +122,15 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return spark.read.schema(declared).parquet(path)
 
 
+def read_landed_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The newest complete landed snapshot of one table, with its declared schema checked."""
+    path = latest_snapshot(spark, f"{root.rstrip('/')}/{name}")
+    if path is None:
+        raise FileNotFoundError(f"no landed snapshot of {name} under {root}")
+    check_schema(name, spark.read.parquet(path).schema, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 class Tables:
     """The extract as DataFrames, read on first use and then reused.
 
@@ -128,9 +139,10 @@ class Tables:
     repaired snapshots). Reading is lazy, so a job touches only its tables.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, **frames: DataFrame):
+    def __init__(self, spark: SparkSession, root: str | None = None, landed: bool = False, **frames: DataFrame):
         self.spark = spark
         self.root = root
+        self.landed = landed
         self._frames: dict[str, DataFrame] = dict(frames)
         self._held: list[DataFrame] = []
         self._whole: dict[str, DataFrame] = {}
@@ -139,17 +151,24 @@ class Tables:
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
         return cls(spark, None, **frames)
 
+    @classmethod
+    def from_landed(cls, spark: SparkSession, root: str) -> "Tables":
+        """The newest landed snapshot of each table under ``root`` (see ``load_extract``)."""
+        return cls(spark, root, landed=True)
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.root is None:
                 self._frames[name] = self.spark.createDataFrame([], SCHEMAS[name])
+            elif self.landed:
+                self._frames[name] = read_landed_table(self.spark, self.root, name)
             else:
                 self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """A bundle that shares this one's tables except the ones given."""
-        out = Tables(self.spark, self.root, **self._frames)
+        out = Tables(self.spark, self.root, self.landed, **self._frames)
         out._frames.update(frames)
         out._held = list(self._held)
         out._whole = dict(self._whole)

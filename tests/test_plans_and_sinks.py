@@ -153,3 +153,16 @@ def test_export_leaves_only_undatable_duplicates(spark, sf, scratch_dir):
     assert {r[0] for r in result.encounter.select("location_id").distinct().collect()} == {410}
     assert result.encounter.count() == t.encounter.count()
     assert result.global_property.count() == 2
+
+
+def test_reports_read_the_landed_copy_alike(spark, sf, scratch_dir):
+    landed_root = f"{scratch_dir}/landed"
+    summary, errors = export.load_extract(spark, sf, landed_root)
+    assert not errors and summary.count() == 12
+    raw = reports.contact_list(Tables(spark, sf), CONTACT_LIST_PERIOD)
+    landed = reports.contact_list(Tables.from_landed(spark, landed_root), CONTACT_LIST_PERIOD)
+    assert sorted(map(tuple, raw.collect())) == sorted(map(tuple, landed.collect()))
+    # The landed observations are ordered by concept within each file.
+    first_file = Tables.from_landed(spark, landed_root).obs.limit(50).collect()
+    concepts = [r["concept_id"] for r in first_file]
+    assert concepts == sorted(concepts)
