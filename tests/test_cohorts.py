@@ -191,3 +191,31 @@ def test_viral_load_suppression_threshold_and_missing(tables):
     )
     got = {r["patient_id"]: (r["viral_load"], r["suppressed"]) for r in cohorts.viral_load_suppression(t, P).collect()}
     assert got == {1: (999.0, True), 2: (1000.0, False), 3: (None, None)}
+
+
+def test_first_records_skip_voided_rows(tables):
+    from cohortspark.operators import demographics
+
+    t = tables(
+        person_address=[{"person_address_id": i, "person_id": 1, "address1": f"A{i}", "voided": int(i == 1)}
+                        for i in (1, 2, 3)],
+        person_name=[{"person_name_id": i, "person_id": 1, "given_name": f"G{i}", "voided": int(i == 1)}
+                     for i in (1, 2, 3)],
+        patient_identifier=[{"patient_identifier_id": i, "patient_id": 1, "identifier": f"I{i}", "identifier_type": 3,
+                             "voided": int(i == 1)} for i in (1, 2, 3)],
+    )
+    assert [r["person_address_id"] for r in demographics.first_address(t).collect()] == [2]
+    assert [r["person_name_id"] for r in demographics.first_name_record(t).collect()] == [2]
+    assert [r["identifier"] for r in demographics.first_identifier(t).collect()] == ["I2"]
+
+
+def test_phone_is_smallest_non_empty_value(tables):
+    from cohortspark.operators import demographics
+
+    # Made-up phone values.
+    values = ["", None, "84", "82", "99"]
+    t = tables(person_attribute=[
+        {"person_attribute_id": i, "person_id": 1, "person_attribute_type_id": 9 if i < 4 else 8, "value": v}
+        for i, v in enumerate(values)
+    ])
+    assert [r["telefone"] for r in demographics.phone_number(t).collect()] == ["82"]
