@@ -114,12 +114,31 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaMismatchError(f"table {name}: " + "; ".join(problems))
 
 
+# Tables already checked and listed in a session, by (application, path, schema).
+_READ: dict[tuple[str, str, str], DataFrame] = {}
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read one table with its declared schema after checking the stored one."""
+    """Read one table with its declared schema after checking the stored one.
+
+    The check and the file listing happen once per session and path; later
+    reads reuse the same DataFrame. Call :func:`forget_tables` after the
+    files under a path change.
+    """
     declared = schema or SCHEMAS[name]
     path = table_path(root, name)
-    check_schema(name, spark.read.parquet(path).schema, declared)
-    return spark.read.schema(declared).parquet(path)
+    key = (spark.sparkContext.applicationId, path, declared.json())
+    if key not in _READ:
+        check_schema(name, spark.read.parquet(path).schema, declared)
+        _READ[key] = spark.read.schema(declared).parquet(path)
+    return _READ[key]
+
+
+def forget_tables(root: str | None = None) -> None:
+    """Drop remembered reads (of one extract folder, or all), so the next read lists files again."""
+    prefix = None if root is None else root.rstrip("/") + "/"
+    for key in [k for k in _READ if prefix is None or k[1].startswith(prefix)]:
+        del _READ[key]
 
 
 def read_landed_table(spark: SparkSession, root: str, name: str) -> DataFrame:
