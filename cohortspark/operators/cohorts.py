@@ -400,3 +400,64 @@ def viral_load_suppression(
     return on_art.join(results, KEY, "left").withColumn(
         "suppressed", F.when(F.col("viral_load").isNotNull(), F.col("viral_load") < F.lit(threshold))
     )
+
+
+def on_art_at(t: Tables, p: Period, points: DataFrame, at: str, grace_days: int = 28, codes: Codes = CODES) -> DataFrame:
+    """Whether each (facility, patient, ``at``) row was on ART at its own date ``at``.
+
+    On ART means: the latest live pickup at the facility on or before ``at``
+    set a next-pickup date at most ``grace_days`` before ``at`` (read from any
+    pickup of the patient at that instant, as for the last pickup), and no exit
+    state of an ART enrolment at the facility was in force on that date. The
+    as-of lookup joins pickups to the rows on (facility, patient) and keeps the
+    latest one on or before each row's date with a partial ``max``.
+    """
+    rows = points.select(*KEY, at).distinct()
+    pickups = at_location(t.encounter, p.location).filter(
+        (F.col("encounter_type") == codes.pickup) & F.col("encounter_datetime").isNotNull()
+    ).select("encounter_id", *KEY, "encounter_datetime", "voided")
+    latest = (
+        pickups.filter(F.col("voided") == 0)
+        .join(rows, KEY)
+        .filter(F.col("encounter_datetime") <= F.col(at))
+        .groupBy(*KEY, at)
+        .agg(F.max("encounter_datetime").alias("encounter_datetime"))
+    )
+    answers = live(t.obs).filter(F.col("concept_id") == codes.next_pickup_date).select("encounter_id", "value_datetime")
+    due = (
+        latest.join(pickups.select("encounter_id", *KEY, "encounter_datetime"), [*KEY, "encounter_datetime"])
+        .join(answers, "encounter_id")
+        .groupBy(*KEY, at)
+        .agg(F.max("value_datetime").alias("due_date"))
+    )
+    supplied = due.filter(days_between(F.col(at), F.col("due_date")) <= grace_days).select(*KEY, at)
+    exits = _states_of_enrolments(t, p, codes.art_program).filter(
+        F.col("state").isin(list(codes.art_exit_states)) & F.col("start_date").isNotNull()
+    )
+    in_force = (
+        exits.join(rows, KEY)
+        .filter(
+            (F.col("start_date").cast("timestamp_ntz") <= F.col(at))
+            & (F.col("end_date").isNull() | (F.col("end_date").cast("timestamp_ntz") > F.col(at)))
+        )
+        .select(*KEY, at)
+    )
+    on_art = supplied.join(in_force, [*KEY, at], "left_anti").withColumn("on_art", F.lit(True))
+    return rows.join(on_art, [*KEY, at], "left").withColumn("on_art", F.coalesce(F.col("on_art"), F.lit(False)))
+
+
+def retention_on_art(
+    t: Tables, p: Period, months: int = 12, grace_days: int = 28, codes: Codes = CODES
+) -> DataFrame:
+    """ART starters per facility and start month, and how many were still on ART
+    ``months`` months after their own start. Starters whose check date falls after
+    ``p.end`` are not yet countable and are left out."""
+    cohort = art_start_cohort(t, p, codes).withColumn(
+        "check_at", F.col("data_inicio") + F.make_ym_interval(F.lit(0), F.lit(months))
+    ).filter(F.col("check_at") <= ts(p.end))
+    status = on_art_at(t, p, cohort, "check_at", grace_days, codes)
+    joined = cohort.join(status, [*KEY, "check_at"])
+    return joined.groupBy("location_id", F.trunc(F.to_date("data_inicio"), "month").alias("start_month")).agg(
+        F.count(F.lit(1)).alias("started"),
+        F.count(F.when(F.col("on_art"), True)).alias("retained"),
+    )

@@ -139,6 +139,12 @@ def viral_load_suppression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _single(df, "patient_id", "viral_load_date", "viral_load", "suppressed")
 
 
+def retention_on_art(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ART starters per facility and month over 2010-2018 and how many were on ART 12 months later."""
+    p = Period.of("2010-01-01 00:00:00", "2019-12-31 00:00:00", None)
+    return cohorts.retention_on_art(_tables(spark, tables_dir), p)
+
+
 def pre_art_start_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Patients first entered in pre-ART register book 1 or 2 in the period (facility 212)."""
     df = cohorts.pre_art_start_cohort(_tables(spark, tables_dir), PRE_ART_PERIOD)

@@ -219,3 +219,25 @@ def test_phone_is_smallest_non_empty_value(tables):
         for i, v in enumerate(values)
     ])
     assert [r["telefone"] for r in demographics.phone_number(t).collect()] == ["82"]
+
+
+def test_retention_checks_each_patient_at_their_own_date(tables):
+    from cohortspark.config import Period
+
+    p = Period.of("2016-01-01 00:00:00", "2018-06-20 00:00:00", 418)
+    # Made-up histories: patient 1 supplied at month 12, patient 2 ran out, patient 3 exited before month 12.
+    encounters, answers = [], []
+    for pid, last_due in ((1, "2017-02-10"), (2, "2016-11-01"), (3, "2017-02-10")):
+        encounters += [enc(pid * 10, pid, 18, "2016-01-15"), enc(pid * 10 + 1, pid, 18, "2016-12-20")]
+        answers += [obs(pid * 100, pid * 10, pid, 5096, "2016-01-15", when="2016-02-15"),
+                    obs(pid * 100 + 1, pid * 10 + 1, pid, 5096, "2016-12-20", when=last_due)]
+    t = tables(
+        patient=[patient(i) for i in (1, 2, 3)],
+        encounter=encounters,
+        obs=answers,
+        patient_program=[{"patient_program_id": 3, "patient_id": 3, "program_id": 2, "date_enrolled": "2016-01-15",
+                          "location_id": 418}],
+        patient_state=[{"patient_state_id": 3, "patient_program_id": 3, "state": 9, "start_date": "2016-12-25"}],
+    )
+    rows = [(r["started"], r["retained"]) for r in cohorts.retention_on_art(t, p).collect()]
+    assert rows == [(3, 1)]
