@@ -87,6 +87,25 @@ def for_patients(t: Tables, patients: DataFrame) -> Tables:
     )
 
 
+def _slice(t: Tables, p: Period, types: list[int], concepts: list[int]) -> Tables:
+    """The facility's visits of the given types (voided ones too) and the live
+    answers to the given concepts that lie on those visits or were recorded at
+    the facility, taken in one pass and kept.
+
+    An answer's own facility can differ from its visit's, so answers are kept
+    either way; answers elsewhere, on other visits, are never read by a report.
+    """
+    visits = t.encounter.filter(_at(p) & F.col("encounter_type").isin(types))
+    on_visits = visits.select("encounter_id").withColumn("_on_visit", F.lit(True))
+    answers = (
+        t.obs.filter((F.col("voided") == 0) & F.col("concept_id").isin(concepts))
+        .join(on_visits, "encounter_id", "left")
+        .filter(F.col("_on_visit").isNotNull() | _at(p))
+        .select(t.obs.columns)
+    )
+    return t.narrowed(encounter=visits, obs=answers)
+
+
 def contact_list_tables(t: Tables, p: Period, codes: Codes = CODES) -> Tables:
     """The visits and live answers the contact list reads, taken in one pass and kept.
 
@@ -98,19 +117,13 @@ def contact_list_tables(t: Tables, p: Period, codes: Codes = CODES) -> Tables:
         codes.art_plan, codes.art_start_date, codes.next_pickup_date, codes.next_consultation_date,
         codes.children_count, codes.pregnant, codes.weeks_pregnant, codes.delivery_date,
     ]
-    return t.narrowed(
-        encounter=_at(p) & F.col("encounter_type").isin(types),
-        obs=(F.col("voided") == 0) & F.col("concept_id").isin(concepts),
-    )
+    return _slice(t, p, types, concepts)
 
 
 def register_tables(t: Tables, p: Period, codes: Codes = CODES) -> Tables:
     """The visits and live answers the pre-ART register reads, taken in one pass and kept."""
     types = sorted({codes.pre_art_book, *codes.intake, *codes.art_evidence_types})
-    return t.narrowed(
-        encounter=_at(p) & F.col("encounter_type").isin(types),
-        obs=(F.col("voided") == 0) & F.col("concept_id").isin([codes.register_book, codes.art_start_date]),
-    )
+    return _slice(t, p, types, [codes.register_book, codes.art_start_date])
 
 
 def _at(p: Period) -> Column:

@@ -193,16 +193,18 @@ class Tables:
         out._whole = dict(self._whole)
         return out
 
-    def narrowed(self, **conditions: Column) -> "Tables":
-        """A bundle whose named tables keep only rows meeting a condition, read
-        once and kept (spilling to disk when needed) for the operators that
-        scan them repeatedly. Call :meth:`release` when the job is done.
+    def narrowed(self, **subsets: Column | DataFrame) -> "Tables":
+        """A bundle whose named tables keep only a subset of their rows (a
+        condition, or a DataFrame derived from the table), read once and kept
+        (spilling to disk when needed) for the operators that scan them
+        repeatedly. Call :meth:`release` when the job is done.
         """
         frames = {}
-        for name, condition in conditions.items():
-            frames[name] = self.table(name).filter(condition).persist(StorageLevel.MEMORY_AND_DISK)
+        for name, subset in subsets.items():
+            rows = subset if isinstance(subset, DataFrame) else self.table(name).filter(subset)
+            frames[name] = rows.persist(StorageLevel.MEMORY_AND_DISK)
         out = self.replace(**frames)
-        for name in conditions:
+        for name in subsets:
             out._whole.setdefault(name, self.table(name))
         out._held = list(self._held) + list(frames.values())
         return out

@@ -166,3 +166,9 @@ def test_reports_read_the_landed_copy_alike(spark, sf, scratch_dir):
     first_file = Tables.from_landed(spark, landed_root).obs.limit(50).collect()
     concepts = [r["concept_id"] for r in first_file]
     assert concepts == sorted(concepts)
+
+
+def test_all_locations_job_agrees_with_the_facility_job(spark, sf):
+    every = jobs.contact_list_all_locations(spark, sf).filter(F.col("location_id") == 418)
+    one = jobs.contact_list(spark, sf)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, every.select(one.columns).collect()))
