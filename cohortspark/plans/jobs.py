@@ -427,7 +427,7 @@ def duplicate_person_candidates(spark: SparkSession, tables_dir: str) -> DataFra
 
 def missed_pickup_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on pickups up to the report end; score patients on ART at every facility."""
-    t = _tables(spark, tables_dir)
+    t = _tables(spark, tables_dir).narrowed()
     p = CONTACT_LIST_PERIOD.at(None)
     examples = t.keep(risk.pickup_examples(t, p.end))
     try:

@@ -165,6 +165,7 @@ class Tables:
         self._frames: dict[str, DataFrame] = dict(frames)
         self._held: list[DataFrame] = []
         self._whole: dict[str, DataFrame] = {}
+        self._managed = False
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
@@ -191,6 +192,7 @@ class Tables:
         out._frames.update(frames)
         out._held = list(self._held)
         out._whole = dict(self._whole)
+        out._managed = self._managed
         return out
 
     def narrowed(self, **subsets: Column | DataFrame) -> "Tables":
@@ -204,14 +206,21 @@ class Tables:
             rows = subset if isinstance(subset, DataFrame) else self.table(name).filter(subset)
             frames[name] = rows.persist(StorageLevel.MEMORY_AND_DISK)
         out = self.replace(**frames)
+        out._managed = True
         for name in subsets:
             out._whole.setdefault(name, self.table(name))
         out._held = list(self._held) + list(frames.values())
         return out
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Persist an intermediate result that several branches of a job read;
-        :meth:`release` drops it with the narrowed tables."""
+        """Persist an intermediate result that several branches of a job read.
+
+        Only a bundle made by :meth:`narrowed` keeps anything, since its owner
+        calls :meth:`release` at the end; elsewhere ``df`` is returned as is,
+        so calling an operator directly never leaves data behind.
+        """
+        if not self._managed:
+            return df
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._held.append(kept)
         return kept
