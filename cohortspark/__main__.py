@@ -21,6 +21,7 @@ from cohortspark.streaming import jobs as stream_jobs
 
 
 def available_jobs() -> dict:
+    """Every runnable batch and streaming job, by name."""
     found = {}
     for module in (jobs, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -30,6 +31,7 @@ def available_jobs() -> dict:
 
 
 def main() -> None:
+    """Parse the command line and run one job."""
     catalogue = available_jobs()
     parser = argparse.ArgumentParser(prog="python -m cohortspark", description="Run one cohortspark job.")
     parser.add_argument("job", nargs="?", choices=sorted(catalogue), metavar="JOB")

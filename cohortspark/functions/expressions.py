@@ -34,6 +34,7 @@ def field_rank(value: Column, order: tuple[str, ...] | list[str]) -> Column:
 
 
 def blank_if_null(value: Column) -> Column:
+    """The value, or '' when it is NULL."""
     return F.coalesce(value, F.lit(""))
 
 

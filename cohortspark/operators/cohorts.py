@@ -97,6 +97,7 @@ def program_enrolments(
 
 
 def art_program_enrolments(t: Tables, p: Period, codes: Codes = CODES) -> DataFrame:
+    """Live ART enrolments at the facility dated on or before the end, of live patients."""
     return program_enrolments(t, p, codes.art_program)
 
 

@@ -65,10 +65,12 @@ def void_duplicate_visits(encounter: DataFrame, types: Sequence[int]) -> VoidRes
 
 
 def void_duplicate_pickups(encounter: DataFrame, codes: Codes = CODES) -> VoidResult:
+    """Void repeated drug pickups, keeping the newest entry of each visit."""
     return void_duplicate_visits(encounter, [codes.pickup])
 
 
 def void_duplicate_home_visits(encounter: DataFrame, codes: Codes = CODES) -> VoidResult:
+    """Void repeated home-tracing visits, keeping the newest entry of each visit."""
     return void_duplicate_visits(encounter, [codes.home_visit])
 
 

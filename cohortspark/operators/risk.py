@@ -90,6 +90,8 @@ def pickup_examples(t: Tables, as_of: datetime, late_days: int = 7, codes: Codes
 
 @dataclass(frozen=True)
 class RiskModel:
+    """A fitted pipeline, its held-out area under the ROC curve, and the example counts."""
+
     model: PipelineModel
     test_auc: float
     train_rows: int
