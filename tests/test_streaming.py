@@ -124,3 +124,34 @@ def test_missed_pickup_sessions(spark, scratch_dir):
     got = sorted((r["patient_id"], str(r["last_pickup"].date()), str(r["overdue_from"].date()))
                  for r in spark.read.parquet(table).collect())
     assert got == [(1, "2018-02-03", "2018-03-07"), (1, "2018-04-01", "2018-05-05")]
+
+
+def test_missed_pickups_same_after_a_restart(spark, small_extract, scratch_dir):
+    from cohortspark.streaming.jobs import OPEN_EXITS
+    from cohortspark.operators import cohorts
+    from cohortspark.sources.tables import Tables
+
+    t = Tables(spark, small_extract)
+    due = (
+        t.obs.filter("voided = 0 and concept_id = 5096 and value_datetime is not null")
+        .groupBy("encounter_id").agg(F.max("value_datetime").alias("due_date"))
+    )
+    exited = cohorts.exited_art_program(t, OPEN_EXITS).select("patient_id").distinct()
+    # Deliveries split by visit time, so no visit arrives later than the stream's lateness bound.
+    enc = read_table(spark, small_extract, "encounter").filter(F.col("encounter_datetime").isNotNull())
+    cut = F.lit("2016-01-01").cast("timestamp_ntz")
+
+    def run(folder, parts):
+        landing, table, ckpt = f"{folder}/landing", f"{folder}/table", f"{folder}/ckpt"
+        for i, part in enumerate(parts, 1):
+            _deliver(part, folder, "encounter", i)
+            alerts = streams.missed_pickup_alerts(streams.table_stream(spark, landing, "encounter"), due, exited)
+            streams.monitor_missed_pickups(alerts, table, ckpt).awaitTermination()
+        return sorted(map(tuple, spark.read.parquet(table).collect()))
+
+    whole = run(f"{scratch_dir}/whole", [enc])
+    split = run(
+        f"{scratch_dir}/split",
+        [enc.filter(F.col("encounter_datetime") < cut), enc.filter(F.col("encounter_datetime") >= cut)],
+    )
+    assert whole and split == whole
