@@ -11,15 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.config import CODES, Codes
+from cohortspark.operators.components import connected_components
 from cohortspark.sources.tables import Tables, live
 
 ACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ"
 PLAIN = "AAAAAEEEEIIIIOOOOOUUUUCN"
 
+# White space of any kind at either end: spaces, tabs, line breaks, no-break spaces.
+OUTER_SPACE = r"^[\s\u00A0]+|[\s\u00A0]+$"
+
 
 def normalized_nid(identifier: Column) -> Column:
     """An NID with outer white space removed, '-' read as '/', and letters upper-cased."""
-    return F.upper(F.regexp_replace(F.trim(identifier), "-", "/"))
+    return F.upper(F.regexp_replace(F.regexp_replace(identifier, OUTER_SPACE, ""), "-", "/"))
 
 
 def _nid_holders(t: Tables, codes: Codes) -> DataFrame:
@@ -40,31 +44,6 @@ def normalized_duplicate_identifiers(t: Tables, codes: Codes = CODES) -> DataFra
     )
 
 
-def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int = 200) -> DataFrame:
-    """Smallest ``node`` reachable from each node through shared ``via`` values.
-
-    ``edges`` is a bipartite list of (node, via) pairs. Each round moves the
-    smallest label from nodes to their ``via`` values and back, two
-    aggregations that combine map-side. Labels only decrease, so the loop ends
-    after about the diameter of the largest component; each round's labels are
-    checkpointed to the session's checkpoint folder to keep plans short and to
-    survive lost executors. Only a count of changed labels reaches the driver.
-    """
-    # Every round reads the edges twice: store them once instead of recomputing them.
-    edges = edges.select(node, via).distinct().checkpoint()
-    labels = edges.select(node).distinct().withColumn("label", F.col(node))
-    for _ in range(max_rounds):
-        via_label = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("label"))
-        fresh = edges.join(via_label, via).groupBy(node).agg(F.min("label").alias("label")).checkpoint()
-        changed = fresh.join(labels.withColumnRenamed("label", "_old"), node).filter(
-            F.col("label") != F.col("_old")
-        ).count()
-        labels = fresh
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
 def patient_identity_clusters(t: Tables, codes: Codes = CODES) -> DataFrame:
     """Patients linked by a shared normalised NID, directly or through a chain.
 
@@ -72,9 +51,14 @@ def patient_identity_clusters(t: Tables, codes: Codes = CODES) -> DataFrame:
     the component's smallest patient id and its size.
     """
     holders = _nid_holders(t, codes).distinct()
-    shared = holders.groupBy("nid").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") >= 2).select("nid")
-    edges = holders.join(shared, "nid", "left_semi")
-    labels = connected_components(edges, "patient_id", "nid").withColumnRenamed("label", "cluster_id")
+    shared = holders.groupBy("nid").agg(
+        F.count(F.lit(1)).alias("_k"), F.min("patient_id").alias("lowest")
+    ).filter(F.col("_k") >= 2).select("nid", "lowest")
+    # Link every holder to the lowest patient id of its NID: one edge per holder, never all pairs.
+    links = holders.join(shared, "nid").select("patient_id", "lowest")
+    labels = connected_components(links, "patient_id", "lowest").select(
+        F.col("node").alias("patient_id"), F.col("component").alias("cluster_id")
+    )
     sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "cluster_id").filter(F.col("size") >= 2).select("patient_id", "cluster_id", "size")
 
