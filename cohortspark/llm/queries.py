@@ -11,8 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm import mixing, sentencepiece_bpe, sharding, simhash, toxicity
+from cohortspark.llm import (
+    improbable_digest,
+    mixing,
+    repeated_text,
+    sentencepiece_bpe,
+    sharding,
+    similar_vectors,
+    simhash,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from cohortspark.llm.common import read_table, text_or_empty, word_count
+from cohortspark.sources.sinks import new_run_id, output_root
 
 
 def tokenizer_file(name: str) -> str:
@@ -62,3 +74,42 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select("doc_id", word_count(text).alias("size"), "source_size", "target", "copies").select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links, group and whether it is kept, for every embedding, at a cosine of 0.9 or more."""
+    found = similar_vectors.similar_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def token_counts_over_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", F.octet_length(text_or_empty()).cast("long").alias("n_bytes"), "text"
+    )
+    counted = token_counts.with_token_count(docs, tokenizer_file("byte_bpe_50k.json"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def token_file_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents to a token file and report what it holds for each."""
+    path = f"{output_root(spark)}/token_files/run={new_run_id()}"
+    docs = read_table(spark, tables_dir, "documents")
+    token_files.write_token_files(docs, path, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return token_files.read_token_checksums(spark, path).withColumnRenamed("key", "doc_id")
+
+
+def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document, and its likeness to an edited copy and to the next document."""
+    return improbable_digest.compare_with_next(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats passages of 50 bytes or more from earlier ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    cut = repeated_text.remove_spans(F.col("text"), F.col("spans"))
+    return (
+        docs.join(repeated_text.repeated_spans(docs), "doc_id", "left")
+        .select("doc_id", F.octet_length(text_or_empty()).cast("long").alias("n_bytes"), cut.alias("cut"))
+        .select("doc_id", "n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+    )
