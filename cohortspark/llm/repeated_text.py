@@ -6,7 +6,9 @@ corpus, each window of LENGTH bytes is represented by its anchor, the short byte
 sequence in it with the smallest hash. Equal windows have equal anchors, so only
 suffixes at anchors that several documents share can repeat.
 
-Those suffixes are sorted group by group with a deep-shallow sort: a multikey sort
+Most repetitions are found there already: when an earlier document has the same anchor
+in the same surroundings, all windows of the anchor repeat. Where surroundings differ,
+the suffixes are sorted group by group with a deep-shallow sort: a multikey sort
 to a shallow depth on eight bytes at a time, then blind tries for the few groups
 that agree so far and differ later. Equal strings end up side by side, and the
 smallest key among them tells which of them are repetitions.
@@ -27,41 +29,44 @@ LENGTH = 50             # bytes of the shortest repeated passage
 ANCHOR = 20             # bytes of an anchor
 SHALLOW = 32            # depth of the multikey sort
 CHUNK_BYTES = 1 << 20
+ANCHOR_BITS = 48        # of an anchor's hash; the hash of its surroundings fills what is left of two numbers
+COUNT_BITS = 5          # an anchor represents LENGTH - ANCHOR + 1 windows at most
+PLACE_BITS = 39         # for the first window and the number of windows
 WINDOWS = 1 << 18       # suffixes sorted at once, unless one anchor has more
 
 
 # Anchors ------------------------------------------------------------------------------
 
 
-def _gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the ANCHOR bytes from every position on."""
+def _gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of the ``size`` bytes from every position on."""
     power, step = data.astype(np.uint64) * np.uint64(0xFF51AFD7ED558CCD) + np.uint64(0x632BE5AB), 1
-    out, done, left = None, 0, ANCHOR
+    out, done, left = None, 0, size
     factor = 0x9E3779B97F4A7C15
     while left:
         if left & 1:
             if out is None:
                 out = power
             else:
-                size = min(len(out), len(power) - done)
-                out = out[:size] * np.uint64(pow(factor, step, 1 << 64)) + power[done:done + size]
+                n = min(len(out), len(power) - done)
+                out = out[:n] * np.uint64(pow(factor, step, 1 << 64)) + power[done:done + n]
             done += step
         left >>= 1
         if left:
             power = power[:-step] * np.uint64(pow(factor, step, 1 << 64)) + power[step:]
             step *= 2
-    out = out[:len(data) - ANCHOR + 1]
+    out = out[:len(data) - size + 1]
     return (out ^ (out >> np.uint64(32))) * np.uint64(0xC4CEB9FE1A85EC53)
 
 
-def anchors(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every anchor of some texts: its hash, its text's number, the first window that
-    it represents, and how many windows in a row it does."""
+def anchors(texts: Sequence[bytes]) -> tuple[np.ndarray, ...]:
+    """For every anchor of some texts: its hash, the hash of all windows it represents, its
+    text's number, the first of these windows, and how many there are in a row."""
     sizes = np.array([len(t) for t in texts], np.int64)
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < LENGTH:
-        return np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 3
-    hashes = _gram_hashes(data)
+        return *(np.zeros(0, np.uint64),) * 2, *(np.zeros(0, np.int64),) * 3
+    hashes = _gram_hashes(data, ANCHOR)
     # Smallest hash in each window, the leftmost if equal: the place fills the low bits.
     best = (hashes >> np.uint64(32) << np.uint64(32)) | np.arange(len(hashes), dtype=np.uint64)
     width, reach = LENGTH - ANCHOR + 1, 1
@@ -76,7 +81,11 @@ def anchors(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     begins = np.flatnonzero(np.diff(place, prepend=-1) | np.diff(owner[inside], prepend=-1))
     count = np.diff(begins, append=len(inside))
     first = inside[begins]
-    return hashes[place[begins]], owner[first], first - (ends - sizes)[owner[first]], count
+    # The first and the last window hold all bytes of those between, and the number tells how far apart they are.
+    whole = _gram_hashes(data, LENGTH)
+    around = (whole[first] * np.uint64(0xD6E8FEB86659FD93) ^ whole[first + count - 1]) + count.astype(np.uint64)
+    around = (around ^ (around >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes[place[begins]], around, owner[first], first - (ends - sizes)[owner[first]], count
 
 
 # Sorting ------------------------------------------------------------------------------
@@ -157,45 +166,81 @@ def repeated_windows(strings: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(hash, key, place): the place holds the first window times 64, plus the number of windows less one."""
+    """(hash, key, place) of all anchors.
+
+    The hash of the surroundings fills the low bits of ``hash`` and the high bits of
+    ``place``, whose other bits hold the first window and the number of windows less one.
+    """
     for rows in batches:
-        keys, texts = rows["key"].to_numpy(), [t.encode("utf-8", "replace") for t in rows["text"]]
+        rows = rows[rows["key"].notna() & rows["text"].notna()]
+        keys, texts = rows["key"].to_numpy(np.int64), [t.encode("utf-8", "replace") for t in rows["text"]]
         for a, b in spans([len(t) for t in texts], CHUNK_BYTES):
-            hashes, owner, first, count = anchors(texts[a:b])
+            hashes, around, owner, first, count = anchors(texts[a:b])
+            low = np.uint64(64 - ANCHOR_BITS)
+            place = (first << COUNT_BITS | (count - 1)).astype(np.uint64)
             yield pd.DataFrame({
-                "hash": hashes.view(np.int64), "key": keys[a:b][owner], "place": first << 6 | (count - 1)
+                "hash": (hashes >> low << low | around >> np.uint64(ANCHOR_BITS)).view(np.int64),
+                "key": keys[a:b][owner],
+                "place": (around << np.uint64(PLACE_BITS) | place).view(np.int64),
             })
 
 
 def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of rows sorted by hash and key, those whose hash several keys have; rows stream through."""
-    held = None      # rows of the last hash, as long as they have one key only
-    open_hash = None  # the last hash, once it is known to be shared
+    """Resolve rows sorted by anchor, surroundings and key, as they stream through.
+
+    A row whose surroundings a smaller key has is ``known`` to repeat. Of the others,
+    only those of anchors with different surroundings need to be compared.
+    """
+    start = last = waiting = None  # the last row's surroundings with their smallest key; its anchor; its first rows
     for rows in batches:
-        rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
-        hashes, keys = rows["hash"].to_numpy(), rows["key"].to_numpy()
-        begins = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])[:len(rows)])
-        if not len(begins):
+        if not len(rows):
             continue
-        ends = np.append(begins[1:], len(rows))
-        shared = keys[begins] != keys[ends - 1]  # sorted by key
-        shared[0] |= open_hash is not None and hashes[0] == open_hash
-        last = slice(begins[-1], len(rows))
-        held = None if shared[-1] else rows.iloc[last]
-        open_hash = hashes[-1] if shared[-1] else None
-        yield rows[np.repeat(shared, ends - begins)]
+        hashes, keys, places = (rows[c].to_numpy() for c in ("hash", "key", "place"))
+        around = places >> PLACE_BITS
+        new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (around[1:] != around[:-1])])
+        smallest = keys[np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))]
+        if start is not None and start[:2] == (hashes[0], around[0]):
+            smallest[:np.argmax(new[1:]) + 1 if new[1:].any() else len(rows)] = start[2]
+            new[0] = False
+        start = (hashes[-1], around[-1], smallest[-1])
+        known = keys > smallest
+        yield rows[known].assign(known=True)
+
+        # Anchors with one kind of surroundings need no comparison; the last one may go on.
+        anchor = hashes >> (64 - ANCHOR_BITS)
+        begins = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+        kinds = np.add.reduceat(new.astype(np.int64), begins)
+        goes_on = last is not None and last[0] == anchor[0]
+        kinds[0] += last[1] if goes_on else 0
+        if goes_on and kinds[0] > 1 and waiting is not None:
+            yield waiting
+        several = np.repeat(kinds > 1, np.diff(begins, append=len(rows)))
+        yield rows[several & ~known].assign(known=False)
+        if kinds[-1] == 1:
+            rest = rows[(anchor == anchor[-1]) & ~known].assign(known=False)
+            waiting = pd.concat([waiting, rest]) if goes_on and len(begins) == 1 and waiting is not None else rest
+        else:
+            waiting = None
+        last = (anchor[-1], kinds[-1])
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The bytes of all windows that each shared anchor of a text represents."""
+    """The bytes of all windows that each anchor to compare represents."""
     for rows in batches:
-        for r in rows.itertuples():
-            text = r.text.encode("utf-8", "replace")
-            places = np.asarray(r.places, np.int64)
-            first, count = places >> 6, (places & 63) + 1
+        hashes, keys, firsts, pieces = [], [], [], []
+        for key, t, own, places in zip(rows["key"], rows["text"], rows["hashes"], rows["places"]):
+            if places is None or t is None:
+                continue
+            text = t.encode("utf-8", "replace")
+            places = np.asarray(places, np.int64) & ((1 << PLACE_BITS) - 1)
+            first, ends = places >> COUNT_BITS, (places >> COUNT_BITS) + (places & ((1 << COUNT_BITS) - 1)) + LENGTH
+            pieces += [text[a:b] for a, b in zip(first.tolist(), ends.tolist())]
+            hashes.append(np.asarray(own, np.int64) >> (64 - ANCHOR_BITS))
+            keys.append(np.full(len(first), int(key)))
+            firsts.append(first)
+        if pieces:
             yield pd.DataFrame({
-                "hash": r.hashes, "key": r.key, "first": first,
-                "bytes": [text[f:f + n + LENGTH - 1] for f, n in zip(first, count)],
+                "hash": np.concatenate(hashes), "key": np.concatenate(keys), "first": np.concatenate(firsts), "bytes": pieces,
             })
 
 
@@ -250,13 +295,27 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     Keys must be whole numbers. Texts with equal keys, or NULL ones, never count as repetitions of each other.
     """
-    plain = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).dropna()
-    found = plain.mapInPandas(_find_anchors, "hash long, key long, place long")
-    shared = found.repartition("hash").sortWithinPartitions("hash", "key").mapInPandas(_shared, found.schema)
-    of_text = shared.groupBy("key").agg(F.collect_list("hash").alias("hashes"), F.collect_list("place").alias("places"))
-    pieces = plain.join(of_text, "key").mapInPandas(_cut, "hash long, key long, first long, bytes binary")
-    ranges = pieces.repartition("hash").sortWithinPartitions("hash").mapInPandas(_compare, "key long, start long, end long")
-    return ranges.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")).withColumnRenamed("key", key)
+    texts = docs.select(F.col(key), F.col(text))
+    found = texts.toDF("key", "text").mapInPandas(_find_anchors, "hash long, key long, place long")
+    shared = found.repartition(F.shiftright("hash", 64 - ANCHOR_BITS)).sortWithinPartitions(
+        F.shiftright("hash", 64 - ANCHOR_BITS), "hash", F.shiftright("place", PLACE_BITS), "key"
+    ).mapInPandas(_shared, "hash long, key long, place long, known boolean")
+    to_compare = shared.filter("not known").groupBy("key").agg(
+        F.collect_list("hash").alias("hashes"), F.collect_list("place").alias("places")
+    )
+    # A left join of the same two columns as the caller's, so that Spark can shuffle the texts once for both.
+    pieces = texts.join(to_compare.withColumnRenamed("key", key), key, "left").toDF(
+        "key", "text", "hashes", "places"
+    ).mapInPandas(_cut, "hash long, key long, first long, bytes binary")
+    compared = pieces.repartition("hash").sortWithinPartitions("hash").mapInPandas(
+        _compare, "key long, start long, end long"
+    )
+    first = F.shiftright(F.col("place").bitwiseAND((1 << PLACE_BITS) - 1), COUNT_BITS)
+    count = F.col("place").bitwiseAND((1 << COUNT_BITS) - 1)
+    certain = shared.filter("known").select("key", first.alias("start"), (first + count + LENGTH).alias("end"))
+    return certain.unionByName(compared).groupBy("key").agg(
+        F.collect_list(F.struct("start", "end")).alias("spans")
+    ).withColumnRenamed("key", key)
 
 
 def _merged(ranges) -> list[tuple[int, int]]:
