@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 from cohortspark.llm.common import spans
 
 LENGTH = 50             # bytes of the shortest repeated passage
-ANCHOR = 20             # bytes of an anchor
+ANCHOR = 16             # bytes of an anchor
 SHALLOW = 32            # depth of the multikey sort
 CHUNK_BYTES = 1 << 20
-ANCHOR_BITS = 48        # of an anchor's hash; the hash of its surroundings fills what is left of two numbers
-COUNT_BITS = 5          # an anchor represents LENGTH - ANCHOR + 1 windows at most
-PLACE_BITS = 39         # for the first window and the number of windows
+ANCHOR_BITS = 44        # of an anchor's hash; the hash of its surroundings fills what is left of two numbers
+COUNT_BITS = 6          # an anchor represents LENGTH - ANCHOR + 1 windows at most
+PLACE_BITS = 52         # for the first window and the number of windows
 WINDOWS = 1 << 18       # suffixes sorted at once, unless one anchor has more
 
 
@@ -225,22 +225,26 @@ def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The bytes of all windows that each anchor to compare represents."""
+    """The range of all windows that each anchor represents, with its bytes unless it is known to repeat."""
     for rows in batches:
-        hashes, keys, firsts, pieces = [], [], [], []
-        for key, t, own, places in zip(rows["key"], rows["text"], rows["hashes"], rows["places"]):
+        hashes, keys, starts, ends, pieces = [], [], [], [], []
+        for key, t, own, places, known in rows[["key", "text", "hashes", "places", "known"]].itertuples(index=False):
             if places is None or t is None:
                 continue
             text = t.encode("utf-8", "replace")
             places = np.asarray(places, np.int64) & ((1 << PLACE_BITS) - 1)
-            first, ends = places >> COUNT_BITS, (places >> COUNT_BITS) + (places & ((1 << COUNT_BITS) - 1)) + LENGTH
-            pieces += [text[a:b] for a, b in zip(first.tolist(), ends.tolist())]
+            start = places >> COUNT_BITS
+            end = start + (places & ((1 << COUNT_BITS) - 1)) + LENGTH
+            pieces += [None if k else text[a:b] for a, b, k in zip(start.tolist(), end.tolist(), known)]
+            # What is known goes anywhere; the text's own hashes spread it.
             hashes.append(np.asarray(own, np.int64) >> (64 - ANCHOR_BITS))
-            keys.append(np.full(len(first), int(key)))
-            firsts.append(first)
+            keys.append(np.full(len(start), int(key)))
+            starts.append(start)
+            ends.append(end)
         if pieces:
             yield pd.DataFrame({
-                "hash": np.concatenate(hashes), "key": np.concatenate(keys), "first": np.concatenate(firsts), "bytes": pieces,
+                "hash": np.concatenate(hashes), "key": np.concatenate(keys), "start": np.concatenate(starts),
+                "end": np.concatenate(ends), "bytes": pieces,
             })
 
 
@@ -260,12 +264,17 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         breaks = np.flatnonzero((np.diff(again, prepend=-2) != 1) | (np.diff(owner[again], prepend=-1) != 0))
         lasts = np.append(breaks[1:], len(again))[:len(breaks)] - 1
         a, b = again[breaks], again[lasts]
-        first = rows["first"].to_numpy()[owner[a]]
+        first = rows["start"].to_numpy()[owner[a]]
         return pd.DataFrame({"key": keys[a], "start": first + within[a], "end": first + within[b] + LENGTH})
 
     held: list[pd.DataFrame] = []
     size = 0
     for rows in batches:
+        known = rows["bytes"].isna()
+        yield rows.loc[known, ["key", "start", "end"]]
+        rows = rows[~known]
+        if not len(rows):
+            continue
         held.append(rows)
         size += int(rows["bytes"].str.len().sum()) - (LENGTH - 1) * len(rows)
         if size < WINDOWS:
@@ -300,22 +309,15 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     shared = found.repartition(F.shiftright("hash", 64 - ANCHOR_BITS)).sortWithinPartitions(
         F.shiftright("hash", 64 - ANCHOR_BITS), "hash", F.shiftright("place", PLACE_BITS), "key"
     ).mapInPandas(_shared, "hash long, key long, place long, known boolean")
-    to_compare = shared.filter("not known").groupBy("key").agg(
-        F.collect_list("hash").alias("hashes"), F.collect_list("place").alias("places")
-    )
+    of_text = shared.groupBy("key").agg(*[F.collect_list(c).alias(c) for c in ("hash", "place", "known")])
     # A left join of the same two columns as the caller's, so that Spark can shuffle the texts once for both.
-    pieces = texts.join(to_compare.withColumnRenamed("key", key), key, "left").toDF(
-        "key", "text", "hashes", "places"
-    ).mapInPandas(_cut, "hash long, key long, first long, bytes binary")
-    compared = pieces.repartition("hash").sortWithinPartitions("hash").mapInPandas(
+    pieces = texts.join(of_text.withColumnRenamed("key", key), key, "left").toDF(
+        "key", "text", "hashes", "places", "known"
+    ).mapInPandas(_cut, "hash long, key long, start long, end long, bytes binary")
+    ranges = pieces.repartition("hash").sortWithinPartitions("hash").mapInPandas(
         _compare, "key long, start long, end long"
     )
-    first = F.shiftright(F.col("place").bitwiseAND((1 << PLACE_BITS) - 1), COUNT_BITS)
-    count = F.col("place").bitwiseAND((1 << COUNT_BITS) - 1)
-    certain = shared.filter("known").select("key", first.alias("start"), (first + count + LENGTH).alias("end"))
-    return certain.unionByName(compared).groupBy("key").agg(
-        F.collect_list(F.struct("start", "end")).alias("spans")
-    ).withColumnRenamed("key", key)
+    return ranges.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")).withColumnRenamed("key", key)
 
 
 def _merged(ranges) -> list[tuple[int, int]]:
