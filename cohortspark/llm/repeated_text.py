@@ -16,7 +16,7 @@ smallest key among them tells which of them are repetitions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -29,9 +29,8 @@ LENGTH = 50             # bytes of the shortest repeated passage
 ANCHOR = 16             # bytes of an anchor
 SHALLOW = 32            # depth of the multikey sort
 CHUNK_BYTES = 1 << 20
-ANCHOR_BITS = 44        # of an anchor's hash; the hash of its surroundings fills what is left of two numbers
+ANCHOR_BITS = 44        # of an anchor's hash; a hash of its surroundings fills up the 64 bits
 COUNT_BITS = 6          # an anchor represents LENGTH - ANCHOR + 1 windows at most
-PLACE_BITS = 52         # for the first window and the number of windows
 WINDOWS = 1 << 18       # suffixes sorted at once, unless one anchor has more
 
 
@@ -168,8 +167,8 @@ def repeated_windows(strings: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """(hash, key, place) of all anchors.
 
-    The hash of the surroundings fills the low bits of ``hash`` and the high bits of
-    ``place``, whose other bits hold the first window and the number of windows less one.
+    The low bits of ``hash`` are the surroundings'. The place holds the first window and,
+    in its low bits, the number of windows less one.
     """
     for rows in batches:
         rows = rows[rows["key"].notna() & rows["text"].notna()]
@@ -177,11 +176,10 @@ def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for a, b in spans([len(t) for t in texts], CHUNK_BYTES):
             hashes, around, owner, first, count = anchors(texts[a:b])
             low = np.uint64(64 - ANCHOR_BITS)
-            place = (first << COUNT_BITS | (count - 1)).astype(np.uint64)
             yield pd.DataFrame({
                 "hash": (hashes >> low << low | around >> np.uint64(ANCHOR_BITS)).view(np.int64),
                 "key": keys[a:b][owner],
-                "place": (around << np.uint64(PLACE_BITS) | place).view(np.int64),
+                "place": first << COUNT_BITS | (count - 1),
             })
 
 
@@ -195,14 +193,13 @@ def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         if not len(rows):
             continue
-        hashes, keys, places = (rows[c].to_numpy() for c in ("hash", "key", "place"))
-        around = places >> PLACE_BITS
-        new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (around[1:] != around[:-1])])
+        hashes, keys = rows["hash"].to_numpy(), rows["key"].to_numpy()
+        new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
         smallest = keys[np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))]
-        if start is not None and start[:2] == (hashes[0], around[0]):
-            smallest[:np.argmax(new[1:]) + 1 if new[1:].any() else len(rows)] = start[2]
+        if start is not None and start[0] == hashes[0]:
+            smallest[:np.argmax(new[1:]) + 1 if new[1:].any() else len(rows)] = start[1]
             new[0] = False
-        start = (hashes[-1], around[-1], smallest[-1])
+        start = (hashes[-1], smallest[-1])
         known = keys > smallest
         yield rows[known].assign(known=True)
 
@@ -224,6 +221,17 @@ def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = (anchor[-1], kinds[-1])
 
 
+def _merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ranges that overlap or touch, joined."""
+    out: list[tuple[int, int]] = []
+    for a, b in sorted(ranges):
+        if out and a <= out[-1][1]:
+            out[-1] = (out[-1][0], max(b, out[-1][1]))
+        else:
+            out.append((a, b))
+    return out
+
+
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The range of all windows that each anchor represents, with its bytes unless it is known to repeat."""
     for rows in batches:
@@ -231,16 +239,18 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for key, t, own, places, known in rows[["key", "text", "hashes", "places", "known"]].itertuples(index=False):
             if places is None or t is None:
                 continue
-            text = t.encode("utf-8", "replace")
-            places = np.asarray(places, np.int64) & ((1 << PLACE_BITS) - 1)
+            text, known = t.encode("utf-8", "replace"), np.asarray(known, bool)
+            places, own = np.asarray(places, np.int64), np.asarray(own, np.int64) >> (64 - ANCHOR_BITS)
             start = places >> COUNT_BITS
             end = start + (places & ((1 << COUNT_BITS) - 1)) + LENGTH
-            pieces += [None if k else text[a:b] for a, b, k in zip(start.tolist(), end.tolist(), known)]
-            # What is known goes anywhere; the text's own hashes spread it.
-            hashes.append(np.asarray(own, np.int64) >> (64 - ANCHOR_BITS))
-            keys.append(np.full(len(start), int(key)))
-            starts.append(start)
-            ends.append(end)
+            certain = _merged(zip(start[known].tolist(), end[known].tolist()))
+            # Known ranges go anywhere; the hash of an anchor in the text spreads them.
+            hashes += [np.full(len(certain), own[0]), own[~known]]
+            start, end = start[~known], end[~known]
+            keys.append(np.full(len(certain) + len(start), int(key)))
+            starts += [np.array([a for a, _ in certain], np.int64), start]
+            ends += [np.array([b for _, b in certain], np.int64), end]
+            pieces += [None] * len(certain) + [text[a:b] for a, b in zip(start.tolist(), end.tolist())]
         if pieces:
             yield pd.DataFrame({
                 "hash": np.concatenate(hashes), "key": np.concatenate(keys), "start": np.concatenate(starts),
@@ -307,7 +317,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts = docs.select(F.col(key), F.col(text))
     found = texts.toDF("key", "text").mapInPandas(_find_anchors, "hash long, key long, place long")
     shared = found.repartition(F.shiftright("hash", 64 - ANCHOR_BITS)).sortWithinPartitions(
-        F.shiftright("hash", 64 - ANCHOR_BITS), "hash", F.shiftright("place", PLACE_BITS), "key"
+        "hash", "key"
     ).mapInPandas(_shared, "hash long, key long, place long, known boolean")
     of_text = shared.groupBy("key").agg(*[F.collect_list(c).alias(c) for c in ("hash", "place", "known")])
     # A left join of the same two columns as the caller's, so that Spark can shuffle the texts once for both.
@@ -320,16 +330,6 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     return ranges.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")).withColumnRenamed("key", key)
 
 
-def _merged(ranges) -> list[tuple[int, int]]:
-    out: list[tuple[int, int]] = []
-    for a, b in sorted((r["start"], r["end"]) for r in ranges) if ranges is not None else ():
-        if out and a <= out[-1][1]:
-            out[-1] = (out[-1][0], max(b, out[-1][1]))
-        else:
-            out.append((a, b))
-    return out
-
-
 def remove_spans(text: Column, ranges: Column) -> Column:
     """What is left of a text without some byte ranges: ``kept`` bytes, ``n_removed`` and ``n_spans``.
 
@@ -342,7 +342,8 @@ def remove_spans(text: Column, ranges: Column) -> Column:
         for texts, removed in batches:
             rows = []
             for t, r in zip(texts, removed):
-                data, gone = (t or "").encode("utf-8", "replace"), _merged(r)
+                data = (t or "").encode("utf-8", "replace")
+                gone = _merged((x["start"], x["end"]) for x in r) if r is not None else []
                 edges = [0, *(x for pair in gone for x in pair), len(data)]
                 kept = b"".join([data[a:b] for a, b in zip(edges[::2], edges[1::2])])
                 rows.append((kept, len(data) - len(kept), len(gone)))
