@@ -330,14 +330,15 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     return ranges.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")).withColumnRenamed("key", key)
 
 
-def remove_spans(text: Column, ranges: Column) -> Column:
+def remove_spans(text: Column, ranges: Column, as_text: bool = False) -> Column:
     """What is left of a text without some byte ranges: ``kept`` bytes, ``n_removed`` and ``n_spans``.
 
+    With ``as_text``, ``kept`` is a string; if a cut splits a character, its other bytes go too.
     Ranges may overlap or touch; such ranges count as one. NULL texts count as
     empty, and NULL ranges as none.
     """
 
-    @F.pandas_udf("kept binary, n_removed long, n_spans long")
+    @F.pandas_udf(f"kept {'string' if as_text else 'binary'}, n_removed long, n_spans long")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, removed in batches:
             rows = []
@@ -346,7 +347,8 @@ def remove_spans(text: Column, ranges: Column) -> Column:
                 gone = _merged((x["start"], x["end"]) for x in r) if r is not None else []
                 edges = [0, *(x for pair in gone for x in pair), len(data)]
                 kept = b"".join([data[a:b] for a, b in zip(edges[::2], edges[1::2])])
-                rows.append((kept, len(data) - len(kept), len(gone)))
+                left = kept.decode("utf-8", "ignore") if as_text else kept
+                rows.append((left, len(data) - len(kept), len(gone)))
             yield pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
     return cut(text, ranges)
@@ -360,9 +362,7 @@ def without_repetitions(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """
     ranges = repeated_spans(docs, key, text).select(F.col(key).alias("_repeated_key"), F.col("spans").alias("_repeated_spans"))
     joined = docs.join(ranges, F.col(key) == F.col("_repeated_key"), "left")
-    kept = F.regexp_replace(
-        F.decode(remove_spans(F.col(text), F.col("_repeated_spans"))["kept"], "UTF-8"), "�", ""
-    )
+    kept = remove_spans(F.col(text), F.col("_repeated_spans"), as_text=True)["kept"]
     return joined.withColumn(text, F.when(F.col("_repeated_spans").isNull(), F.col(text)).otherwise(kept)).select(
         *[F.col(f"`{c}`") for c in docs.columns]
     )

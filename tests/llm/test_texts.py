@@ -72,6 +72,12 @@ def test_cleaned_documents_keep_rows_and_columns(spark):
     assert repeated_text.without_repetitions(docs.limit(0)).count() == 0
 
 
+def test_a_split_character_goes(spark):
+    passage = "a passage that is long enough to be found in two documents "
+    docs = _documents(spark, [(1, passage + "é"), (2, passage + "è and more")])
+    assert {r["text"] for r in repeated_text.without_repetitions(docs).collect()} == {passage + "é", " and more"}
+
+
 def test_deep_shallow_sort_orders_all_strings():
     rng = np.random.default_rng(3)
     strings = np.repeat(rng.integers(97, 99, (40, 50)), 12, axis=0).astype(np.uint8)
