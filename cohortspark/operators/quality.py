@@ -22,7 +22,8 @@ def _reasons(df: DataFrame, key: str, checks: list[tuple[str, object]]) -> DataF
 
 def validate_encounters(t: Tables) -> DataFrame:
     """(encounter_id, reason) for every failed check, voided rows included."""
-    patients = t.patient.select("patient_id").distinct().withColumn("_known", F.lit(True))
+    # One row per patient already; without another aggregation, Spark can split a hot patient's join.
+    patients = t.patient.select("patient_id", F.lit(True).alias("_known"))
     enc = t.encounter.join(patients, "patient_id", "left")
     return _reasons(
         enc,

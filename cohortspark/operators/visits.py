@@ -36,7 +36,7 @@ def assign_visit_types(encounter: DataFrame, mapping: DataFrame) -> DataFrame:
     ).select("encounter_id", F.lit(True).alias("_first"))
     typed = (
         encounter.select("encounter_id", "patient_id", "encounter_type", "encounter_datetime", "location_id", "voided")
-        .join(single, "encounter_type", "left")
+        .join(F.broadcast(single), "encounter_type", "left")  # the lookup has one row per form type
         .join(firsts, "encounter_id", "left")
     )
     visit_type = (

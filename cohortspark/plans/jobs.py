@@ -18,7 +18,7 @@ from cohortspark.config import CODES, CONTACT_LIST_PERIOD, PRE_ART_PERIOD, Perio
 from cohortspark.operators import analytics, cohorts, demographics, identity, quality, repair, risk, states, visits
 from cohortspark.plans import export, reports
 from cohortspark.sources.sinks import output_root, publish
-from cohortspark.sources.tables import Tables
+from cohortspark.sources.tables import SchemaMismatchError, Tables
 from cohortspark.sources.visit_mapping import standard_visit_mapping
 
 KEY = cohorts.KEY
@@ -441,8 +441,13 @@ def missed_pickup_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land every table of the extract as a snapshot; rows stored per table."""
-    summary, _errors = export.load_extract(spark, tables_dir, f"{output_root(spark)}/extract")
+    """Land every table of the extract as a snapshot; rows stored per table.
+
+    Fails if a table's stored types differ from the declared ones.
+    """
+    summary, errors = export.load_extract(spark, tables_dir, f"{output_root(spark)}/extract")
+    if errors:
+        raise SchemaMismatchError("; ".join(errors.values()))
     return summary
 
 

@@ -2,12 +2,14 @@
 
 Every table is read with its declared schema. The file's own schema is checked
 first: a column of another type fails the read instead of being cast silently.
-Only the footer of one file is read for that check, so it is cheap at any size.
+The check reads the footers of all files, in a small job of its own.
 """
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -114,31 +116,22 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaMismatchError(f"table {name}: " + "; ".join(problems))
 
 
-# Tables already checked and listed in a session, by (application, path, schema).
-_READ: dict[tuple[str, str, str], DataFrame] = {}
+def stored_schema(spark: SparkSession, name: str, path: str) -> StructType:
+    """The schema that all files of a stored table agree on."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path).schema
+    except (PySparkException, Py4JJavaError) as err:
+        if "CANNOT_MERGE" not in str(err):
+            raise
+        raise SchemaMismatchError(f"table {name}: its files store different types") from err
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read one table with its declared schema after checking the stored one.
-
-    The check and the file listing happen once per session and path; later
-    reads reuse the same DataFrame. Call :func:`forget_tables` after the
-    files under a path change.
-    """
+    """Read one table with its declared schema after checking every file's stored one."""
     declared = schema or SCHEMAS[name]
     path = table_path(root, name)
-    key = (spark.sparkContext.applicationId, path, declared.json())
-    if key not in _READ:
-        check_schema(name, spark.read.parquet(path).schema, declared)
-        _READ[key] = spark.read.schema(declared).parquet(path)
-    return _READ[key]
-
-
-def forget_tables(root: str | None = None) -> None:
-    """Drop remembered reads (of one extract folder, or all), so the next read lists files again."""
-    prefix = None if root is None else root.rstrip("/") + "/"
-    for key in [k for k in _READ if prefix is None or k[1].startswith(prefix)]:
-        del _READ[key]
+    check_schema(name, stored_schema(spark, name, path), declared)
+    return spark.read.schema(declared).parquet(path)
 
 
 def read_landed_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -146,7 +139,7 @@ def read_landed_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = latest_snapshot(spark, f"{root.rstrip('/')}/{name}")
     if path is None:
         raise FileNotFoundError(f"no landed snapshot of {name} under {root}")
-    check_schema(name, spark.read.parquet(path).schema, SCHEMAS[name])
+    check_schema(name, stored_schema(spark, name, path), SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.config import Period
+from cohortspark.config import CODES, Period
 from cohortspark.operators import cohorts
-from cohortspark.sources.sinks import checkpoint_dir_for, read_batches, read_snapshot
+from cohortspark.sources.sinks import checkpoint_dir_for, publish, read_batches, read_snapshot
 from cohortspark.sources.tables import Tables, live
 from cohortspark.streaming import streams
 
@@ -54,17 +54,16 @@ def stream_duplicate_pickup_alerts(spark: SparkSession, tables_dir: str) -> Data
 
 
 def stream_missed_pickup_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alerts for patients whose next pickup date passed without a new pickup."""
+    """Alerts for patients whose next pickup date passed without a new pickup.
+
+    Pickups are landed as they arrive; the alerts are then derived from all that have arrived.
+    """
     root = checkpoint_dir_for(spark, "missed_pickup_monitor")
+    source = streams.table_stream(spark, tables_dir, "encounter", max_files_per_trigger=1)
+    _run(streams.land_pickups(source, f"{root}/pickups", f"{root}/checkpoint"))
     t = Tables(spark, tables_dir)
-    due_dates = (
-        live(t.obs)
-        .filter((F.col("concept_id") == 5096) & F.col("value_datetime").isNotNull())
-        .groupBy("encounter_id")
-        .agg(F.max("value_datetime").alias("due_date"))
-    )
+    due_dates = live(t.obs).filter(
+        (F.col("concept_id") == CODES.next_pickup_date) & F.col("value_datetime").isNotNull()
+    ).select("encounter_id", F.col("value_datetime").alias("due_date"))
     exited = cohorts.exited_art_program(t, OPEN_EXITS).select("patient_id").distinct()
-    source = streams.table_stream(spark, tables_dir, "encounter", max_files_per_trigger=1)
-    alerts = streams.missed_pickup_alerts(source, due_dates, exited)
-    _run(streams.monitor_missed_pickups(alerts, f"{root}/table", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/table")
+    return publish(streams.missed_pickups(spark.read.parquet(f"{root}/pickups"), due_dates, exited), f"{root}/alerts")

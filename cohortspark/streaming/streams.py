@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortspark.config import CODES, Codes
+from cohortspark.operators.timeline import successor
 from cohortspark.sources.sinks import read_batches, write_batch, write_snapshot
 from cohortspark.sources.tables import SCHEMAS
 
@@ -178,61 +179,48 @@ def alert_duplicate_pickups(
 
 # Missed pickup monitor -------------------------------------------------------------------
 
-MISSED_SCHEMA = "patient_id long, last_pickup timestamp_ntz, due_date timestamp_ntz, overdue_from timestamp_ntz"
 
-
-def missed_pickup_alerts(
+def land_pickups(
     encounter_stream: DataFrame,
-    due_dates: DataFrame,
-    exited: DataFrame,
-    grace_days: int = 4,
-    lateness: str = "30 days",
+    table_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
     codes: Codes = CODES,
+) -> StreamingQuery:
+    """Append every live, dated pickup to the table at ``table_dir`` as it arrives, however late."""
+    writer = _live_pickups(encounter_stream, codes).writeStream.format("parquet").option("path", table_dir)
+    return _start(writer.outputMode("append"), checkpoint_dir, available_now, processing_time)
+
+
+def missed_pickups(
+    pickups: DataFrame, due_dates: DataFrame, exited: DataFrame, grace_days: int = 4, longest_supply_days: int = 366
 ) -> DataFrame:
-    """Alerts for patients whose latest pickup's due date passed ``grace_days`` ago
-    without a newer pickup, as event time (the visit times seen) moves on.
-
-    Each pickup opens a session window lasting until its due date plus the
-    grace period; a newer pickup inside it extends the session. A session that
-    closes is a missed pickup, and Spark emits it once the watermark passes its
-    end, so visits entered up to ``lateness`` after newer ones still count.
-    ``due_dates`` (encounter_id, due_date) and ``exited`` (patient_id) are tables
-    read afresh for every micro-batch. Due dates not after their own pickup
-    are implausible answers, not schedules, and are ignored.
+    """Pickups whose due date passed ``grace_days`` ago without a newer pickup.
+
+    ``pickups`` are all that have arrived so far, and the newest one's time is the
+    present. Since every pickup is compared with the patient's next one, the order
+    of arrival makes no difference, and an entry typed in late takes back the
+    alert it disproves. ``due_dates`` (encounter_id, due_date) may arrive later than
+    their pickups. A due date that isn't after its own pickup, or lies more than
+    ``longest_supply_days`` after it, is a typing error: that pickup gives no alert, but
+    still counts as the patient's return. Patients in ``exited`` have left the programme.
     """
-    pickups = _live_pickups(encounter_stream, codes).select(
-        "encounter_id", "patient_id", F.col("encounter_datetime").cast("timestamp").alias("encounter_datetime")
-    )
-    dated = (
-        pickups.withWatermark("encounter_datetime", lateness)
-        .join(due_dates, "encounter_id")
-        .select("patient_id", "encounter_datetime", F.col("due_date").cast("timestamp").alias("due_date"))
-        .filter(F.col("due_date") > F.col("encounter_datetime"))
+    day = F.expr("interval 1 day")
+    plausible = (F.col("due_date") > F.col("encounter_datetime")) & (
+        F.col("due_date") <= F.col("encounter_datetime") + day * longest_supply_days
     )
-    deadline = F.col("due_date") + F.make_dt_interval(F.lit(grace_days))
-    gap = F.concat(
-        (F.unix_timestamp(deadline) - F.unix_timestamp("encounter_datetime")).cast("string"), F.lit(" seconds")
+    visits = pickups.join(due_dates, "encounter_id", "left").groupBy("patient_id", "encounter_datetime").agg(
+        F.max(F.when(plausible, F.col("due_date"))).alias("due_date")
     )
-    sessions = dated.groupBy("patient_id", F.session_window("encounter_datetime", gap).alias("open")).agg(
-        F.max("encounter_datetime").alias("last_pickup"),
-        F.max_by("due_date", "encounter_datetime").alias("due_date"),
+    now = pickups.agg(F.max("encounter_datetime")).first()[0]
+    followed = successor(
+        visits, ["patient_id"], F.to_date("encounter_datetime"), ["encounter_datetime"], ["encounter_datetime"]
+    ).withColumn("overdue_from", F.col("due_date") + day * grace_days)
+    missed = followed.filter(
+        (F.col("overdue_from") <= F.lit(now).cast("timestamp_ntz"))
+        & (F.col("next_encounter_datetime").isNull() | (F.col("next_encounter_datetime") >= F.col("overdue_from")))
     )
-    alerts = sessions.select(
-        "patient_id",
-        F.col("last_pickup").cast("timestamp_ntz").alias("last_pickup"),
-        F.col("due_date").cast("timestamp_ntz").alias("due_date"),
-        F.col("open.end").cast("timestamp_ntz").alias("overdue_from"),
+    return missed.join(exited, "patient_id", "left_anti").select(
+        "patient_id", F.col("encounter_datetime").alias("last_pickup"), "due_date", "overdue_from"
     )
-    return alerts.join(exited, "patient_id", "left_anti")
-
-
-def monitor_missed_pickups(
-    alerts: DataFrame,
-    table_dir: str,
-    checkpoint_dir: str,
-    available_now: bool = True,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Append missed-pickup alerts to the alerts table at ``table_dir``."""
-    writer = alerts.writeStream.format("parquet").option("path", table_dir).outputMode("append")
-    return _start(writer, checkpoint_dir, available_now, processing_time)

@@ -172,3 +172,18 @@ def test_all_locations_job_agrees_with_the_facility_job(spark, sf):
     every = jobs.contact_list_all_locations(spark, sf).filter(F.col("location_id") == 418)
     one = jobs.contact_list(spark, sf)
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, every.select(one.columns).collect()))
+
+
+def test_reads_see_new_files_and_reject_a_wrong_one(spark, scratch_dir):
+    def add(patient, kind):
+        path = f"{scratch_dir}/patient.parquet"
+        spark.sql(f"select cast({patient} as {kind}) patient_id, 0 voided, timestamp_ntz'2018-01-01' date_created").write.mode(
+            "append").parquet(path)
+
+    add(1, "bigint")
+    assert read_table(spark, scratch_dir, "patient").count() == 1
+    add(2, "bigint")
+    assert read_table(spark, scratch_dir, "patient").count() == 2
+    add(3, "int")
+    with pytest.raises(SchemaMismatchError):
+        read_table(spark, scratch_dir, "patient")

@@ -105,53 +105,56 @@ def test_late_older_entry_takes_over_as_first(spark, scratch_dir):
     assert alerts == [(7, 5), (9, 7)]
 
 
-def test_missed_pickup_sessions(spark, scratch_dir):
-    from cohortspark.sources.tables import SCHEMAS
+def _pickups(spark, visits):
+    """Made-up live pickups (encounter, patient, day, due day or None), and their due dates."""
+    at = datetime.fromisoformat
+    pickups = spark.createDataFrame([(e, p, at(d)) for e, p, d, _ in visits],
+                                    "encounter_id long, patient_id long, encounter_datetime timestamp_ntz")
+    due = spark.createDataFrame([(e, at(d)) for e, _, _, d in visits if d], "encounter_id long, due_date timestamp_ntz")
+    return pickups, due
+
+
+def _missed(spark, visits, exited=()):
+    pickups, due = _pickups(spark, visits)
+    left = spark.createDataFrame([(p,) for p in exited], "patient_id long")
+    return sorted((r["patient_id"], str(r["last_pickup"].date()), str(r["overdue_from"].date()))
+                  for r in streams.missed_pickups(pickups, due, left).collect())
 
-    # Made-up pickups: patient 1 comes back 2 days late (inside the grace period), then misses a
-    # pickup, then misses again; patient 2's pickup pushes event time to late 2018; patient 3 left ART.
+
+def test_missed_pickups(spark):
+    # Patient 1 comes back inside the grace period, then misses twice; patient 2's pickup sets the
+    # present to late 2018; patient 3 left ART.
     visits = [(1, 1, "2018-01-01", "2018-02-01"), (2, 1, "2018-02-03", "2018-03-03"),
               (3, 1, "2018-04-01", "2018-05-01"), (4, 2, "2018-12-31", "2019-01-31"),
               (5, 3, "2018-01-01", "2018-02-01")]
-    enc = [(e, p, 18, datetime.fromisoformat(at), 418, None, 0, datetime.fromisoformat(at)) for e, p, at, _ in visits]
-    due = spark.createDataFrame([(e, datetime.fromisoformat(d)) for e, _, _, d in visits],
-                                "encounter_id long, due_date timestamp_ntz")
-    exited = spark.createDataFrame([(3,)], "patient_id long")
-    landing, table, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/table", f"{scratch_dir}/ckpt"
-    _deliver(spark.createDataFrame(enc, SCHEMAS["encounter"]), scratch_dir, "encounter", 1)
-    alerts = streams.missed_pickup_alerts(streams.table_stream(spark, landing, "encounter"), due, exited)
-    streams.monitor_missed_pickups(alerts, table, ckpt).awaitTermination()
-    got = sorted((r["patient_id"], str(r["last_pickup"].date()), str(r["overdue_from"].date()))
-                 for r in spark.read.parquet(table).collect())
-    assert got == [(1, "2018-02-03", "2018-03-07"), (1, "2018-04-01", "2018-05-05")]
-
-
-def test_missed_pickups_same_after_a_restart(spark, small_extract, scratch_dir):
-    from cohortspark.streaming.jobs import OPEN_EXITS
-    from cohortspark.operators import cohorts
-    from cohortspark.sources.tables import Tables
-
-    t = Tables(spark, small_extract)
-    due = (
-        t.obs.filter("voided = 0 and concept_id = 5096 and value_datetime is not null")
-        .groupBy("encounter_id").agg(F.max("value_datetime").alias("due_date"))
-    )
-    exited = cohorts.exited_art_program(t, OPEN_EXITS).select("patient_id").distinct()
-    # Deliveries split by visit time, so no visit arrives later than the stream's lateness bound.
-    enc = read_table(spark, small_extract, "encounter").filter(F.col("encounter_datetime").isNotNull())
-    cut = F.lit("2016-01-01").cast("timestamp_ntz")
+    assert _missed(spark, visits, [3]) == [(1, "2018-02-03", "2018-03-07"), (1, "2018-04-01", "2018-05-05")]
+
+
+def test_each_pickup_sets_its_own_date(spark):
+    now = (9, 9, "2018-12-31", None)
+    # A longer supply handed out before does not put off the newer pickup's due date.
+    assert _missed(spark, [(1, 1, "2018-01-01", "2018-06-01"), (2, 1, "2018-01-15", "2018-02-15"), now]) == [
+        (1, "2018-01-15", "2018-02-19")]
+    # A pickup without a due date is a return all the same.
+    assert _missed(spark, [(1, 1, "2018-01-01", "2018-02-01"), (2, 1, "2018-02-01", None), now]) == []
+    # A due date mistyped as 2108 does not silence the patient for good.
+    assert _missed(spark, [(1, 1, "2018-01-01", "2108-02-01"), (2, 1, "2018-02-01", "2018-03-01"), now]) == [
+        (1, "2018-02-01", "2018-03-05")]
+
+
+def test_missed_pickups_do_not_depend_on_deliveries(spark, small_extract, scratch_dir):
+    obs = read_table(spark, small_extract, "obs").filter("voided = 0 and concept_id = 5096 and value_datetime is not null")
+    due = obs.select("encounter_id", F.col("value_datetime").alias("due_date"))
+    exited = spark.createDataFrame([], "patient_id long")
+    enc = read_table(spark, small_extract, "encounter")
+    thirds = [enc.filter(F.col("encounter_id") % 3 == i) for i in (2, 0, 1)]
 
     def run(folder, parts):
-        landing, table, ckpt = f"{folder}/landing", f"{folder}/table", f"{folder}/ckpt"
         for i, part in enumerate(parts, 1):
             _deliver(part, folder, "encounter", i)
-            alerts = streams.missed_pickup_alerts(streams.table_stream(spark, landing, "encounter"), due, exited)
-            streams.monitor_missed_pickups(alerts, table, ckpt).awaitTermination()
-        return sorted(map(tuple, spark.read.parquet(table).collect()))
+            source = streams.table_stream(spark, f"{folder}/landing", "encounter")
+            streams.land_pickups(source, f"{folder}/table", f"{folder}/ckpt").awaitTermination()
+        return sorted(map(tuple, streams.missed_pickups(spark.read.parquet(f"{folder}/table"), due, exited).collect()))
 
     whole = run(f"{scratch_dir}/whole", [enc])
-    split = run(
-        f"{scratch_dir}/split",
-        [enc.filter(F.col("encounter_datetime") < cut), enc.filter(F.col("encounter_datetime") >= cut)],
-    )
-    assert whole and split == whole
+    assert whole and run(f"{scratch_dir}/split", thirds) == whole
