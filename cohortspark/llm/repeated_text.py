@@ -31,6 +31,7 @@ SHALLOW = 32            # depth of the multikey sort
 CHUNK_BYTES = 1 << 20
 ANCHOR_BITS = 44        # of an anchor's hash; a hash of its surroundings fills up the 64 bits
 COUNT_BITS = 6          # an anchor represents LENGTH - ANCHOR + 1 windows at most
+KNOWN = -1
 WINDOWS = 1 << 18       # suffixes sorted at once, unless one anchor has more
 
 
@@ -186,8 +187,9 @@ def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Resolve rows sorted by anchor, surroundings and key, as they stream through.
 
-    A row whose surroundings a smaller key has is ``known`` to repeat. Of the others,
-    only those of anchors with different surroundings need to be compared.
+    A row whose surroundings a smaller key has is known to repeat; its hash becomes KNOWN.
+    Of the others, only those of anchors with different surroundings need to be compared,
+    and their hash is the anchor's alone.
     """
     start = last = waiting = None  # the last row's surroundings with their smallest key; its anchor; its first rows
     for rows in batches:
@@ -201,10 +203,11 @@ def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             new[0] = False
         start = (hashes[-1], smallest[-1])
         known = keys > smallest
-        yield rows[known].assign(known=True)
+        yield rows[known].assign(hash=KNOWN)
 
         # Anchors with one kind of surroundings need no comparison; the last one may go on.
-        anchor = hashes >> (64 - ANCHOR_BITS)
+        anchor = (hashes.view(np.uint64) >> np.uint64(64 - ANCHOR_BITS)).astype(np.int64)
+        rows = rows.assign(hash=anchor)
         begins = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
         kinds = np.add.reduceat(new.astype(np.int64), begins)
         goes_on = last is not None and last[0] == anchor[0]
@@ -212,9 +215,9 @@ def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if goes_on and kinds[0] > 1 and waiting is not None:
             yield waiting
         several = np.repeat(kinds > 1, np.diff(begins, append=len(rows)))
-        yield rows[several & ~known].assign(known=False)
+        yield rows[several & ~known]
         if kinds[-1] == 1:
-            rest = rows[(anchor == anchor[-1]) & ~known].assign(known=False)
+            rest = rows[(anchor == anchor[-1]) & ~known]
             waiting = pd.concat([waiting, rest]) if goes_on and len(begins) == 1 and waiting is not None else rest
         else:
             waiting = None
@@ -236,20 +239,20 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The range of all windows that each anchor represents, with its bytes unless it is known to repeat."""
     for rows in batches:
         hashes, keys, starts, ends, pieces = [], [], [], [], []
-        for key, t, own, places, known in rows[["key", "text", "hashes", "places", "known"]].itertuples(index=False):
+        for key, t, own, places in rows[["key", "text", "hashes", "places"]].itertuples(index=False):
             if places is None or t is None:
                 continue
-            text, known = t.encode("utf-8", "replace"), np.asarray(known, bool)
-            places, own = np.asarray(places, np.int64), np.asarray(own, np.int64) >> (64 - ANCHOR_BITS)
+            text, places, own = t.encode("utf-8", "replace"), np.asarray(places, np.int64), np.asarray(own, np.int64)
+            known = own == KNOWN
             start = places >> COUNT_BITS
             end = start + (places & ((1 << COUNT_BITS) - 1)) + LENGTH
             certain = _merged(zip(start[known].tolist(), end[known].tolist()))
-            # Known ranges go anywhere; the hash of an anchor in the text spreads them.
-            hashes += [np.full(len(certain), own[0]), own[~known]]
+            # Known ranges can go to any task; the key spreads them.
+            hashes += [np.full(len(certain), int(key)), own[~known]]
             start, end = start[~known], end[~known]
             keys.append(np.full(len(certain) + len(start), int(key)))
             starts += [np.array([a for a, _ in certain], np.int64), start]
-            ends += [np.array([b for _, b in certain], np.int64), end]
+            ends += [np.array([b for _, b in certain], np.int64), np.zeros_like(end)]  # the bytes tell these ends
             pieces += [None] * len(certain) + [text[a:b] for a, b in zip(start.tolist(), end.tolist())]
         if pieces:
             yield pd.DataFrame({
@@ -318,11 +321,11 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     found = texts.toDF("key", "text").mapInPandas(_find_anchors, "hash long, key long, place long")
     shared = found.repartition(F.shiftright("hash", 64 - ANCHOR_BITS)).sortWithinPartitions(
         "hash", "key"
-    ).mapInPandas(_shared, "hash long, key long, place long, known boolean")
-    of_text = shared.groupBy("key").agg(*[F.collect_list(c).alias(c) for c in ("hash", "place", "known")])
+    ).mapInPandas(_shared, "hash long, key long, place long")
+    of_text = shared.groupBy("key").agg(*[F.collect_list(c).alias(c) for c in ("hash", "place")])
     # A left join of the same two columns as the caller's, so that Spark can shuffle the texts once for both.
     pieces = texts.join(of_text.withColumnRenamed("key", key), key, "left").toDF(
-        "key", "text", "hashes", "places", "known"
+        "key", "text", "hashes", "places"
     ).mapInPandas(_cut, "hash long, key long, start long, end long, bytes binary")
     ranges = pieces.repartition("hash").sortWithinPartitions("hash").mapInPandas(
         _compare, "key long, start long, end long"
