@@ -81,6 +81,9 @@ class Codes:
     contact_consent: int = 6309
     contact_accepts: int = 6307
     viral_load: int = 856
+    cd4_count: int = 5497
+    visit_reason: int = 2016
+    patient_found: int = 2017
     # programmes
     pre_art_program: int = 1
     art_program: int = 2

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.config import CODES, Codes, Period, minus_years
 from cohortspark.functions import at_location, days_between, ts
-from cohortspark.operators.timeline import with_answer
+from cohortspark.operators.timeline import neighbours, with_answer
 from cohortspark.sources.tables import Tables, live, live_patients
 
 KEY = ["location_id", "patient_id"]
@@ -164,14 +164,18 @@ def transferred_in(t: Tables, p: Period, codes: Codes = CODES) -> DataFrame:
     return _live_patient(s.select(*KEY).distinct(), t)
 
 
-def exited_art_program(t: Tables, p: Period, codes: Codes = CODES) -> DataFrame:
-    """Patients with an exit state still open now (not at ``end``) that began ``<= end``."""
-    s = _states_of_enrolments(t, p, codes.art_program).filter(
+def open_exits(t: Tables, p: Period, codes: Codes = CODES) -> DataFrame:
+    """Exit states of ART enrolments that began ``<= end`` and are still open now (not at ``end``)."""
+    return _states_of_enrolments(t, p, codes.art_program).filter(
         F.col("state").isin(list(codes.art_exit_states))
         & F.col("end_date").isNull()
         & (F.col("start_date").cast("timestamp_ntz") <= ts(p.end))
     )
-    return _live_patient(s.select(*KEY).distinct(), t)
+
+
+def exited_art_program(t: Tables, p: Period, codes: Codes = CODES) -> DataFrame:
+    """Patients with an exit state still open now (not at ``end``) that began ``<= end``."""
+    return _live_patient(open_exits(t, p, codes).select(*KEY).distinct(), t)
 
 
 def max_numeric_obs(t: Tables, p: Period, concept: int, name: str) -> DataFrame:
@@ -388,6 +392,21 @@ def latest_numeric_result(
     )
 
 
+def latest_cd4(t: Tables, p: Period, codes: Codes = CODES) -> DataFrame:
+    """Latest visit ``<= end`` with a CD4 count, and that count; of several at that time, the last one entered."""
+    visits = at_location(live(t.encounter), p.location).filter(F.col("encounter_datetime") <= ts(p.end))
+    counts = live(t.obs).filter((F.col("concept_id") == codes.cd4_count) & F.col("value_numeric").isNotNull())
+    last = (
+        counts.select("encounter_id", "obs_id", "value_numeric")
+        .join(visits.select("encounter_id", *KEY, "encounter_datetime"), "encounter_id")
+        .groupBy(*KEY)
+        .agg(F.max(F.struct("encounter_datetime", "obs_id", "value_numeric")).alias("last"))
+    )
+    return _live_patient(last, t).select(
+        *KEY, F.col("last.encounter_datetime").alias("cd4_date"), F.col("last.value_numeric").alias("cd4")
+    )
+
+
 def viral_load_suppression(
     t: Tables, p: Period, threshold: float = 1000.0, lookback_years: int = 1, grace_days: int = 28,
     codes: Codes = CODES,
@@ -409,21 +428,14 @@ def on_art_at(t: Tables, p: Period, points: DataFrame, at: str, grace_days: int
     On ART means: the latest live pickup at the facility on or before ``at``
     set a next-pickup date at most ``grace_days`` before ``at`` (read from any
     pickup of the patient at that instant, as for the last pickup), and no exit
-    state of an ART enrolment at the facility was in force on that date. The
-    as-of lookup joins pickups to the rows on (facility, patient) and keeps the
-    latest one on or before each row's date with a partial ``max``.
+    state of an ART enrolment at the facility was in force on that date.
     """
     rows = points.select(*KEY, at).distinct()
     pickups = at_location(t.encounter, p.location).filter(
         (F.col("encounter_type") == codes.pickup) & F.col("encounter_datetime").isNotNull()
     ).select("encounter_id", *KEY, "encounter_datetime", "voided")
-    latest = (
-        pickups.filter(F.col("voided") == 0)
-        .join(rows, KEY)
-        .filter(F.col("encounter_datetime") <= F.col(at))
-        .groupBy(*KEY, at)
-        .agg(F.max("encounter_datetime").alias("encounter_datetime"))
-    )
+    live_times = live(pickups).select(*KEY, F.col("encounter_datetime").alias(at))
+    latest = neighbours(rows, live_times, KEY, at, before="encounter_datetime").drop("after")
     answers = live(t.obs).filter(F.col("concept_id") == codes.next_pickup_date).select("encounter_id", "value_datetime")
     due = (
         latest.join(pickups.select("encounter_id", *KEY, "encounter_datetime"), [*KEY, "encounter_datetime"])

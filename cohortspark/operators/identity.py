@@ -73,6 +73,18 @@ def _phone_digits(c: Column) -> Column:
     return F.when(F.length(digits) >= 9, F.substring(digits, -9, 9))
 
 
+# What a shared key says about two records. A household shares a phone, so that alone says little.
+RULE_WEIGHTS = {
+    "nid": 4,
+    "name_birthdate": 3,
+    "similar_name_birthdate": 3,
+    "similar_name_phone": 3,
+    "name_address": 1,
+    "similar_name_address": 1,
+    "phone": 1,
+}
+
+
 def person_match_keys(t: Tables, codes: Codes = CODES) -> DataFrame:
     """(person_id, rule, key) blocking keys from names, birthdates, addresses, phones and NIDs."""
     names = live(t.person_name).select(
@@ -90,19 +102,26 @@ def person_match_keys(t: Tables, codes: Codes = CODES) -> DataFrame:
     ).select("person_id", _phone_digits(F.col("value")).alias("phone")).filter(F.col("phone").isNotNull())
     nids = _nid_holders(t, codes).select(F.col("patient_id").alias("person_id"), "nid")
 
-    keyed = [
-        names.join(births, "person_id").select(
-            "person_id", F.lit("name_birthdate").alias("rule"),
-            F.concat_ws("|", "given", "family", F.col("birthdate").cast("string")).alias("key"),
-        ),
-        names.join(places, "person_id").select(
-            "person_id", F.lit("name_address").alias("rule"), F.concat_ws("|", "given", "family", "place").alias("key")
-        ),
+    # Names that sound alike share their codes, so a misspelt name still meets the right one.
+    sounds = names.select(
+        "person_id", F.concat_ws("|", F.soundex(F.regexp_replace("given", " .*", "")), F.soundex("family")).alias("sound")
+    )
+
+    def keyed(rule: str, left: DataFrame, right: DataFrame, *parts: str) -> DataFrame:
+        both = left.join(right, "person_id")
+        return both.select("person_id", F.lit(rule).alias("rule"), F.concat_ws("|", *parts).alias("key"))
+
+    keys = [
+        keyed("name_birthdate", names, births, "given", "family", "birthdate"),
+        keyed("name_address", names, places, "given", "family", "place"),
+        keyed("similar_name_birthdate", sounds, births, "sound", "birthdate"),
+        keyed("similar_name_address", sounds, places, "sound", "place"),
+        keyed("similar_name_phone", sounds, phones, "sound", "phone"),
         phones.select("person_id", F.lit("phone").alias("rule"), F.col("phone").alias("key")),
         nids.select("person_id", F.lit("nid").alias("rule"), F.col("nid").alias("key")),
     ]
-    out = keyed[0]
-    for k in keyed[1:]:
+    out = keys[0]
+    for k in keys[1:]:
         out = out.unionByName(k)
     return out.distinct()
 
@@ -111,7 +130,7 @@ def duplicate_person_candidates(t: Tables, codes: Codes = CODES) -> DataFrame:
     """Pairs (person, candidate) of records that share a blocking key.
 
     Each person is paired with the lowest other person id sharing a key, per
-    rule; ``matched_on`` lists the rules and ``score`` counts them. Linking to
+    rule; ``matched_on`` lists the rules and ``score`` adds up their weights. Linking to
     the group's lowest id keeps the output linear in the input, even for a
     key shared by a large share of all records, and still connects every group.
     """
@@ -120,7 +139,9 @@ def duplicate_person_candidates(t: Tables, codes: Codes = CODES) -> DataFrame:
         F.min("person_id").alias("candidate_person_id"), F.countDistinct("person_id").alias("_k")
     ).filter(F.col("_k") >= 2)
     pairs = keys.join(reps, ["rule", "key"]).filter(F.col("person_id") != F.col("candidate_person_id"))
-    return pairs.groupBy("person_id", "candidate_person_id").agg(
-        F.array_sort(F.collect_set("rule")).alias("matched_on"),
-        F.countDistinct("rule").cast("int").alias("score"),
+    weight = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(w)) for rule, w in RULE_WEIGHTS.items()])
+    # A person holds several keys of one rule, such as two phones: the rule counts once.
+    rules = pairs.select("person_id", "candidate_person_id", "rule").distinct()
+    return rules.groupBy("person_id", "candidate_person_id").agg(
+        F.array_sort(F.collect_list("rule")).alias("matched_on"), F.sum(weight).cast("int").alias("score")
     )

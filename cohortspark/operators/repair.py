@@ -17,11 +17,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.config import CODES, Codes
-from cohortspark.sources.tables import GLOBAL_PROPERTY_SCHEMA
+from cohortspark.sources.tables import SCHEMAS
 
 DUP_KEY = ["encounter_type", "patient_id", "encounter_datetime"]
 
@@ -153,31 +153,26 @@ EXPORT_CUTOFF_PROPERTY = "esaudemetadata.dateToImportTo"
 
 
 def stamp_export_properties(
-    spark: SparkSession, props: DataFrame | None, facility_code: int | str, cutoff: date | datetime | str
+    props: DataFrame, facility_code: int | str, cutoff: date | datetime | str
 ) -> DataFrame:
-    """Upsert the export's facility code and cut-off date into the property table.
+    """Set the export's facility code and cut-off date in the property table.
 
-    A property that already exists keeps its UUID and gets the new value, so
-    rerunning leaves one row per property.
+    An existing property only gets the new value; a missing one is added with an
+    unused id and a new UUID. Stamping the result again with the same values changes nothing.
     """
-    if props is None:
-        props = spark.createDataFrame([], GLOBAL_PROPERTY_SCHEMA)
     cutoff_text = cutoff if isinstance(cutoff, str) else cutoff.strftime("%Y-%m-%d")
-    stamps = spark.createDataFrame(
-        [
-            (EXPORT_FACILITY_PROPERTY, str(facility_code), "health facility code", str(uuid.uuid4())),
-            (
-                EXPORT_CUTOFF_PROPERTY,
-                cutoff_text,
-                "Date when data should be fetched to provide it",
-                str(uuid.uuid4()),
-            ),
-        ],
-        GLOBAL_PROPERTY_SCHEMA,
+    stamps = {
+        EXPORT_FACILITY_PROPERTY: (str(facility_code), "health facility code"),
+        EXPORT_CUTOFF_PROPERTY: (cutoff_text, "Date when data should be fetched to provide it"),
+    }
+    value = F.col("property_value")
+    for name, (text, _) in stamps.items():
+        value = F.when(F.col("property") == name, F.lit(text)).otherwise(value)
+    present = {r[0] for r in props.filter(F.col("property").isin(list(stamps))).select("property").distinct().collect()}
+    highest = props.agg(F.max("global_property_id")).first()[0] or 0
+    missing = [name for name in stamps if name not in present]
+    added = props.sparkSession.createDataFrame(
+        [(highest + i, name, *stamps[name], str(uuid.uuid4())) for i, name in enumerate(missing, 1)],
+        SCHEMAS["global_property"],
     )
-    existing = props.groupBy("property").agg(F.min("uuid").alias("_old_uuid"))
-    updated = stamps.join(existing, "property", "left").select(
-        "property", "property_value", "description", F.coalesce("_old_uuid", "uuid").alias("uuid")
-    )
-    others = props.join(stamps.select("property"), "property", "left_anti")
-    return others.unionByName(updated)
+    return props.withColumn("property_value", value).unionByName(added)

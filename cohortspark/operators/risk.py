@@ -3,10 +3,10 @@
 Every dated pickup with a due date is an example. Its outcome is known once
 the due date plus ``late_days`` lies before ``as_of``: the patient missed it if
 they did not come back within ``late_days`` days of the due date. Features
-describe the pickup and the patient's other pickups (leave-one-out sums, so
-an example never sees its own outcome). Training and scoring are Spark MLlib
-jobs: feature sums are partial aggregates and the logistic regression fits
-by distributed gradient steps, so no patient's history is gathered in one place.
+describe the pickup and the patient's pickups on earlier days, which is what is
+known when the pickup takes place, in training and in scoring alike. Histories
+are summed up per patient and day, so a patient with a very long one is spread
+over many tasks, and Spark MLlib fits the regression by distributed gradient steps.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.config import CODES, Codes, Period
@@ -33,59 +33,63 @@ FEATURES = [
     "age_years",
     "female",
     "days_on_treatment",
-    "other_pickups",
-    "other_missed_rate",
-    "other_mean_days_late",
+    "earlier_pickups",
+    "earlier_missed_rate",
+    "earlier_mean_days_late",
     "has_history",
 ]
 
 
+def with_features(t: Tables, points: DataFrame, visits: DataFrame, late_days: int = 7) -> DataFrame:
+    """Add the model's features to pickups (``patient_id``, ``encounter_datetime``, ``due_date``).
+
+    ``visits`` are the pickups of :func:`cohortspark.operators.analytics.pickup_adherence`; a point's history is those
+    on earlier days. By the time of the point each of them has been followed by another pickup, so its delay is known.
+    """
+    late = F.greatest(F.col("days_late"), F.lit(0))
+    history = visits.select("patient_id", F.to_date("encounter_datetime").alias("_day"), late.alias("_late")).groupBy(
+        "patient_id", "_day"
+    ).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(F.col("_late") > late_days, True)).alias("_missed"),
+        F.sum("_late").alias("_late"),
+    ).withColumn("_visit_day", F.col("_day"))
+    asked = points.select("patient_id", F.to_date("encounter_datetime").alias("_day")).distinct()
+    before = Window.partitionBy("patient_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    people = t.person.select(F.col("person_id").alias("patient_id"), "gender", "birthdate")
+    days = asked.join(history, ["patient_id", "_day"], "full").select(
+        "patient_id",
+        "_day",
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("_n", "_missed", "_late")],
+        F.min("_visit_day").over(before).alias("_since"),
+    ).join(people, "patient_id", "left")
+    rows = points.withColumn("_day", F.to_date("encounter_datetime")).join(days, ["patient_id", "_day"])
+    known = F.col("_n") > 0
+    features = {
+        "scheduled_days": days_between(F.col("due_date"), F.col("encounter_datetime")),
+        "age_years": F.coalesce(F.datediff("_day", "birthdate") / F.lit(365.25), F.lit(35.0)),
+        "female": F.coalesce(F.upper(F.trim("gender")) == "F", F.lit(False)),
+        "days_on_treatment": F.coalesce(F.datediff("_day", "_since"), F.lit(0)),
+        "earlier_pickups": F.col("_n"),
+        "earlier_missed_rate": F.when(known, F.col("_missed") / F.col("_n")).otherwise(0.0),
+        "earlier_mean_days_late": F.when(known, F.col("_late") / F.col("_n")).otherwise(0.0),
+        "has_history": known,
+    }
+    return rows.select(*points.columns, *[value.cast("double").alias(name) for name, value in features.items()])
+
+
 def pickup_examples(t: Tables, as_of: datetime, late_days: int = 7, codes: Codes = CODES) -> DataFrame:
     """One row per dated pickup up to ``as_of`` with a due date: features, and the
     outcome ``missed`` (NULL while it cannot be known yet)."""
     end = ts(as_of)
     visits = analytics.pickup_adherence(t, codes).filter(F.col("encounter_datetime") <= end)
     observable = F.date_add(F.to_date("due_date"), late_days) < F.to_date(end)
-    came_back = F.col("next_pickup").isNotNull() & (F.col("next_pickup") <= end) & (
-        days_between(F.col("next_pickup"), F.col("due_date")) <= late_days
+    came_back = F.col("next_pickup").isNotNull() & (F.col("next_pickup") <= end) & (F.col("days_late") <= late_days)
+    points = visits.select(
+        "encounter_id", "patient_id", "encounter_datetime", "due_date",
+        F.when(observable, F.when(came_back, F.lit(0.0)).otherwise(F.lit(1.0))).alias("missed"),
     )
-    labelled = visits.withColumn(
-        "missed", F.when(observable, F.when(came_back, F.lit(0.0)).otherwise(F.lit(1.0)))
-    ).withColumn(
-        "days_late_known", F.when(observable & came_back, days_between(F.col("next_pickup"), F.col("due_date")))
-    )
-    history = labelled.groupBy("patient_id").agg(
-        F.count("missed").alias("_n"),
-        F.sum("missed").alias("_missed"),
-        F.sum("days_late_known").alias("_late_sum"),
-        F.count("days_late_known").alias("_late_n"),
-        F.min("encounter_datetime").alias("_first"),
-    )
-    people = t.person.select(F.col("person_id").alias("patient_id"), "gender", "birthdate")
-    rows = labelled.join(history, "patient_id").join(people, "patient_id", "left")
-    own = F.col("missed").isNotNull().cast("int")
-    other_n = F.col("_n") - own
-    other_missed = F.col("_missed") - F.coalesce(F.col("missed"), F.lit(0.0))
-    other_late_n = F.col("_late_n") - F.col("days_late_known").isNotNull().cast("int")
-    other_late_sum = F.coalesce(F.col("_late_sum"), F.lit(0)) - F.coalesce(F.col("days_late_known"), F.lit(0))
-    return rows.select(
-        "encounter_id",
-        "patient_id",
-        "encounter_datetime",
-        "due_date",
-        "missed",
-        days_between(F.col("due_date"), F.col("encounter_datetime")).cast("double").alias("scheduled_days"),
-        F.coalesce(
-            F.datediff(F.to_date("encounter_datetime"), F.col("birthdate")) / F.lit(365.25), F.lit(35.0)
-        ).alias("age_years"),
-        (F.upper(F.trim(F.col("gender"))) == "F").cast("double").alias("female"),
-        days_between(F.col("encounter_datetime"), F.col("_first")).cast("double").alias("days_on_treatment"),
-        other_n.cast("double").alias("other_pickups"),
-        F.when(other_n > 0, other_missed / other_n).otherwise(F.lit(0.0)).alias("other_missed_rate"),
-        F.when(other_late_n > 0, other_late_sum / other_late_n).otherwise(F.lit(0.0)).cast("double")
-        .alias("other_mean_days_late"),
-        (other_n > 0).cast("double").alias("has_history"),
-    ).na.fill(0.0, subset=["female"])
+    return with_features(t, points, visits, late_days)
 
 
 @dataclass(frozen=True)
@@ -133,19 +137,13 @@ def train_risk_model(
 
 
 def score_active_patients(
-    t: Tables, p: Period, model: PipelineModel, examples: DataFrame, grace_days: int = 28, codes: Codes = CODES
+    t: Tables, p: Period, model: PipelineModel, grace_days: int = 28, late_days: int = 7, codes: Codes = CODES
 ) -> DataFrame:
     """Risk for each patient currently on ART at the facility (see ``current_on_art``),
-    scored on their latest pickup."""
-    active = cohorts.current_on_art(t, p, grace_days, codes)
-    latest = examples.join(
-        active.select(*cohorts.KEY, F.col("last_pickup").alias("encounter_datetime")),
-        ["patient_id", "encounter_datetime"],
-    )
-    scored = model.transform(latest).select(
-        "location_id", "patient_id", "encounter_datetime", "due_date", vector_to_array("probability")[1].alias("risk")
-    )
-    # Repeated entries of the latest pickup are scored once: the highest risk stands.
-    return scored.groupBy("location_id", "patient_id").agg(
-        F.max("encounter_datetime").alias("last_pickup"), F.max("due_date").alias("due_date"), F.max("risk").alias("risk")
+    scored on their latest pickup there."""
+    active = cohorts.current_on_art(t, p, grace_days, codes).withColumnRenamed("last_pickup", "encounter_datetime")
+    visits = analytics.pickup_adherence(t, codes).filter(F.col("encounter_datetime") <= ts(p.end))
+    return model.transform(with_features(t, active, visits, late_days)).select(
+        *cohorts.KEY, F.col("encounter_datetime").alias("last_pickup"), "due_date",
+        vector_to_array("probability")[1].alias("risk"),
     )

@@ -80,3 +80,36 @@ def successor(
         )
     drop = ["_bucket", "_is_last", *[f"_in_{c}" for c in carry], *[f"_nb_{c}" for c in carry]]
     return out.drop(*drop)
+
+
+def latest_answer(concept: int, value: str) -> Column:
+    """Aggregate: the non-null answer to ``concept`` with the highest ``obs_id``."""
+    given = (F.col("concept_id") == concept) & F.col(value).isNotNull()
+    return F.max_by(F.col(value), F.when(given, F.col("obs_id")))
+
+
+def neighbours(
+    points: DataFrame, events: DataFrame, keys: Sequence[str], at: str, before: str = "before", after: str = "after"
+) -> DataFrame:
+    """Attach to each point the time of its key's last event at or before it, and of the first one after it.
+
+    Both tables have ``keys`` and the time column ``at``. Other days are looked up in a
+    summary with one row per key and day; only events of the point's own day are compared
+    with it one by one. So no task holds a key's whole history.
+    """
+    by_day = [*keys, "_day"]
+    times = events.select(*keys, F.to_date(at).alias("_day"), F.col(at).alias("_event")).distinct()
+    asked = points.select(*keys, at).distinct().withColumn("_day", F.to_date(at))
+    days = times.unionByName(asked.select(*by_day, F.lit(None).cast("timestamp_ntz").alias("_event"))).groupBy(*by_day).agg(
+        F.min("_event").alias("_first"), F.max("_event").alias("_last")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*keys).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    others = days.select(*by_day, F.max("_last").over(earlier).alias("_earlier"), F.min("_first").over(later).alias("_later"))
+    found = asked.join(times, by_day, "left").groupBy(*by_day, at).agg(
+        F.max(F.when(F.col("_event") <= F.col(at), F.col("_event"))).alias("_same_before"),
+        F.min(F.when(F.col("_event") > F.col(at), F.col("_event"))).alias("_same_after"),
+    ).join(others, by_day).select(
+        *keys, at, F.coalesce("_same_before", "_earlier").alias(before), F.coalesce("_same_after", "_later").alias(after)
+    )
+    return points.join(found, [*keys, at], "left").select(*points.columns, before, after)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from cohortspark.config import CODES, Codes
 from cohortspark.operators import repair
-from cohortspark.sources.sinks import publish
-from cohortspark.sources.tables import TABLE_NAMES, SchemaMismatchError, Tables, read_table
+from cohortspark.sources.sinks import exists, latest_snapshot, publish
+from cohortspark.sources.tables import SCHEMAS, TABLE_NAMES, SchemaMismatchError, Tables, read_table, table_path
 
 
 # Columns the reports filter on, by table. Landed files are sorted by them
@@ -74,6 +74,16 @@ def _concurrently(fn, items: list, workers: int = 4) -> list:
         return list(pool.map(fn, items))
 
 
+def current_properties(spark: SparkSession, source_root: str, kept_dir: str) -> DataFrame:
+    """The property table as the last export left it in ``kept_dir``, or else the extract's own, which may be missing."""
+    kept = latest_snapshot(spark, kept_dir)
+    if kept is not None:
+        return spark.read.schema(SCHEMAS["global_property"]).parquet(kept)
+    if exists(spark, table_path(source_root, "global_property")):
+        return read_table(spark, source_root, "global_property")
+    return spark.createDataFrame([], SCHEMAS["global_property"])
+
+
 @dataclass(frozen=True)
 class ExportResult:
     """Repaired snapshots and the audits delivered with them."""
@@ -92,7 +102,7 @@ def prepare_export(
     facility_code: int | str,
     location: int,
     cutoff: date | datetime | str,
-    properties: DataFrame | None = None,
+    properties: DataFrame,
     codes: Codes = CODES,
 ) -> ExportResult:
     """Stamp export properties, relocate rows, void duplicate pickups and home
@@ -106,7 +116,7 @@ def prepare_export(
     encounter = repair.normalize_location(voids.encounter, location)
     obs = repair.normalize_location(repair.cascade_void(t.obs, voids.newly_voided), location)
     programme = repair.normalize_location(t.patient_program, location)
-    props = repair.stamp_export_properties(t.spark, properties, facility_code, cutoff)
+    props = repair.stamp_export_properties(properties, facility_code, cutoff)
     remaining = repair.duplicate_visit_groups(encounter, codes.pickup).withColumn(
         "encounter_type", F.lit(codes.pickup)
     ).unionByName(

@@ -5,19 +5,34 @@ with declared schemas, runs with the report's standard parameters, and
 returns its result as a DataFrame. Jobs that produce a table for others
 (line lists, registers, repaired snapshots, quarantines) also write it as a
 new snapshot under the session's output root and return the stored copy.
-Parameters can be changed by calling the operators directly.
+Reports and cohorts take another period and facility as ``period``; the
+operators take every parameter.
 """
 
 from __future__ import annotations
 
+import secrets
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortspark.config import CODES, CONTACT_LIST_PERIOD, PRE_ART_PERIOD, Period
-from cohortspark.operators import analytics, cohorts, demographics, identity, quality, repair, risk, states, visits
+from cohortspark.operators import (
+    analytics,
+    cohorts,
+    continuity,
+    datasets,
+    demographics,
+    identity,
+    quality,
+    repair,
+    risk,
+    states,
+    visits,
+)
 from cohortspark.plans import export, reports
-from cohortspark.sources.sinks import output_root, publish
+from cohortspark.sources.sinks import output_root, publish, state_dir
 from cohortspark.sources.tables import SchemaMismatchError, Tables
 from cohortspark.sources.visit_mapping import standard_visit_mapping
 
@@ -46,96 +61,96 @@ def _stored(spark: SparkSession, df: DataFrame, name: str, partition_by: list[st
 # Cohorts and timelines (contact-list parameters unless stated) ---------------
 
 
-def art_start_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+def art_start_cohort(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """Patients whose earliest ART evidence at facility 418 falls in 2017-07-21 .. 2018-06-20."""
-    df = cohorts.art_start_cohort(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
+    df = cohorts.art_start_cohort(_tables(spark, tables_dir), period)
     return _single(df, "patient_id", "data_inicio")
 
 
-def first_art_coded_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+def first_art_coded_event(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """First pickup or follow-up where ART start was recorded as a coded answer."""
-    df = cohorts.first_art_coded_event(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
+    df = cohorts.first_art_coded_event(_tables(spark, tables_dir), period)
     return _single(df, "patient_id", "data_inicio")
 
 
-def first_recorded_art_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+def first_recorded_art_date(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """Earliest ART start date written on a pickup or follow-up form."""
-    df = cohorts.first_recorded_art_date(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
+    df = cohorts.first_recorded_art_date(_tables(spark, tables_dir), period)
     return _single(df, "patient_id", "data_inicio")
 
 
-def art_program_enrolments(spark: SparkSession, tables_dir: str) -> DataFrame:
+def art_program_enrolments(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """ART programme enrolments at the facility up to the report end."""
-    df = cohorts.art_program_enrolments(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
+    df = cohorts.art_program_enrolments(_tables(spark, tables_dir), period)
     return _single(df, "patient_program_id", "patient_id", "date_enrolled")
 
 
-def first_pickup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def first_pickup(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """First drug pickup at the facility up to the report end."""
-    df = cohorts.first_pickup(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
+    df = cohorts.first_pickup(_tables(spark, tables_dir), period)
     return _single(df, "patient_id", "data_inicio")
 
 
-def transferred_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+def transferred_in(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """ART enrolments that began as a transfer in during the period."""
-    return _single(cohorts.transferred_in(_tables(spark, tables_dir), CONTACT_LIST_PERIOD), "patient_id")
+    return _single(cohorts.transferred_in(_tables(spark, tables_dir), period), "patient_id")
 
 
-def max_children_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def max_children_count(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """Largest number of children recorded before the report end."""
-    df = cohorts.max_children_count(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
+    df = cohorts.max_children_count(_tables(spark, tables_dir), period)
     return _single(df, "person_id", "filhos")
 
 
-def pregnancy_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pregnancy_evidence(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """Latest sign of pregnancy around the report end."""
-    df = cohorts.pregnancy_evidence(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
+    df = cohorts.pregnancy_evidence(_tables(spark, tables_dir), period)
     return _single(df, "patient_id", "data_gravida")
 
 
-def last_pickup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def last_pickup(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """Latest drug pickup and the next pickup date recorded at it."""
-    df = cohorts.last_pickup(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
+    df = cohorts.last_pickup(_tables(spark, tables_dir), period)
     return _single(df, "patient_id", "encounter_datetime", "value_datetime")
 
 
-def last_consultation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def last_consultation(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """Latest follow-up up to the report end and the next consultation date set at it."""
-    df = cohorts.last_consultation(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
+    df = cohorts.last_consultation(_tables(spark, tables_dir), period)
     return _single(df, "patient_id", "encounter_datetime", "value_datetime")
 
 
-def first_followup_in_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+def first_followup_in_period(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """First follow-up in the period at any facility."""
-    return cohorts.first_followup_in_period(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
+    return cohorts.first_followup_in_period(_tables(spark, tables_dir), period)
 
 
-def contact_consent(spark: SparkSession, tables_dir: str) -> DataFrame:
+def contact_consent(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """First counselling visit where the patient accepted being contacted."""
-    df = cohorts.contact_consent(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
+    df = cohorts.contact_consent(_tables(spark, tables_dir), period)
     return _single(df, "patient_id", "data_aceita")
 
 
-def exited_art_program(spark: SparkSession, tables_dir: str) -> DataFrame:
+def exited_art_program(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """Patients with a still-open ART exit state."""
-    return _single(cohorts.exited_art_program(_tables(spark, tables_dir), CONTACT_LIST_PERIOD), "patient_id")
+    return _single(cohorts.exited_art_program(_tables(spark, tables_dir), period), "patient_id")
 
 
-def missed_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
+def missed_pickups(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """Patients 4 to 11 days late for their next pickup who have not left ART."""
-    df = cohorts.missed_pickups(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
+    df = cohorts.missed_pickups(_tables(spark, tables_dir), period)
     return _single(df, "patient_id", "encounter_datetime", "due_date")
 
 
-def current_on_art(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_on_art(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """Patients whose drugs have not run out more than 28 days before the report end."""
-    df = cohorts.current_on_art(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
+    df = cohorts.current_on_art(_tables(spark, tables_dir), period)
     return _single(df, "patient_id", "last_pickup", "due_date")
 
 
-def viral_load_suppression(spark: SparkSession, tables_dir: str) -> DataFrame:
+def viral_load_suppression(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """Latest viral load of the past year of each patient on ART, and whether it is suppressed."""
-    df = cohorts.viral_load_suppression(_tables(spark, tables_dir), CONTACT_LIST_PERIOD)
+    df = cohorts.viral_load_suppression(_tables(spark, tables_dir), period)
     return _single(df, "patient_id", "viral_load_date", "viral_load", "suppressed")
 
 
@@ -145,25 +160,47 @@ def retention_on_art(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.retention_on_art(_tables(spark, tables_dir), p)
 
 
-def pre_art_start_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pre_art_start_cohort(spark: SparkSession, tables_dir: str, period: Period = PRE_ART_PERIOD) -> DataFrame:
     """Patients first entered in pre-ART register book 1 or 2 in the period (facility 212)."""
-    df = cohorts.pre_art_start_cohort(_tables(spark, tables_dir), PRE_ART_PERIOD)
+    df = cohorts.pre_art_start_cohort(_tables(spark, tables_dir), period)
     return _single(df, "patient_id", "data_inicio")
 
 
-def enrolled_in_care(spark: SparkSession, tables_dir: str) -> DataFrame:
+def enrolled_in_care(spark: SparkSession, tables_dir: str, period: Period = PRE_ART_PERIOD) -> DataFrame:
     """Patients opened in care by an intake visit or a pre-ART enrolment."""
-    return _single(cohorts.enrolled_in_care(_tables(spark, tables_dir), PRE_ART_PERIOD), "patient_id")
+    return _single(cohorts.enrolled_in_care(_tables(spark, tables_dir), period), "patient_id")
 
 
-def membership_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+def membership_flags(spark: SparkSession, tables_dir: str, period: Period = PRE_ART_PERIOD) -> DataFrame:
     """SIM/NAO enrolment and ART-start flags for the pre-ART start cohort."""
     t = _tables(spark, tables_dir)
-    cohort = cohorts.pre_art_start_cohort(t, PRE_ART_PERIOD)
-    df = cohorts.membership_flags(cohort, t, PRE_ART_PERIOD)
+    cohort = cohorts.pre_art_start_cohort(t, period)
+    df = cohorts.membership_flags(cohort, t, period)
     return _single(df, "patient_id", "registado_progr_pre_tarv", "registado_progr_tarv", "iniciou_tarv")
 
 
+def latest_cd4(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
+    """Each patient's latest CD4 count up to the report end, with its date."""
+    return _single(cohorts.latest_cd4(_tables(spark, tables_dir), period), "patient_id", "cd4_date", "cd4")
+
+
+def treatment_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each patient's stretches of ART and the interruptions between them."""
+    return continuity.treatment_episodes(_tables(spark, tables_dir))
+
+
+def tracing_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home-tracing visits, and whether and when they brought the patient back."""
+    return continuity.tracing_outcomes(_tables(spark, tables_dir))
+
+
+def monthly_art_report(
+    spark: SparkSession, tables_dir: str, first_month: date = date(2010, 1, 1), last_month: date = date(2019, 12, 1)
+) -> DataFrame:
+    """Patients on ART per facility and month, with those gained and lost since the month before."""
+    return continuity.monthly_art_report(_tables(spark, tables_dir), first_month, last_month)
+
+
 def time_to_art_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from entering care to the earliest ART evidence."""
     p = Period.of(None, "2020-01-01 00:00:00", 418)
@@ -254,46 +291,46 @@ def _report(spark, tables_dir, narrow, build, p: Period, columns, name, partitio
         t.release()
 
 
-def new_art_line_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+def new_art_line_list(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """Line list of new ART starters, minus transfers in."""
     return _report(
-        spark, tables_dir, reports.contact_list_tables, reports.new_art_line_list, CONTACT_LIST_PERIOD,
+        spark, tables_dir, reports.contact_list_tables, reports.new_art_line_list, period,
         reports.LINE_LIST_COLUMNS, "new_art_line_list",
     )
 
 
-def missed_pickup_line_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+def missed_pickup_line_list(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """Line list of patients 4 to 11 days late for a pickup."""
     return _report(
-        spark, tables_dir, reports.contact_list_tables, reports.missed_pickup_line_list, CONTACT_LIST_PERIOD,
+        spark, tables_dir, reports.contact_list_tables, reports.missed_pickup_line_list, period,
         reports.LINE_LIST_COLUMNS, "missed_pickup_line_list",
     )
 
 
-def contact_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+def contact_list(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """New ART starters followed by patients late for a pickup."""
     return _report(
-        spark, tables_dir, reports.contact_list_tables, reports.contact_list, CONTACT_LIST_PERIOD,
+        spark, tables_dir, reports.contact_list_tables, reports.contact_list, period,
         reports.LINE_LIST_COLUMNS, "contact_list",
     )
 
 
-def contact_list_all_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def contact_list_all_locations(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """The contact list of every facility, partitioned by facility."""
     columns = ["location_id", "patient_id", "a_faltar"] + [
         c for c in reports.LINE_LIST_COLUMNS if c not in ("patient_id", "a_faltar")
     ]
     stored = _report(
         spark, tables_dir, reports.contact_list_tables, reports.contact_list_all_locations,
-        CONTACT_LIST_PERIOD.at(None), columns, "contact_list_all_locations", ["location_id"],
+        period.at(None), columns, "contact_list_all_locations", ["location_id"],
     )
     return stored.select(*columns)
 
 
-def pre_art_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pre_art_register(spark: SparkSession, tables_dir: str, period: Period = PRE_ART_PERIOD) -> DataFrame:
     """Pre-ART register of facility 212 for 2010-09-21 .. 2018-12-20."""
     return _report(
-        spark, tables_dir, reports.register_tables, reports.pre_art_register, PRE_ART_PERIOD,
+        spark, tables_dir, reports.register_tables, reports.pre_art_register, period,
         reports.REGISTER_COLUMNS, "pre_art_register",
     )
 
@@ -301,14 +338,14 @@ def pre_art_register(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Analytics -------------------------------------------------------------------------
 
 
-def monthly_art_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_art_starts(spark: SparkSession, tables_dir: str, period: Period = WHOLE_RECORD) -> DataFrame:
     """ART starters per facility and month over the whole record."""
-    return analytics.monthly_art_starts(_tables(spark, tables_dir), WHOLE_RECORD)
+    return analytics.monthly_art_starts(_tables(spark, tables_dir), period)
 
 
-def overdue_pickups_by_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+def overdue_pickups_by_days(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """Patients per facility by days overdue for their pickup."""
-    return analytics.overdue_pickups_by_days(_tables(spark, tables_dir), CONTACT_LIST_PERIOD.at(None))
+    return analytics.overdue_pickups_by_days(_tables(spark, tables_dir), period.at(None))
 
 
 def pickup_adherence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -425,14 +462,18 @@ def duplicate_person_candidates(spark: SparkSession, tables_dir: str) -> DataFra
     return identity.duplicate_person_candidates(_tables(spark, tables_dir))
 
 
-def missed_pickup_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on pickups up to the report end; score patients on ART at every facility."""
+def missed_pickup_risk_model(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
+    """Train on pickups up to the report end; score patients on ART at every facility.
+
+    ``held_out_auc`` says on every row how well the model told misses apart for patients it was not trained on.
+    """
     t = _tables(spark, tables_dir).narrowed()
-    p = CONTACT_LIST_PERIOD.at(None)
+    p = period.at(None)
     examples = t.keep(risk.pickup_examples(t, p.end))
     try:
         fitted = risk.train_risk_model(examples)
-        return _stored(spark, risk.score_active_patients(t, p, fitted.model, examples), "missed_pickup_risk")
+        scores = risk.score_active_patients(t, p, fitted.model).withColumn("held_out_auc", F.lit(fitted.test_auc))
+        return _stored(spark, scores, "missed_pickup_risk")
     finally:
         t.release()
 
@@ -504,10 +545,54 @@ def cascade_void_obs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select("obs_id", "encounter_id", "voided")
 
 
-def prepare_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stamp, relocate, deduplicate and audit facility 410's extract for export."""
-    t = _tables(spark, tables_dir)
-    result = export.prepare_export(t, EXPORT_FACILITY_CODE, EXPORT_LOCATION, EXPORT_CUTOFF)
+def stamp_export_properties(
+    spark: SparkSession,
+    tables_dir: str,
+    facility_code: int | str = EXPORT_FACILITY_CODE,
+    cutoff: date | datetime | str = EXPORT_CUTOFF,
+) -> DataFrame:
+    """The facility's settings with the export's facility code and cut-off date.
+
+    The table is kept for the next run over the same extract, which starts from it.
+    """
+    kept = state_dir(spark, "global_property", tables_dir)
+    properties = export.current_properties(spark, tables_dir, kept)
+    return publish(repair.stamp_export_properties(properties, facility_code, cutoff), kept)
+
+
+def prepare_export(
+    spark: SparkSession,
+    tables_dir: str,
+    facility_code: int | str = EXPORT_FACILITY_CODE,
+    location: int = EXPORT_LOCATION,
+    cutoff: date | datetime | str = EXPORT_CUTOFF,
+) -> DataFrame:
+    """Stamp, relocate, deduplicate and audit one facility's extract for export."""
+    properties = stamp_export_properties(spark, tables_dir, facility_code, cutoff)
+    result = export.prepare_export(_tables(spark, tables_dir), facility_code, location, cutoff, properties)
     stored = export.write_export(result, f"{output_root(spark)}/export")
     return stored.encounter
 
+
+# Tables for analysis ---------------------------------------------------------------------
+
+
+def flat_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One wide row per live encounter with its answers."""
+    return _stored(spark, datasets.flat_encounters(_tables(spark, tables_dir)), "flat_encounters")
+
+
+RESEARCH_SECRET_CONF = "spark.cohortspark.research.secret"
+
+
+def research_extract(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """All patients' answers without identities, for outside researchers.
+
+    Pseudonyms follow from ``secret``, or from the session's ``spark.cohortspark.research.secret``.
+    Without either, a random one is made for this session, and no later session can repeat them.
+    """
+    secret = secret or spark.conf.get(RESEARCH_SECRET_CONF, None)
+    if not secret:
+        secret = secrets.token_hex(32)
+        spark.conf.set(RESEARCH_SECRET_CONF, secret)
+    return _stored(spark, datasets.research_extract(_tables(spark, tables_dir), secret), "research_extract")

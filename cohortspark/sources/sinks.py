@@ -12,6 +12,7 @@ if set, else the cluster's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from datetime import datetime, timezone
 
@@ -48,6 +49,12 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    fs, hadoop_path = _fs(spark, path)
+    return fs.exists(hadoop_path)
+
+
 def write_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new run of the table at ``table_dir``; return the run's path."""
     path = f"{table_dir.rstrip('/')}/run={new_run_id()}"
@@ -116,6 +123,6 @@ def read_batches(spark: SparkSession, table_dir: str, schema, before: int | None
     return spark.read.schema(schema).parquet(*runs)
 
 
-def checkpoint_dir_for(spark: SparkSession, name: str) -> str:
-    """A new folder under the output root for one run's streaming or scratch state."""
-    return f"{output_root(spark)}/_state/{name}/run={new_run_id()}"
+def state_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the output root for what job ``name`` keeps between its runs over ``source``."""
+    return f"{output_root(spark)}/_state/{name}/source={hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"

@@ -85,11 +85,14 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
-# Export properties are not part of the extract; the export job creates them.
-GLOBAL_PROPERTY_SCHEMA = _schema(("property", STR), ("property_value", STR), ("description", STR), ("uuid", STR))
-
+# The clinical tables that a load lands.
 TABLE_NAMES = tuple(SCHEMAS)
 
+# Settings of the facility's system. Exports stamp them and keep their own copy.
+SCHEMAS["global_property"] = _schema(
+    ("global_property_id", LONG), ("property", STR), ("property_value", STR), ("description", STR), ("uuid", STR),
+)
+
 
 class SchemaMismatchError(ValueError):
     """A stored column's type differs from the declared schema."""

@@ -2,9 +2,9 @@
 
 Each job treats the table files under ``tables_dir`` as deliveries, runs its
 streaming query until everything available has been processed, and returns
-the resulting table. Sinks and checkpoints go to a new folder under the
-session's output root for every run; to resume a stopped query, call the
-functions of :mod:`cohortspark.streaming.streams` with the same folders.
+the resulting table. Sinks and checkpoints stay in one folder for each job and
+source under the session's output root, so the next run resumes where the last
+one stopped and reads only new deliveries.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from cohortspark.config import CODES, Period
 from cohortspark.operators import cohorts
-from cohortspark.sources.sinks import checkpoint_dir_for, publish, read_batches, read_snapshot
-from cohortspark.sources.tables import Tables, live
+from cohortspark.sources.sinks import publish, read_snapshot, state_dir
+from cohortspark.sources.tables import SCHEMAS, Tables, live
 from cohortspark.streaming import streams
 
 # Exits still open at any time, at any facility.
@@ -31,15 +31,15 @@ def _run(query) -> None:
 
 def stream_obs_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land observation deliveries once per id; returns the observation table."""
-    root = checkpoint_dir_for(spark, "obs_ingest")
+    root = state_dir(spark, "obs_ingest", tables_dir)
     source = streams.table_stream(spark, tables_dir, "obs", max_files_per_trigger=1)
     _run(streams.ingest_obs(source, f"{root}/table", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/table")
+    return spark.read.schema(SCHEMAS["obs"]).parquet(f"{root}/table")
 
 
 def stream_encounter_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running visit counts per facility, day and type; returns the current counts."""
-    root = checkpoint_dir_for(spark, "encounter_daily_counts")
+    root = state_dir(spark, "encounter_daily_counts", tables_dir)
     source = streams.table_stream(spark, tables_dir, "encounter", max_files_per_trigger=1)
     _run(streams.maintain_daily_counts(source, f"{root}/table", f"{root}/checkpoint"))
     return read_snapshot(spark, f"{root}/table")
@@ -47,10 +47,10 @@ def stream_encounter_daily_counts(spark: SparkSession, tables_dir: str) -> DataF
 
 def stream_duplicate_pickup_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts for repeated pickup entries as encounters arrive; returns the alerts table."""
-    root = checkpoint_dir_for(spark, "duplicate_pickup_alerts")
+    root = state_dir(spark, "duplicate_pickup_alerts", tables_dir)
     source = streams.table_stream(spark, tables_dir, "encounter", max_files_per_trigger=1)
     _run(streams.alert_duplicate_pickups(source, f"{root}/table", f"{root}/checkpoint"))
-    return read_batches(spark, f"{root}/table", streams.ALERT_SCHEMA)
+    return streams.duplicate_pickup_alerts(spark, f"{root}/table")
 
 
 def stream_missed_pickup_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def stream_missed_pickup_monitor(spark: SparkSession, tables_dir: str) -> DataFr
 
     Pickups are landed as they arrive; the alerts are then derived from all that have arrived.
     """
-    root = checkpoint_dir_for(spark, "missed_pickup_monitor")
+    root = state_dir(spark, "missed_pickup_monitor", tables_dir)
     source = streams.table_stream(spark, tables_dir, "encounter", max_files_per_trigger=1)
     _run(streams.land_pickups(source, f"{root}/pickups", f"{root}/checkpoint"))
     t = Tables(spark, tables_dir)

@@ -9,7 +9,7 @@ first visits) lives in the state store under the same checkpoint.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,6 +42,9 @@ def _start(writer, checkpoint_dir: str, available_now: bool, processing_time: st
 
 # Observation ingest ----------------------------------------------------------------
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def ingest_obs(
     obs_stream: DataFrame,
@@ -53,11 +56,18 @@ def ingest_obs(
     """Append each observation id once to the observation table at ``table_dir``.
 
     The set of ids already landed is kept in the state store, so a copy that
-    arrives later, however late, adds nothing. Rows are never altered.
+    arrives later, however late, adds nothing. Rows are never altered. The ids grow
+    with the table, so they are kept in RocksDB, on disk, and not in executor memory.
     """
     fresh = obs_stream.dropDuplicates(["obs_id"])
     writer = fresh.writeStream.format("parquet").option("path", table_dir).outputMode("append")
-    return _start(writer, checkpoint_dir, available_now, processing_time)
+    conf = obs_stream.sparkSession.conf
+    before = conf.get(STATE_STORE_CONF)
+    conf.set(STATE_STORE_CONF, ROCKSDB_STORE)
+    try:
+        return _start(writer, checkpoint_dir, available_now, processing_time)
+    finally:
+        conf.set(STATE_STORE_CONF, before)
 
 
 # Daily visit counts ---------------------------------------------------------------------
@@ -153,7 +163,7 @@ def alert_duplicate_pickups(
     with the checkpoint and partitioned by visit month, so a batch reads only
     the months it touches. Both outputs are committed per batch id: a batch
     replayed after a failure replaces its own output instead of adding to it.
-    Read the alerts with :func:`cohortspark.sources.sinks.read_batches`.
+    Read the alerts with :func:`duplicate_pickup_alerts`.
     """
     entries_dir = f"{checkpoint_dir.rstrip('/')}/first_entries"
 
@@ -177,6 +187,13 @@ def alert_duplicate_pickups(
     return _start(writer, checkpoint_dir, available_now, processing_time)
 
 
+def duplicate_pickup_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All alerts so far. An older entry that came late is the first one in its visit's earlier alerts too."""
+    same_visit = Window.partitionBy("patient_id", "encounter_datetime")
+    alerts = read_batches(spark, table_dir, ALERT_SCHEMA)
+    return alerts.withColumn("first_encounter_id", F.min("first_encounter_id").over(same_visit))
+
+
 # Missed pickup monitor -------------------------------------------------------------------
 
 

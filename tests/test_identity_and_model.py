@@ -8,7 +8,8 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
-from cohortspark.operators import identity, risk
+from cohortspark.config import Period
+from cohortspark.operators import cohorts, identity, risk
 
 
 def _nid(i, pid, text, voided=0, kind=2):
@@ -62,20 +63,22 @@ def test_components_match_brute_force(tables):
 
 
 def test_person_candidates_link_to_lowest_id(tables):
-    people = [{"person_id": i, "birthdate": "1980-05-01", "gender": "F", "date_created": "2010-01-01"} for i in (1, 2, 3)]
+    people = [{"person_id": i, "birthdate": "1980-05-01", "gender": "F", "date_created": "2010-01-01"} for i in (1, 2, 3, 4)]
     names = [
         {"person_name_id": 1, "person_id": 1, "given_name": "Maria", "family_name": "Cossa"},
         {"person_name_id": 2, "person_id": 2, "given_name": " maria ", "family_name": "COSSA"},
         {"person_name_id": 3, "person_id": 3, "given_name": "Joana", "family_name": "Cossa"},
+        {"person_name_id": 4, "person_id": 4, "given_name": "Marya", "family_name": "Cosa"},  # misspelt
     ]
     phones = [
         {"person_attribute_id": 1, "person_id": 3, "person_attribute_type_id": 9, "value": "+258 84 123 4567"},
         {"person_attribute_id": 2, "person_id": 2, "person_attribute_type_id": 8, "value": "841234567"},
     ]
     t = tables(person=people, person_name=names, person_attribute=phones)
-    got = sorted((r["person_id"], r["candidate_person_id"], tuple(r["matched_on"]))
+    got = sorted((r["person_id"], r["candidate_person_id"], tuple(r["matched_on"]), r["score"])
                  for r in identity.duplicate_person_candidates(t).collect())
-    assert got == [(2, 1, ("name_birthdate",)), (3, 2, ("phone",))]
+    assert got == [(2, 1, ("name_birthdate", "similar_name_birthdate"), 6), (3, 2, ("phone",), 1),
+                   (4, 1, ("similar_name_birthdate",), 3)]
 
 
 def test_risk_model_learns_a_planted_signal(tables):
@@ -95,8 +98,24 @@ def test_risk_model_learns_a_planted_signal(tables):
                         "obs_datetime": at, "value_datetime": due, "date_created": at})
             late = rng.randrange(0, 5) if reliable else rng.randrange(10, 40)
             at = due + timedelta(days=late)
-    t = tables(encounter=encounters, obs=obs)
+    people = [{"patient_id": pid} for pid in range(1, 161)]
+    t = tables(encounter=encounters, obs=obs, patient=people)
     examples = risk.pickup_examples(t, datetime(2018, 6, 20))
     fitted = risk.train_risk_model(examples, seed=5)
     assert fitted.test_rows > 0 and fitted.train_rows > fitted.test_rows
     assert fitted.test_auc > 0.8
+
+    # Everyone on ART gets a score.
+    p = Period.of(None, "2015-12-01 00:00:00", 418)
+    scores = {r["patient_id"]: r["risk"] for r in risk.score_active_patients(t, p, fitted.model).collect()}
+    assert set(scores) == {r["patient_id"] for r in cohorts.current_on_art(t, p).collect()} and scores
+
+    # A later pickup leaves the features of earlier ones as they were.
+    later = {"encounter_id": 10**6, "patient_id": 1, "encounter_type": 18, "encounter_datetime": datetime(2018, 1, 1),
+             "location_id": 418}
+    due = {"obs_id": 10**6, "encounter_id": 10**6, "person_id": 1, "concept_id": 5096,
+           "value_datetime": datetime(2018, 2, 1)}
+    more = risk.pickup_examples(tables(encounter=[*encounters, later], obs=[*obs, due]), datetime(2018, 6, 20))
+    columns = ["encounter_id", *risk.FEATURES]
+    before, after = (sorted(map(tuple, e.filter("encounter_id < 1000000").select(columns).collect())) for e in (examples, more))
+    assert before == after

@@ -7,7 +7,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from cohortspark.config import CONTACT_LIST_PERIOD
+from cohortspark.__main__ import run_parameters
+from cohortspark.config import CONTACT_LIST_PERIOD, Period
 from cohortspark.operators import analytics
 from cohortspark.plans import export, jobs, reports
 from cohortspark.sources.sinks import latest_snapshot, read_snapshot, write_snapshot
@@ -146,13 +147,29 @@ def test_schema_mismatch_fails_that_table_only(spark, sf, scratch_dir):
 
 def test_export_leaves_only_undatable_duplicates(spark, sf, scratch_dir):
     t = Tables(spark, sf)
-    result = export.write_export(export.prepare_export(t, 200693, 410, "2018-12-20"), f"{scratch_dir}/export")
+    properties = export.current_properties(spark, sf, f"{scratch_dir}/kept")
+    prepared = export.prepare_export(t, 200693, 410, "2018-12-20", properties)
+    result = export.write_export(prepared, f"{scratch_dir}/export")
     assert result.remaining_duplicates.filter(
         F.col("patient_id").isNotNull() & F.col("encounter_datetime").isNotNull()
     ).count() == 0
     assert {r[0] for r in result.encounter.select("location_id").distinct().collect()} == {410}
     assert result.encounter.count() == t.encounter.count()
-    assert result.global_property.count() == 2
+    assert result.global_property.count() == properties.count() + 2
+
+
+def test_stamped_properties_are_kept_for_the_next_export(spark, sf):
+    first = sorted(map(tuple, jobs.stamp_export_properties(spark, sf).collect()))
+    jobs.prepare_export(spark, sf)
+    assert sorted(map(tuple, jobs.stamp_export_properties(spark, sf).collect())) == first
+
+
+def test_run_parameters(spark, sf):
+    given = run_parameters(jobs.current_on_art, None, "2018-01-31", 212)["period"]
+    assert given == Period.of(CONTACT_LIST_PERIOD.start, "2018-01-31", 212)
+    assert run_parameters(jobs.validate_obs, None, None, None) == {}
+    with pytest.raises(ValueError):
+        run_parameters(jobs.validate_obs, None, "2018-01-31", None)
 
 
 def test_reports_read_the_landed_copy_alike(spark, sf, scratch_dir):

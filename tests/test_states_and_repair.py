@@ -142,19 +142,30 @@ def test_cascade_keeps_earlier_voids_alone(tables, spark):
     assert repair.cascade_void(t.obs, none).collect()[0]["voided"] == 0
 
 
-def test_relocation_and_properties(tables, spark):
+def test_relocation(tables):
     t = tables(patient_program=[
         {"patient_program_id": i, "patient_id": i, "program_id": 1, "date_enrolled": "2018-01-01", "location_id": loc}
         for i, loc in [(1, None), (2, 212), (3, 410)]
     ])
     relocated = repair.normalize_location(t.patient_program, 410)
     assert {r["location_id"] for r in relocated.collect()} == {410}
-    once = repair.stamp_export_properties(spark, None, 200693, date(2018, 12, 20))
-    twice = repair.stamp_export_properties(spark, once, 200693, date(2018, 12, 20))
-    a = {r["property"]: r["uuid"] for r in once.collect()}
-    b = {r["property"]: (r["uuid"], r["property_value"]) for r in twice.collect()}
-    assert len(b) == 2 and {k: v[0] for k, v in b.items()} == a
-    assert b["esaudemetadata.dateToImportTo"][1] == "2018-12-20"
+
+
+def test_stamping_changes_only_the_export_properties(tables):
+    # Made-up settings: one export property is there already, and another one differs from it by case.
+    held = [(4, "locale", None, None, "u4"), (7, "esaudemetadata.hfc", "1", "own text", "u7"),
+            (9, "ESAUDEMETADATA.HFC", " ", "", "u9")]
+    columns = ["global_property_id", "property", "property_value", "description", "uuid"]
+    props = tables(global_property=[dict(zip(columns, row)) for row in held]).global_property
+    once = sorted(map(tuple, repair.stamp_export_properties(props, 200693, date(2018, 12, 20)).collect()))
+    assert once[0] == held[0] and once[2] == held[2]
+    assert once[1] == (7, "esaudemetadata.hfc", "200693", "own text", "u7")
+    assert once[3][:4] == (10, "esaudemetadata.dateToImportTo", "2018-12-20",
+                           "Date when data should be fetched to provide it") and len(once) == 4
+    again = tables(global_property=[dict(zip(columns, row)) for row in once]).global_property
+    assert sorted(map(tuple, repair.stamp_export_properties(again, 200693, "2018-12-20").collect())) == once
+    later = sorted(map(tuple, repair.stamp_export_properties(again, 200693, "2019-01-31").collect()))
+    assert later[:3] == once[:3] and later[3] == (*once[3][:2], "2019-01-31", *once[3][3:])
 
 
 def test_duplicate_identifiers_count_rows(tables):

@@ -101,8 +101,8 @@ def test_late_older_entry_takes_over_as_first(spark, scratch_dir):
         _deliver(spark.createDataFrame(rows(ids), SCHEMAS["encounter"]), scratch_dir, "encounter", part)
         streams.alert_duplicate_pickups(streams.table_stream(spark, landing, "encounter"), table, ckpt).awaitTermination()
     alerts = sorted((r["encounter_id"], r["first_encounter_id"])
-                    for r in read_batches(spark, table, streams.ALERT_SCHEMA).collect())
-    assert alerts == [(7, 5), (9, 7)]
+                    for r in streams.duplicate_pickup_alerts(spark, table).collect())
+    assert alerts == [(7, 5), (9, 5)]
 
 
 def _pickups(spark, visits):
