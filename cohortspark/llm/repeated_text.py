@@ -12,11 +12,16 @@ the suffixes are sorted group by group with a deep-shallow sort: a multikey sort
 to a shallow depth on eight bytes at a time, then blind tries for the few groups
 that agree so far and differ later. Equal strings end up side by side, and the
 smallest key among them tells which of them are repetitions.
+
+No task gathers all rows of a very common anchor. Rows that repeat one of the same
+batch are settled before any shuffle, and an anchor with very many different
+surroundings is split up into its windows, which are dealt out by their own content.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -31,7 +36,9 @@ SHALLOW = 32            # depth of the multikey sort
 CHUNK_BYTES = 1 << 20
 ANCHOR_BITS = 44        # of an anchor's hash; a hash of its surroundings fills up the 64 bits
 COUNT_BITS = 6          # an anchor represents LENGTH - ANCHOR + 1 windows at most
-KNOWN = -1
+KNOWN, SPLIT = -1, -2     # in place of an anchor: known to repeat; compare window by window
+MOST_ROWS = 1 << 16     # of one anchor that are compared together
+BATCH_ANCHORS = 1 << 21  # settled together before they are shuffled
 WINDOWS = 1 << 18       # suffixes sorted at once, unless one anchor has more
 
 
@@ -165,6 +172,12 @@ def repeated_windows(strings: np.ndarray, keys: np.ndarray) -> np.ndarray:
 # Tables -------------------------------------------------------------------------------
 
 
+def _settled(rows: pd.DataFrame) -> pd.DataFrame:
+    """Rows of one batch, those that repeat another one's surroundings marked as KNOWN."""
+    smallest = rows.groupby("hash", sort=False)["key"].transform("min")
+    return rows.assign(hash=rows["hash"].where(rows["key"] <= smallest, KNOWN))
+
+
 def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """(hash, key, place) of all anchors.
 
@@ -174,25 +187,51 @@ def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         rows = rows[rows["key"].notna() & rows["text"].notna()]
         keys, texts = rows["key"].to_numpy(np.int64), [t.encode("utf-8", "replace") for t in rows["text"]]
+        found, size = [], 0
         for a, b in spans([len(t) for t in texts], CHUNK_BYTES):
             hashes, around, owner, first, count = anchors(texts[a:b])
             low = np.uint64(64 - ANCHOR_BITS)
-            yield pd.DataFrame({
+            found.append(pd.DataFrame({
                 "hash": (hashes >> low << low | around >> np.uint64(ANCHOR_BITS)).view(np.int64),
                 "key": keys[a:b][owner],
                 "place": first << COUNT_BITS | (count - 1),
-            })
+            }))
+            size += len(first)
+            if size >= BATCH_ANCHORS:
+                yield _settled(pd.concat(found, ignore_index=True))
+                found, size = [], 0
+        if found:
+            yield _settled(pd.concat(found, ignore_index=True))
+
+
+def _anchor_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.view(np.uint64) >> np.uint64(64 - ANCHOR_BITS)).astype(np.int64)
+
+
+def _to_compare(rows: pd.DataFrame, most_rows: int) -> pd.DataFrame:
+    """Of whole anchors' rows, those of anchors with different surroundings, under the anchor's hash alone."""
+    hashes = rows["hash"].to_numpy()
+    anchor = _anchor_of(hashes)
+    begins = np.flatnonzero(np.diff(anchor, prepend=-1))
+    sizes = np.diff(begins, append=len(rows))
+    kinds = np.add.reduceat(np.concatenate([[True], hashes[1:] != hashes[:-1]]).astype(np.int64), begins)
+    rows = rows.assign(hash=np.where(np.repeat(sizes, sizes) > most_rows, SPLIT, anchor))
+    return rows[np.repeat(kinds, sizes) > 1]
 
 
-def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _shared(batches: Iterator[pd.DataFrame], most_rows: int) -> Iterator[pd.DataFrame]:
     """Resolve rows sorted by anchor, surroundings and key, as they stream through.
 
     A row whose surroundings a smaller key has is known to repeat; its hash becomes KNOWN.
-    Of the others, only those of anchors with different surroundings need to be compared,
-    and their hash is the anchor's alone.
+    Of the others, only those of anchors with different surroundings need to be compared.
+    Up to ``most_rows`` rows of an anchor are held back to see that; more are split up.
     """
-    start = last = waiting = None  # the last row's surroundings with their smallest key; its anchor; its first rows
+    start = split = None  # the last row's surroundings with their smallest key; the anchor being split up
+    held = pd.DataFrame({"hash": [], "key": [], "place": []}, dtype=np.int64)
     for rows in batches:
+        settled = rows["hash"] == KNOWN
+        yield rows[settled]
+        rows = rows[~settled]
         if not len(rows):
             continue
         hashes, keys = rows["hash"].to_numpy(), rows["key"].to_numpy()
@@ -200,28 +239,26 @@ def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         smallest = keys[np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))]
         if start is not None and start[0] == hashes[0]:
             smallest[:np.argmax(new[1:]) + 1 if new[1:].any() else len(rows)] = start[1]
-            new[0] = False
         start = (hashes[-1], smallest[-1])
         known = keys > smallest
         yield rows[known].assign(hash=KNOWN)
 
-        # Anchors with one kind of surroundings need no comparison; the last one may go on.
-        anchor = (hashes.view(np.uint64) >> np.uint64(64 - ANCHOR_BITS)).astype(np.int64)
-        rows = rows.assign(hash=anchor)
-        begins = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-        kinds = np.add.reduceat(new.astype(np.int64), begins)
-        goes_on = last is not None and last[0] == anchor[0]
-        kinds[0] += last[1] if goes_on else 0
-        if goes_on and kinds[0] > 1 and waiting is not None:
-            yield waiting
-        several = np.repeat(kinds > 1, np.diff(begins, append=len(rows)))
-        yield rows[several & ~known]
-        if kinds[-1] == 1:
-            rest = rows[(anchor == anchor[-1]) & ~known]
-            waiting = pd.concat([waiting, rest]) if goes_on and len(begins) == 1 and waiting is not None else rest
-        else:
-            waiting = None
-        last = (anchor[-1], kinds[-1])
+        rows = rows[~known]
+        goes_on = _anchor_of(rows["hash"].to_numpy()) == split
+        yield rows[goes_on].assign(hash=SPLIT)
+        held = pd.concat([held, rows[~goes_on]], ignore_index=True)
+        if not len(held):
+            continue
+        anchor = _anchor_of(held["hash"].to_numpy())
+        last = len(held) - int((anchor == anchor[-1]).sum())  # this anchor's rows may go on
+        if last:
+            yield _to_compare(held.iloc[:last], most_rows)
+            held = held.iloc[last:]
+        if len(held) > most_rows:
+            yield held.assign(hash=SPLIT)
+            held, split = held.iloc[:0], anchor[-1]
+    if len(held):
+        yield _to_compare(held, most_rows)
 
 
 def _merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -236,9 +273,13 @@ def _merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The range of all windows that each anchor represents, with its bytes unless it is known to repeat."""
+    """The range of all windows that each anchor represents, with its bytes unless it is known to repeat.
+
+    Anchors to be split up give one range for each window, under the window's hash.
+    """
     for rows in batches:
         hashes, keys, starts, ends, pieces = [], [], [], [], []
+        windows = []
         for key, t, own, places in rows[["key", "text", "hashes", "places"]].itertuples(index=False):
             if places is None or t is None:
                 continue
@@ -247,9 +288,17 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             start = places >> COUNT_BITS
             end = start + (places & ((1 << COUNT_BITS) - 1)) + LENGTH
             certain = _merged(zip(start[known].tolist(), end[known].tolist()))
+            split = own == SPLIT
+            if split.any():
+                count = (end - start)[split] - LENGTH + 1
+                at = np.repeat(start[split] - np.cumsum(count) + count, count) + np.arange(count.sum())
+                content = _gram_hashes(np.frombuffer(text, np.uint8), LENGTH)[at].view(np.int64)
+                windows.append(pd.DataFrame({
+                    "hash": content, "key": int(key), "start": at, "end": 0, "bytes": [text[a:a + LENGTH] for a in at.tolist()],
+                }))
+            own, start, end = own[~known & ~split], start[~known & ~split], end[~known & ~split]
             # Known ranges can go to any task; the key spreads them.
-            hashes += [np.full(len(certain), int(key)), own[~known]]
-            start, end = start[~known], end[~known]
+            hashes += [np.full(len(certain), int(key)), own]
             keys.append(np.full(len(certain) + len(start), int(key)))
             starts += [np.array([a for a, _ in certain], np.int64), start]
             ends += [np.array([b for _, b in certain], np.int64), np.zeros_like(end)]  # the bytes tell these ends
@@ -259,6 +308,17 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "hash": np.concatenate(hashes), "key": np.concatenate(keys), "start": np.concatenate(starts),
                 "end": np.concatenate(ends), "bytes": pieces,
             })
+        if windows:
+            yield _settled_windows(pd.concat(windows, ignore_index=True))
+
+
+def _settled_windows(rows: pd.DataFrame) -> pd.DataFrame:
+    """Windows of one batch; those that repeat another one of it need no comparison, nor their bytes."""
+    again = rows["key"] > rows.groupby("hash", sort=False)["key"].transform("min")
+    return rows.assign(
+        hash=rows["hash"].where(~again, rows["key"]), end=np.where(again, rows["start"] + LENGTH, 0),
+        bytes=rows["bytes"].where(~again, None),
+    )
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -312,16 +372,21 @@ def _whole_groups(hashes: np.ndarray, windows: np.ndarray) -> Iterator[tuple[int
         yield int(limits[a]), int(limits[b])
 
 
-def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", most_rows: int = MOST_ROWS
+) -> DataFrame:
     """``(key, spans)``: the byte ranges to remove from each text that has any, which may overlap.
 
     Keys must be whole numbers. Texts with equal keys, or NULL ones, never count as repetitions of each other.
+    An anchor with more than ``most_rows`` different surroundings is split up; the result is the same.
     """
     texts = docs.select(F.col(key), F.col(text))
     found = texts.toDF("key", "text").mapInPandas(_find_anchors, "hash long, key long, place long")
-    shared = found.repartition(F.shiftright("hash", 64 - ANCHOR_BITS)).sortWithinPartitions(
+    # Settled rows only pass through: their keys and places spread them.
+    settled = F.when(F.col("hash") == KNOWN, F.xxhash64("key", "place")).otherwise(F.shiftright("hash", 64 - ANCHOR_BITS))
+    shared = found.repartition(settled).sortWithinPartitions(
         "hash", "key"
-    ).mapInPandas(_shared, "hash long, key long, place long")
+    ).mapInPandas(partial(_shared, most_rows=most_rows), "hash long, key long, place long")
     of_text = shared.groupBy("key").agg(*[F.collect_list(c).alias(c) for c in ("hash", "place")])
     # A left join of the same two columns as the caller's, so that Spark can shuffle the texts once for both.
     pieces = texts.join(of_text.withColumnRenamed("key", key), key, "left").toDF(

@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,17 +52,26 @@ def _passages(seed=1, n=80):
     return rows + [(2000 + i, rows[i][1]) for i in range(9)] + [(3000, None), (3001, ""), (3002, "x" * 49), (3003, "x" * 50)]
 
 
-@pytest.mark.parametrize("windows", [1 << 18, 300])
-def test_repeated_passages_go(spark, monkeypatch, windows):
-    monkeypatch.setattr(repeated_text, "WINDOWS", windows)
+@pytest.mark.parametrize("most_rows", [repeated_text.MOST_ROWS, 3, 1])
+def test_repeated_passages_go(spark, most_rows):
     rows = _passages()
     docs = _documents(spark, rows).repartition(5)
-    ranges = repeated_text.repeated_spans(docs)
+    ranges = repeated_text.repeated_spans(docs, most_rows=most_rows)
     cut = repeated_text.remove_spans(F.col("text"), F.col("ranges.spans"))
     got = docs.alias("docs").join(ranges.alias("ranges"), "doc_id", "left").select("doc_id", cut.alias("c")).select("doc_id", "c.*")
     assert {r[0]: (bytes(r[1]), r[2], r[3]) for r in got.collect()} == _kept(rows)
 
 
+@pytest.mark.parametrize("windows", [1 << 18, 300])
+def test_rows_are_compared_in_batches(monkeypatch, windows):
+    monkeypatch.setattr(repeated_text, "WINDOWS", windows)
+    rows = pd.DataFrame([(h, k, 7, 0, bytes([65 + h]) * 60 + b"z" * (k % 3)) for h in range(9) for k in range(8)],
+                        columns=["hash", "key", "start", "end", "bytes"])
+    found = pd.concat(repeated_text._compare(rows.iloc[a:a + 10] for a in range(0, len(rows), 10)))
+    # All bytes but the tails repeat: every run of 60 equal bytes that a smaller key has too.
+    assert len(found) == 9 * 7 and set(found["start"]) == {7} and found["end"].min() == 67
+
+
 def test_cleaned_documents_keep_rows_and_columns(spark):
     rows = _passages(2, 30)
     docs = _documents(spark, rows)
