@@ -35,7 +35,7 @@ ANCHOR = 16             # bytes of an anchor
 SHALLOW = 32            # depth of the multikey sort
 CHUNK_BYTES = 1 << 20
 ANCHOR_BITS = 44        # of an anchor's hash; a hash of its surroundings fills up the 64 bits
-COUNT_BITS = 6          # an anchor represents LENGTH - ANCHOR + 1 windows at most
+COUNT_BITS = 9          # of a place, for the number of windows in a row
 KNOWN, SPLIT = -1, -2     # in place of an anchor: known to repeat; compare window by window
 MOST_ROWS = 1 << 16     # of one anchor that are compared together
 BATCH_ANCHORS = 1 << 21  # settled together before they are shuffled
@@ -173,9 +173,21 @@ def repeated_windows(strings: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _settled(rows: pd.DataFrame) -> pd.DataFrame:
-    """Rows of one batch, those that repeat another one's surroundings marked as KNOWN."""
-    smallest = rows.groupby("hash", sort=False)["key"].transform("min")
-    return rows.assign(hash=rows["hash"].where(rows["key"] <= smallest, KNOWN))
+    """Rows of one batch, in which those that repeat another one's surroundings are KNOWN, and joined if adjacent."""
+    if not len(rows):
+        return rows
+    keys, place = rows["key"].to_numpy(), rows["place"].to_numpy()
+    known = keys > rows.groupby("hash", sort=False)["key"].transform("min").to_numpy()
+    first, count = place >> COUNT_BITS, (place & ((1 << COUNT_BITS) - 1)) + 1
+    goes_on = known[1:] & known[:-1] & (keys[1:] == keys[:-1]) & (first[1:] == first[:-1] + count[:-1])
+    # Joined ranges end at multiples of 256 bytes or soon after, so that their lengths fit into COUNT_BITS.
+    goes_on &= first[1:] >> (COUNT_BITS - 1) == first[:-1] >> (COUNT_BITS - 1)
+    begins = np.flatnonzero(np.concatenate([[True], ~goes_on]))
+    return pd.DataFrame({
+        "hash": np.where(known, KNOWN, rows["hash"])[begins],
+        "key": keys[begins],
+        "place": first[begins] << COUNT_BITS | (np.add.reduceat(count, begins) - 1),
+    })
 
 
 def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
