@@ -34,12 +34,13 @@ LENGTH = 50             # bytes of the shortest repeated passage
 ANCHOR = 16             # bytes of an anchor
 SHALLOW = 32            # depth of the multikey sort
 CHUNK_BYTES = 1 << 20
-ANCHOR_BITS = 44        # of an anchor's hash; a hash of its surroundings fills up the 64 bits
+ANCHOR_BITS = 44        # kept of an anchor's hash; anchors that share them are only compared in vain
 COUNT_BITS = 9          # of a place, for the number of windows in a row
 KNOWN, SPLIT = -1, -2     # in place of an anchor: known to repeat; compare window by window
 MOST_ROWS = 1 << 16     # of one anchor that are compared together
 BATCH_ANCHORS = 1 << 21  # settled together before they are shuffled
 WINDOWS = 1 << 18       # suffixes sorted at once, unless one anchor has more
+PLACES = ["hash", "key", "place"]
 
 
 # Anchors ------------------------------------------------------------------------------
@@ -177,24 +178,25 @@ def _settled(rows: pd.DataFrame) -> pd.DataFrame:
     if not len(rows):
         return rows
     keys, place = rows["key"].to_numpy(), rows["place"].to_numpy()
-    known = keys > rows.groupby("hash", sort=False)["key"].transform("min").to_numpy()
+    known = keys > rows.groupby(["hash", "around"], sort=False)["key"].transform("min").to_numpy()
     first, count = place >> COUNT_BITS, (place & ((1 << COUNT_BITS) - 1)) + 1
     goes_on = known[1:] & known[:-1] & (keys[1:] == keys[:-1]) & (first[1:] == first[:-1] + count[:-1])
     # Joined ranges end at multiples of 256 bytes or soon after, so that their lengths fit into COUNT_BITS.
     goes_on &= first[1:] >> (COUNT_BITS - 1) == first[:-1] >> (COUNT_BITS - 1)
     begins = np.flatnonzero(np.concatenate([[True], ~goes_on]))
     return pd.DataFrame({
-        "hash": np.where(known, KNOWN, rows["hash"])[begins],
         "key": keys[begins],
+        "hash": np.where(known, KNOWN, rows["hash"])[begins],
+        "around": np.where(known, 0, rows["around"])[begins],
         "place": first[begins] << COUNT_BITS | (np.add.reduceat(count, begins) - 1),
     })
 
 
 def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(hash, key, place) of all anchors.
+    """(key, hash, around, place) of all anchors; in this order, zero bytes and equal keys meet and compress well.
 
-    The low bits of ``hash`` are the surroundings'. The place holds the first window and,
-    in its low bits, the number of windows less one.
+    ``around`` is a 64-bit hash of the surroundings: a common anchor has very many, and none may pass for another.
+    The place holds the first window and, in its low bits, the number of windows less one.
     """
     for rows in batches:
         rows = rows[rows["key"].notna() & rows["text"].notna()]
@@ -204,8 +206,9 @@ def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             hashes, around, owner, first, count = anchors(texts[a:b])
             low = np.uint64(64 - ANCHOR_BITS)
             found.append(pd.DataFrame({
-                "hash": (hashes >> low << low | around >> np.uint64(ANCHOR_BITS)).view(np.int64),
                 "key": keys[a:b][owner],
+                "hash": (hashes >> low << low).view(np.int64),
+                "around": around.view(np.int64),
                 "place": first << COUNT_BITS | (count - 1),
             }))
             size += len(first)
@@ -216,19 +219,20 @@ def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield _settled(pd.concat(found, ignore_index=True))
 
 
-def _anchor_of(hashes: np.ndarray) -> np.ndarray:
-    return (hashes.view(np.uint64) >> np.uint64(64 - ANCHOR_BITS)).astype(np.int64)
+def _begins(rows: pd.DataFrame) -> np.ndarray:
+    """Which of some sorted rows have another anchor or other surroundings than the row before."""
+    hashes, around = rows["hash"].to_numpy(), rows["around"].to_numpy()
+    return np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (around[1:] != around[:-1])])
 
 
 def _to_compare(rows: pd.DataFrame, most_rows: int) -> pd.DataFrame:
-    """Of whole anchors' rows, those of anchors with different surroundings, under the anchor's hash alone."""
-    hashes = rows["hash"].to_numpy()
-    anchor = _anchor_of(hashes)
-    begins = np.flatnonzero(np.diff(anchor, prepend=-1))
+    """Of whole anchors' rows, those of anchors with different surroundings."""
+    anchor = rows["hash"].to_numpy()
+    begins = np.flatnonzero(np.diff(anchor, prepend=KNOWN))
     sizes = np.diff(begins, append=len(rows))
-    kinds = np.add.reduceat(np.concatenate([[True], hashes[1:] != hashes[:-1]]).astype(np.int64), begins)
+    kinds = np.add.reduceat(_begins(rows).astype(np.int64), begins)
     rows = rows.assign(hash=np.where(np.repeat(sizes, sizes) > most_rows, SPLIT, anchor))
-    return rows[np.repeat(kinds, sizes) > 1]
+    return rows.loc[np.repeat(kinds, sizes) > 1, PLACES]
 
 
 def _shared(batches: Iterator[pd.DataFrame], most_rows: int) -> Iterator[pd.DataFrame]:
@@ -239,35 +243,35 @@ def _shared(batches: Iterator[pd.DataFrame], most_rows: int) -> Iterator[pd.Data
     Up to ``most_rows`` rows of an anchor are held back to see that; more are split up.
     """
     start = split = None  # the last row's surroundings with their smallest key; the anchor being split up
-    held = pd.DataFrame({"hash": [], "key": [], "place": []}, dtype=np.int64)
+    held = pd.DataFrame({"hash": [], "around": [], "key": [], "place": []}, dtype=np.int64)
     for rows in batches:
         settled = rows["hash"] == KNOWN
-        yield rows[settled]
+        yield rows.loc[settled, PLACES]
         rows = rows[~settled]
         if not len(rows):
             continue
-        hashes, keys = rows["hash"].to_numpy(), rows["key"].to_numpy()
-        new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+        keys, new = rows["key"].to_numpy(), _begins(rows)
         smallest = keys[np.maximum.accumulate(np.where(new, np.arange(len(rows)), 0))]
-        if start is not None and start[0] == hashes[0]:
+        own = rows[["hash", "around"]].to_numpy()
+        if start is not None and start[0] == tuple(own[0]):
             smallest[:np.argmax(new[1:]) + 1 if new[1:].any() else len(rows)] = start[1]
-        start = (hashes[-1], smallest[-1])
+        start = (tuple(own[-1]), smallest[-1])
         known = keys > smallest
-        yield rows[known].assign(hash=KNOWN)
+        yield rows.loc[known, PLACES].assign(hash=KNOWN)
 
         rows = rows[~known]
-        goes_on = _anchor_of(rows["hash"].to_numpy()) == split
-        yield rows[goes_on].assign(hash=SPLIT)
+        goes_on = rows["hash"].to_numpy() == split
+        yield rows.loc[goes_on, PLACES].assign(hash=SPLIT)
         held = pd.concat([held, rows[~goes_on]], ignore_index=True)
         if not len(held):
             continue
-        anchor = _anchor_of(held["hash"].to_numpy())
+        anchor = held["hash"].to_numpy()
         last = len(held) - int((anchor == anchor[-1]).sum())  # this anchor's rows may go on
         if last:
             yield _to_compare(held.iloc[:last], most_rows)
             held = held.iloc[last:]
         if len(held) > most_rows:
-            yield held.assign(hash=SPLIT)
+            yield held[PLACES].assign(hash=SPLIT)
             held, split = held.iloc[:0], anchor[-1]
     if len(held):
         yield _to_compare(held, most_rows)
@@ -393,11 +397,11 @@ def repeated_spans(
     An anchor with more than ``most_rows`` different surroundings is split up; the result is the same.
     """
     texts = docs.select(F.col(key), F.col(text))
-    found = texts.toDF("key", "text").mapInPandas(_find_anchors, "hash long, key long, place long")
+    found = texts.toDF("key", "text").mapInPandas(_find_anchors, "key long, hash long, around long, place long")
     # Settled rows only pass through: their keys and places spread them.
-    settled = F.when(F.col("hash") == KNOWN, F.xxhash64("key", "place")).otherwise(F.shiftright("hash", 64 - ANCHOR_BITS))
+    settled = F.when(F.col("hash") == KNOWN, F.xxhash64("key", "place")).otherwise(F.col("hash"))
     shared = found.repartition(settled).sortWithinPartitions(
-        "hash", "key"
+        "hash", "around", "key"
     ).mapInPandas(partial(_shared, most_rows=most_rows), "hash long, key long, place long")
     of_text = shared.groupBy("key").agg(*[F.collect_list(c).alias(c) for c in ("hash", "place")])
     # A left join of the same two columns as the caller's, so that Spark can shuffle the texts once for both.

@@ -62,6 +62,24 @@ def test_repeated_passages_go(spark, most_rows):
     assert {r[0]: (bytes(r[1]), r[2], r[3]) for r in got.collect()} == _kept(rows)
 
 
+def test_a_common_anchor_keeps_all_its_different_surroundings():
+    rng = np.random.default_rng(7)
+    letters = lambda n, size: rng.integers(97, 123, (n, size)).astype(np.uint8)
+    # Made-up texts: one phrase, each time between other letters, so that no 50 bytes occur twice.
+    phrases = letters(100_000, repeated_text.ANCHOR)
+    hashes = repeated_text._gram_hashes(phrases.ravel(), repeated_text.ANCHOR)[::repeated_text.ANCHOR]
+    phrase = phrases[[hashes.argmin()] * 40_000]  # the smallest hash makes it the anchor of all windows that hold it
+    texts = [t.tobytes().decode() for t in np.hstack([letters(40_000, 34), phrase, letters(40_000, 34)])]
+    docs = pd.DataFrame({"key": range(len(texts)), "text": texts})
+    for size in (40_000, 4_000):
+        batches = [docs.iloc[a:a + size] for a in range(0, len(docs), size)]
+        found = pd.concat([p for b in batches for p in repeated_text._find_anchors(iter([b]))], ignore_index=True)
+        assert not (found["hash"] == repeated_text.KNOWN).any()
+        found = found.sort_values([c for c in found.columns if c != "place"])
+        shared = pd.concat(repeated_text._shared(iter([found[:9_000], found[9_000:]]), repeated_text.MOST_ROWS))
+        assert len(shared) >= 40_000 and not (shared["hash"] == repeated_text.KNOWN).any()
+
+
 @pytest.mark.parametrize("windows", [1 << 18, 300])
 def test_rows_are_compared_in_batches(monkeypatch, windows):
     monkeypatch.setattr(repeated_text, "WINDOWS", windows)
