@@ -31,7 +31,6 @@ from tokenizers import Tokenizer
 BLOCK_IDS = 1 << 20
 REMEMBERED = 600_000     # words whose ids a worker remembers
 LEAST_COUNT = 32         # a pair that occurs less often in a block gets no symbol
-LEAST_GAIN = 0.02        # replacing pairs ends when a pass shortens the block by less
 HASH_BITS = 18
 
 BLOCK_COLUMNS = "shard int, offset long, lengths array<long>, first_rule long, symbols binary, rules binary, expansions binary"
@@ -45,7 +44,7 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray,
 
     Returns the remaining symbols, the pair for each new symbol, and the number of
     ids it expands to. Each pass replaces all frequent pairs at once; where
-    two occurrences overlap, the left one is replaced.
+    two occurrences overlap, the left one is replaced. It ends when no pair is frequent.
     """
     symbols = ids.astype(np.uint64)
     rules, sizes = [np.zeros((0, 2), np.uint64)], np.ones(0, np.int64)
@@ -57,14 +56,14 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray,
         often = np.flatnonzero((np.bincount(hashed, minlength=1 << HASH_BITS) >= LEAST_COUNT)[hashed])
         found, which, count = np.unique(pairs[often], return_inverse=True, return_counts=True)
         frequent = count >= LEAST_COUNT
+        if not frequent.any():
+            break
         number = np.cumsum(frequent) - 1 + following
         at, new = often[frequent[which]], number[which[frequent[which]]]
         # In a run of overlapping pairs, take every other one.
-        begins = np.concatenate([[True], np.diff(at) > 1])[:len(at)]
-        odd = (at - at[np.maximum.accumulate(np.where(begins, np.arange(len(at)), 0))]) % 2 == 1 if len(at) else at
+        begins = np.concatenate([[True], np.diff(at) > 1])
+        odd = (at - at[np.maximum.accumulate(np.where(begins, np.arange(len(at)), 0))]) % 2
         at, new = at[odd == 0], new[odd == 0]
-        if len(at) < LEAST_GAIN * len(symbols):
-            break
         symbols[at] = new
         symbols = np.delete(symbols, at + 1)
         pair = np.stack([found[frequent] >> np.uint64(32), found[frequent] & np.uint64(0xFFFFFFFF)], axis=1)

@@ -57,6 +57,14 @@ def test_grammar_round_trip(ids):
         assert len(symbols) + rules.size < len(ids) / 2
 
 
+def test_no_frequent_pair_is_left():
+    ids = np.arange(10_000, 20_000, dtype="<u4")
+    ids[::250], ids[1::250] = 1, 2  # 40 times in a long block: frequent, but little of the whole
+    symbols, rules, _ = token_files.compress(ids, 50_000)
+    assert rules.tolist() == [[1, 2]] and len(symbols) == len(ids) - 40
+    assert (token_files.expand(symbols, rules, 50_000) == ids).all()
+
+
 def test_token_file_holds_every_document(spark, scratch_dir):
     library, texts = Tokenizer.from_file(WORDS), odd_texts(300)
     docs = _documents(spark, texts).repartition(4)
