@@ -17,7 +17,7 @@ be decoded without the ones before it.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -180,34 +180,55 @@ def write_token_files(
     rows.repartitionByRange("key").sortWithinPartitions("key", "text").mapInPandas(blocks, schema).write.parquet(path)
 
 
-def _documents(blocks: DataFrame, columns: str, make) -> DataFrame:
-    """Decode blocks into one row per document, with ``start`` counted over all documents."""
+def _documents(blocks: DataFrame, columns: str, make, wanted: Sequence | None = None) -> DataFrame:
+    """Decode blocks into one row per document, with ``start`` counted over all documents.
+
+    Given the keys that are ``wanted``, only blocks that have any are decoded, and in them only the symbols
+    of these documents.
+    """
     key = blocks.schema["keys"].dataType.elementType
     schema = StructType([StructField("key", key)] + StructType.fromDDL(f"shard int, start long, n_tokens long, {columns}").fields)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for b in rows.itertuples():
-                ids = expand(np.frombuffer(b.symbols, "<u4"), np.frombuffer(b.rules, "<u4"), b.first_rule)
+                symbols, rules = np.frombuffer(b.symbols, "<u4"), np.frombuffer(b.rules, "<u4")
                 lengths = np.asarray(b.lengths, np.int64)
                 until = np.cumsum(lengths)
+                if wanted is None:
+                    ids = expand(symbols, rules, b.first_rule)
+                    found = [ids[e - n:e] for e, n in zip(until, lengths)]
+                else:
+                    lengths, until = lengths[b.places], until[b.places]
+                    sizes = np.frombuffer(b.expansions, "<u4")
+                    found = [ids_between(symbols, rules, sizes, b.first_rule, e - n, e) for e, n in zip(until, lengths)]
                 yield pd.DataFrame({
                     "key": list(b.keys), "shard": b.shard, "start": b.offset + until - lengths, "n_tokens": lengths,
-                    columns.split()[0]: [make(ids[e - n:e]) for e, n in zip(until, lengths)],
+                    columns.split()[0]: [make(ids) for ids in found],
                 })
 
     sizes = blocks.groupBy("shard").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n)).alias("n"))
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     before = sizes.select("shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    if wanted is None:
+        blocks = blocks.drop("expansions")
+    else:
+        some = [k for k in wanted if k is not None]
+        is_wanted = lambda k: F.when(k.isNull(), F.lit(len(some) < len(wanted))).otherwise(k.isin(some))
+        places = F.filter(F.transform("keys", lambda k, i: F.when(is_wanted(k), i)), lambda i: i.isNotNull())
+        blocks = blocks.withColumn("places", places).filter(F.size("places") > 0).withColumn("keys", F.filter("keys", is_wanted))
     # One row for each writing task, so always small.
-    return blocks.drop("expansions").mapInPandas(decode, schema).join(F.broadcast(before), "shard").withColumn(
+    return blocks.mapInPandas(decode, schema).join(F.broadcast(before), "shard").withColumn(
         "start", F.col("start") + F.col("before")
     ).drop("shard", "before")
 
 
-def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
-    """``(key, start, n_tokens, ids)`` of every document in a token file; ``start`` is its place among all ids."""
-    return _documents(spark.read.parquet(path), "ids array<long>", lambda ids: ids.astype(np.int64))
+def read_token_ids(spark: SparkSession, path: str, keys: Sequence | None = None) -> DataFrame:
+    """``(key, start, n_tokens, ids)`` of every document in a token file; ``start`` is its place among all ids.
+
+    With ``keys``, only the documents that have one of them are returned, and no others are decoded.
+    """
+    return _documents(spark.read.parquet(path), "ids array<long>", lambda ids: ids.astype(np.int64), keys)
 
 
 def read_token_checksums(spark: SparkSession, path: str) -> DataFrame:

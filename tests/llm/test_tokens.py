@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortspark.llm import token_counts, token_files
@@ -77,3 +78,13 @@ def test_token_file_holds_every_document(spark, scratch_dir):
     assert [r["ids_crc32"] for r in sums] == [zlib.crc32(np.array(w, "<u4").tobytes()) for w in want]
     token_files.write_token_files(docs.limit(0), scratch_dir + "/none", WORDS, end_id=1)
     assert token_files.read_token_ids(spark, scratch_dir + "/none").count() == 0
+
+
+def test_single_documents_are_read_without_the_others(spark, scratch_dir):
+    texts = odd_texts(60)
+    docs = _documents(spark, texts).withColumn("doc_id", F.expr("if(doc_id = 7, null, doc_id)")).repartition(4)
+    token_files.write_token_files(docs, scratch_dir + "/ids", WORDS, end_id=1, block_ids=500)
+    every = {r["key"]: r for r in token_files.read_token_ids(spark, scratch_dir + "/ids").collect()}
+    for keys in ([3, 4, 40, 999], [None, 5], [None], []):
+        got = token_files.read_token_ids(spark, scratch_dir + "/ids", keys).collect()
+        assert {r["key"]: r for r in got} == {k: every[k] for k in keys if k in every} and len(got) == len(set(keys) & set(every))
