@@ -90,6 +90,7 @@ class ExportResult:
 
     encounter: DataFrame
     obs: DataFrame
+    visit: DataFrame
     patient_program: DataFrame
     global_property: DataFrame
     newly_voided: DataFrame
@@ -115,6 +116,7 @@ def prepare_export(
     voids = repair.void_duplicate_visits(t.encounter, [codes.pickup, codes.home_visit])
     encounter = repair.normalize_location(voids.encounter, location)
     obs = repair.normalize_location(repair.cascade_void(t.obs, voids.newly_voided), location)
+    visit = repair.normalize_location(t.visit, location)
     programme = repair.normalize_location(t.patient_program, location)
     props = repair.stamp_export_properties(properties, facility_code, cutoff)
     remaining = repair.duplicate_visit_groups(encounter, codes.pickup).withColumn(
@@ -125,6 +127,7 @@ def prepare_export(
     return ExportResult(
         encounter=encounter,
         obs=obs,
+        visit=visit,
         patient_program=programme,
         global_property=props,
         newly_voided=voids.newly_voided,
@@ -143,6 +146,7 @@ def write_export(result: ExportResult, target_root: str) -> ExportResult:
     names = [
         "encounter",
         "obs",
+        "visit",
         "patient_program",
         "global_property",
         "newly_voided",

@@ -24,7 +24,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from cohortspark.sources.sinks import latest_snapshot
+from cohortspark.sources.sinks import exists, latest_snapshot
 
 LONG, INT, STR, DATE, TS, DBL = LongType(), IntegerType(), StringType(), DateType(), TimestampNTZType(), DoubleType()
 
@@ -88,6 +88,13 @@ SCHEMAS: dict[str, StructType] = {
 # The clinical tables that a load lands.
 TABLE_NAMES = tuple(SCHEMAS)
 
+# Stays at a facility that encounters belong to. Only exports need them; an extract may come without.
+SCHEMAS["visit"] = _schema(
+    ("visit_id", LONG), ("patient_id", LONG), ("date_started", TS), ("date_stopped", TS), ("location_id", INT),
+    ("voided", INT), ("date_created", TS),
+)
+OPTIONAL = ("visit",)
+
 # Settings of the facility's system. Exports stamp them and keep their own copy.
 SCHEMAS["global_property"] = _schema(
     ("global_property_id", LONG), ("property", STR), ("property_value", STR), ("description", STR), ("uuid", STR),
@@ -176,6 +183,8 @@ class Tables:
         if name not in self._frames:
             if self.root is None:
                 self._frames[name] = self.spark.createDataFrame([], SCHEMAS[name])
+            elif name in OPTIONAL and not self.landed and not exists(self.spark, table_path(self.root, name)):
+                self._frames[name] = self.spark.createDataFrame([], SCHEMAS[name])
             elif self.landed:
                 self._frames[name] = read_landed_table(self.spark, self.root, name)
             else:

@@ -155,6 +155,9 @@ def test_export_leaves_only_undatable_duplicates(spark, sf, scratch_dir):
     ).count() == 0
     assert {r[0] for r in result.encounter.select("location_id").distinct().collect()} == {410}
     assert result.encounter.count() == t.encounter.count()
+    visits, moved = (sorted(map(str, v.drop("location_id").collect())) for v in (t.visit, result.visit))
+    assert visits and moved == visits
+    assert {r[0] for r in result.visit.select("location_id").distinct().collect()} == {410}
     assert result.global_property.count() == properties.count() + 2
 
 
