@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -86,3 +87,38 @@ def unite(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         np.minimum.at(labels, np.maximum(x, y)[apart], np.minimum(x, y)[apart])
         while not np.array_equal(shorter := labels[labels], labels):
             labels = shorter
+
+
+def finite_vector(vector: str, most: float = float("inf")) -> Column:
+    """Whether a vector has components and all of them are numbers below ``most`` in size."""
+    # NaN is greater than any number for Spark, so it fails the bound.
+    small = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double")) < most, F.lit(False)))
+    return F.coalesce((F.size(vector) > 0) & small, F.lit(False))
+
+
+def commonest_length(vectors: DataFrame, vector: str) -> int:
+    """The length that most vectors have, the smallest if several do; 0 without any vector."""
+    lengths = vectors.groupBy(F.size(vector).alias("length")).count()
+    first = lengths.orderBy(F.desc("count"), "length").first()
+    return first["length"] if first else 0
+
+
+def summed_arrays(rows: DataFrame, partial, size: int, kind: str = "double") -> np.ndarray:
+    """The sum over all rows of an array that ``partial`` computes for each batch.
+
+    Every task sends one array, and the sums are made by place, so the driver receives ``size`` numbers.
+    """
+
+    def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = None
+        for batch in batches:
+            if len(batch):
+                part = partial(batch)
+                total = part if total is None else total + part
+        if total is not None:
+            yield pd.DataFrame({"place": np.arange(size), "value": total.ravel()})
+
+    found = rows.mapInPandas(per_task, f"place int, value {kind}").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    out = np.zeros(size, np.float64 if kind == "double" else np.int64)
+    out[found["place"]] = found["value"]
+    return out

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm import (
     improbable_digest,
+    language_id,
     mixing,
     repeated_text,
     sentencepiece_bpe,
@@ -22,6 +23,8 @@ from cohortspark.llm import (
     token_counts,
     token_files,
     toxicity,
+    vector_codes,
+    whitening,
 )
 from cohortspark.llm.common import read_table, text_or_empty, word_count
 from cohortspark.sources.sinks import new_run_id, output_root
@@ -113,3 +116,29 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("doc_id", F.octet_length(text_or_empty()).cast("long").alias("n_bytes"), cut.alias("cut"))
         .select("doc_id", "n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16 strongest whitened components of every embedding."""
+    found = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An eight-part code for every embedding, and how far it is from what the code stands for."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    books = vector_codes.train(embeddings)
+    coded = vector_codes.with_codes(embeddings, books).select("vec_id", "label", "code", "error").checkpoint()
+    return vector_codes.total_per_group(coded, "label", "error", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256")
+    )
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, by a model trained without the held-out quarter of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = language_id.train(docs.filter(~held_out), tokenizer_file("piece_bpe_32k.model"))
+    return language_id.with_language(docs.drop("lang"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
