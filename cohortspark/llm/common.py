@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+MERGERS = 8         # tasks that add up what all others have computed
 POSITION_BITS = 33  # monotonically_increasing_id keeps the row's position in its low 33 bits
 
 
@@ -103,22 +105,37 @@ def commonest_length(vectors: DataFrame, vector: str) -> int:
     return first["length"] if first else 0
 
 
-def summed_arrays(rows: DataFrame, partial, size: int, kind: str = "double") -> np.ndarray:
-    """The sum over all rows of an array that ``partial`` computes for each batch.
+def summed_arrays(rows: DataFrame, partial, size: int, kind: type = np.float64) -> np.ndarray:
+    """The sum over all rows of an array of ``size`` numbers that ``partial`` computes for each batch.
 
-    Every task sends one array, and the sums are made by place, so the driver receives ``size`` numbers.
+    Every task makes one array. MERGERS tasks add them up, and the driver receives one from each of these.
     """
 
-    def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def per_task(batches: Iterator[pd.DataFrame], add=partial) -> Iterator[pd.DataFrame]:
         total = None
         for batch in batches:
             if len(batch):
-                part = partial(batch)
+                part = np.asarray(add(batch), kind).ravel()
                 total = part if total is None else total + part
         if total is not None:
-            yield pd.DataFrame({"place": np.arange(size), "value": total.ravel()})
+            yield pd.DataFrame({"total": [total.tobytes()]})
 
-    found = rows.mapInPandas(per_task, f"place int, value {kind}").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
-    out = np.zeros(size, np.float64 if kind == "double" else np.int64)
-    out[found["place"]] = found["value"]
-    return out
+    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return per_task(batches, lambda batch: sum(np.frombuffer(b, kind) for b in batch["total"]))
+
+    found = rows.mapInPandas(per_task, "total binary").repartition(MERGERS).mapInPandas(merged, "total binary").collect()
+    return sum((np.frombuffer(r["total"], kind) for r in found), np.zeros(size, kind))
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows, computed now and kept in the session's checkpoint folder.
+
+    Spark deletes the shuffle files behind them at once, so that a later step has the disk for its own.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        return rows.checkpoint()
+    finally:
+        conf.set(FREE_SHUFFLES, before)

@@ -112,7 +112,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     cut = repeated_text.remove_spans(F.col("text"), F.col("spans"))
     return (
-        docs.join(repeated_text.repeated_spans(docs), "doc_id", "left")
+        repeated_text.with_repeated_spans(docs)
         .select("doc_id", F.octet_length(text_or_empty()).cast("long").alias("n_bytes"), cut.alias("cut"))
         .select("doc_id", "n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
     )

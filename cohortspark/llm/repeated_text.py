@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.llm.common import spans
+from cohortspark.llm.common import spans, stored, unused
 
 LENGTH = 50             # bytes of the shortest repeated passage
 ANCHOR = 16             # bytes of an anchor
@@ -40,7 +40,7 @@ KNOWN, SPLIT = -1, -2     # in place of an anchor: known to repeat; compare wind
 MOST_ROWS = 1 << 16     # of one anchor that are compared together
 BATCH_ANCHORS = 1 << 21  # settled together before they are shuffled
 WINDOWS = 1 << 18       # suffixes sorted at once, unless one anchor has more
-PLACES = ["hash", "key", "place"]
+PLACES = ["hash", "key", "content", "place"]
 
 
 # Anchors ------------------------------------------------------------------------------
@@ -177,15 +177,17 @@ def _settled(rows: pd.DataFrame) -> pd.DataFrame:
     """Rows of one batch, in which those that repeat another one's surroundings are KNOWN, and joined if adjacent."""
     if not len(rows):
         return rows
-    keys, place = rows["key"].to_numpy(), rows["place"].to_numpy()
+    keys, place, content = rows["key"].to_numpy(), rows["place"].to_numpy(), rows["content"].to_numpy()
     known = keys > rows.groupby(["hash", "around"], sort=False)["key"].transform("min").to_numpy()
     first, count = place >> COUNT_BITS, (place & ((1 << COUNT_BITS) - 1)) + 1
     goes_on = known[1:] & known[:-1] & (keys[1:] == keys[:-1]) & (first[1:] == first[:-1] + count[:-1])
+    goes_on &= content[1:] == content[:-1]
     # Joined ranges end at multiples of 256 bytes or soon after, so that their lengths fit into COUNT_BITS.
     goes_on &= first[1:] >> (COUNT_BITS - 1) == first[:-1] >> (COUNT_BITS - 1)
     begins = np.flatnonzero(np.concatenate([[True], ~goes_on]))
     return pd.DataFrame({
         "key": keys[begins],
+        "content": content[begins],
         "hash": np.where(known, KNOWN, rows["hash"])[begins],
         "around": np.where(known, 0, rows["around"])[begins],
         "place": first[begins] << COUNT_BITS | (np.add.reduceat(count, begins) - 1),
@@ -193,7 +195,7 @@ def _settled(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(key, hash, around, place) of all anchors; in this order, zero bytes and equal keys meet and compress well.
+    """(key, content, hash, around, place) of all anchors; in this order, zero bytes and equal keys meet and compress well.
 
     ``around`` is a 64-bit hash of the surroundings: a common anchor has very many, and none may pass for another.
     The place holds the first window and, in its low bits, the number of windows less one.
@@ -201,12 +203,14 @@ def _find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         rows = rows[rows["key"].notna() & rows["text"].notna()]
         keys, texts = rows["key"].to_numpy(np.int64), [t.encode("utf-8", "replace") for t in rows["text"]]
+        content = rows["content"].to_numpy(np.int64)
         found, size = [], 0
         for a, b in spans([len(t) for t in texts], CHUNK_BYTES):
             hashes, around, owner, first, count = anchors(texts[a:b])
             low = np.uint64(64 - ANCHOR_BITS)
             found.append(pd.DataFrame({
                 "key": keys[a:b][owner],
+                "content": content[a:b][owner],
                 "hash": (hashes >> low << low).view(np.int64),
                 "around": around.view(np.int64),
                 "place": first << COUNT_BITS | (count - 1),
@@ -243,7 +247,7 @@ def _shared(batches: Iterator[pd.DataFrame], most_rows: int) -> Iterator[pd.Data
     Up to ``most_rows`` rows of an anchor are held back to see that; more are split up.
     """
     start = split = None  # the last row's surroundings with their smallest key; the anchor being split up
-    held = pd.DataFrame({"hash": [], "around": [], "key": [], "place": []}, dtype=np.int64)
+    held = pd.DataFrame({c: [] for c in ("hash", "around", "key", "content", "place")}, dtype=np.int64)
     for rows in batches:
         settled = rows["hash"] == KNOWN
         yield rows.loc[settled, PLACES]
@@ -294,9 +298,9 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     Anchors to be split up give one range for each window, under the window's hash.
     """
     for rows in batches:
-        hashes, keys, starts, ends, pieces = [], [], [], [], []
+        hashes, keys, contents, starts, ends, pieces = [], [], [], [], [], []
         windows = []
-        for key, t, own, places in rows[["key", "text", "hashes", "places"]].itertuples(index=False):
+        for key, content, t, own, places in rows[["key", "content", "text", "hashes", "places"]].itertuples(index=False):
             if places is None or t is None:
                 continue
             text, places, own = t.encode("utf-8", "replace"), np.asarray(places, np.int64), np.asarray(own, np.int64)
@@ -308,21 +312,23 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if split.any():
                 count = (end - start)[split] - LENGTH + 1
                 at = np.repeat(start[split] - np.cumsum(count) + count, count) + np.arange(count.sum())
-                content = _gram_hashes(np.frombuffer(text, np.uint8), LENGTH)[at].view(np.int64)
+                whole = _gram_hashes(np.frombuffer(text, np.uint8), LENGTH)[at].view(np.int64)
                 windows.append(pd.DataFrame({
-                    "hash": content, "key": int(key), "start": at, "end": 0, "bytes": [text[a:a + LENGTH] for a in at.tolist()],
+                    "hash": whole, "key": int(key), "content": int(content), "start": at, "end": 0,
+                    "bytes": [text[a:a + LENGTH] for a in at.tolist()],
                 }))
             own, start, end = own[~known & ~split], start[~known & ~split], end[~known & ~split]
             # Known ranges can go to any task; the key spreads them.
             hashes += [np.full(len(certain), int(key)), own]
             keys.append(np.full(len(certain) + len(start), int(key)))
+            contents.append(np.full(len(certain) + len(start), int(content)))
             starts += [np.array([a for a, _ in certain], np.int64), start]
             ends += [np.array([b for _, b in certain], np.int64), np.zeros_like(end)]  # the bytes tell these ends
             pieces += [None] * len(certain) + [text[a:b] for a, b in zip(start.tolist(), end.tolist())]
         if pieces:
             yield pd.DataFrame({
-                "hash": np.concatenate(hashes), "key": np.concatenate(keys), "start": np.concatenate(starts),
-                "end": np.concatenate(ends), "bytes": pieces,
+                "hash": np.concatenate(hashes), "key": np.concatenate(keys), "content": np.concatenate(contents),
+                "start": np.concatenate(starts), "end": np.concatenate(ends), "bytes": pieces,
             })
         if windows:
             yield _settled_windows(pd.concat(windows, ignore_index=True))
@@ -338,7 +344,7 @@ def _settled_windows(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Repeated byte ranges (key, start, end) among rows sorted by hash."""
+    """Repeated byte ranges (key, content, start, end) among rows sorted by hash."""
 
     def ranges(rows: pd.DataFrame) -> pd.DataFrame:
         pieces = rows["bytes"].tolist()
@@ -354,13 +360,16 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lasts = np.append(breaks[1:], len(again))[:len(breaks)] - 1
         a, b = again[breaks], again[lasts]
         first = rows["start"].to_numpy()[owner[a]]
-        return pd.DataFrame({"key": keys[a], "start": first + within[a], "end": first + within[b] + LENGTH})
+        return pd.DataFrame({
+            "key": keys[a], "content": rows["content"].to_numpy()[owner[a]],
+            "start": first + within[a], "end": first + within[b] + LENGTH,
+        })
 
     held: list[pd.DataFrame] = []
     size = 0
     for rows in batches:
         known = rows["bytes"].isna()
-        yield rows.loc[known, ["key", "start", "end"]]
+        yield rows.loc[known, ["key", "content", "start", "end"]]
         rows = rows[~known]
         if not len(rows):
             continue
@@ -388,30 +397,44 @@ def _whole_groups(hashes: np.ndarray, windows: np.ndarray) -> Iterator[tuple[int
         yield int(limits[a]), int(limits[b])
 
 
+def _with_content(docs: DataFrame, key: str, text: str, column: str) -> DataFrame:
+    """Add what tells texts with equal keys apart: a hash of the text if any key occurs twice, else 0."""
+    unique = docs.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1").isEmpty()
+    return docs.withColumn(column, F.lit(0).cast("long") if unique else F.xxhash64(F.col(text)))
+
+
 def repeated_spans(
     docs: DataFrame, key: str = "doc_id", text: str = "text", most_rows: int = MOST_ROWS
 ) -> DataFrame:
-    """``(key, spans)``: the byte ranges to remove from each text that has any, which may overlap.
+    """``(key, content, spans)``: the byte ranges to remove from each text that has any, which may overlap.
 
     Keys must be whole numbers. Texts with equal keys, or NULL ones, never count as repetitions of each other.
+    ``content`` is 0 if no key occurs twice, else the ``xxhash64`` of the text that the ranges belong to.
     An anchor with more than ``most_rows`` different surroundings is split up; the result is the same.
     """
-    texts = docs.select(F.col(key), F.col(text))
-    found = texts.toDF("key", "text").mapInPandas(_find_anchors, "key long, hash long, around long, place long")
+    texts = _with_content(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "key", "text", "content")
+    return _spans(texts, most_rows).withColumnRenamed("key", key)
+
+
+def _spans(texts: DataFrame, most_rows: int) -> DataFrame:
+    """The ranges to remove from texts that have the columns key, content and text."""
+    found = texts.mapInPandas(_find_anchors, "key long, content long, hash long, around long, place long")
     # Settled rows only pass through: their keys and places spread them.
     settled = F.when(F.col("hash") == KNOWN, F.xxhash64("key", "place")).otherwise(F.col("hash"))
-    shared = found.repartition(settled).sortWithinPartitions(
-        "hash", "around", "key"
-    ).mapInPandas(partial(_shared, most_rows=most_rows), "hash long, key long, place long")
-    of_text = shared.groupBy("key").agg(*[F.collect_list(c).alias(c) for c in ("hash", "place")])
-    # A left join of the same two columns as the caller's, so that Spark can shuffle the texts once for both.
-    pieces = texts.join(of_text.withColumnRenamed("key", key), key, "left").toDF(
-        "key", "text", "hashes", "places"
-    ).mapInPandas(_cut, "hash long, key long, start long, end long, bytes binary")
+    # Few anchors are left here. They are stored so that all others leave the disk before the texts are shuffled.
+    shared = stored(found.repartition(settled).sortWithinPartitions("hash", "around", "key").mapInPandas(
+        partial(_shared, most_rows=most_rows), "hash long, key long, content long, place long"
+    ))
+    of_text = shared.repartition("key", "content").groupBy("key", "content").agg(
+        F.collect_list("hash").alias("hashes"), F.collect_list("place").alias("places")
+    )
+    pieces = texts.join(of_text, ["key", "content"]).mapInPandas(
+        _cut, "hash long, key long, content long, start long, end long, bytes binary"
+    )
     ranges = pieces.repartition("hash").sortWithinPartitions("hash").mapInPandas(
-        _compare, "key long, start long, end long"
+        _compare, "key long, content long, start long, end long"
     )
-    return ranges.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans")).withColumnRenamed("key", key)
+    return stored(ranges.groupBy("key", "content").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
 
 def remove_spans(text: Column, ranges: Column, as_text: bool = False) -> Column:
@@ -438,15 +461,26 @@ def remove_spans(text: Column, ranges: Column, as_text: bool = False) -> Column:
     return cut(text, ranges)
 
 
+def with_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", column: str = "spans") -> DataFrame:
+    """Add the byte ranges of each row's text that an earlier one has, see :func:`repeated_spans`; NULL if none."""
+    rows = docs.drop(column)
+    content, own_key, own_content, found = (unused(rows, c) for c in ("_content", "_key", "_content_of", "_found"))
+    known = _with_content(rows, key, text, content)
+    texts = known.select(F.col(key).alias("key"), F.col(content).alias("content"), F.col(text).alias("text"))
+    ranges = _spans(texts, MOST_ROWS).toDF(own_key, own_content, found)
+    return known.join(
+        ranges, (F.col(key) == F.col(own_key)) & (F.col(content) == F.col(own_content)), "left"
+    ).select(*[F.col(f"`{c}`") for c in rows.columns], F.col(found).alias(column))
+
+
 def without_repetitions(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with repeated passages cut out of their texts.
 
     All rows stay, with all their columns. If a cut splits a character, the rest of it goes too.
-    NULL texts stay NULL.
+    NULL texts stay NULL. Rows that share a key are cut one by one, and never because of each other.
     """
-    ranges = repeated_spans(docs, key, text).select(F.col(key).alias("_repeated_key"), F.col("spans").alias("_repeated_spans"))
-    joined = docs.join(ranges, F.col(key) == F.col("_repeated_key"), "left")
-    kept = remove_spans(F.col(text), F.col("_repeated_spans"), as_text=True)["kept"]
-    return joined.withColumn(text, F.when(F.col("_repeated_spans").isNull(), F.col(text)).otherwise(kept)).select(
-        *[F.col(f"`{c}`") for c in docs.columns]
-    )
+    spans_ = unused(docs, "_repeated")
+    kept = remove_spans(F.col(text), F.col(spans_), as_text=True)["kept"]
+    return with_repeated_spans(docs, key, text, spans_).withColumn(
+        text, F.when(F.col(spans_).isNull(), F.col(text)).otherwise(kept)
+    ).drop(spans_)

@@ -119,7 +119,7 @@ def train(
     books = Codebooks(np.array_split(_in_steps(first["vector"]), min(parts, size), axis=1))
     stored = vectors.select("vector").checkpoint()
     for _ in range(rounds):
-        found = summed_arrays(stored, _sums(books), len(first) * (size + len(books.entries)), "long")
+        found = summed_arrays(stored, _sums(books), len(first) * (size + len(books.entries)), np.int64)
         counts, sums = np.split(found, [len(first) * len(books.entries)])
         moved = []
         for entries_, count, total in zip(

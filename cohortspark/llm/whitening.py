@@ -80,7 +80,7 @@ def whiten(
     def weighted_sum(batch: pd.DataFrame) -> np.ndarray:
         return batch["weight"].to_numpy() @ np.stack(batch["vector"].tolist())
 
-    sums = summed_arrays(distinct.select("vector", "weight"), weighted_sum, size, "long")
+    sums = summed_arrays(distinct.select("vector", "weight"), weighted_sum, size, np.int64)
     covariance = _covariance(distinct, size, lambda v: _centred(v, sums, total), total) if total else np.zeros((size, size))
     values, vectors = np.linalg.eigh(covariance)
     values, basis = values[::-1][:kept], vectors[:, ::-1][:, :kept]

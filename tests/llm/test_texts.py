@@ -70,7 +70,7 @@ def test_a_common_anchor_keeps_all_its_different_surroundings():
     hashes = repeated_text._gram_hashes(phrases.ravel(), repeated_text.ANCHOR)[::repeated_text.ANCHOR]
     phrase = phrases[[hashes.argmin()] * 40_000]  # the smallest hash makes it the anchor of all windows that hold it
     texts = [t.tobytes().decode() for t in np.hstack([letters(40_000, 34), phrase, letters(40_000, 34)])]
-    docs = pd.DataFrame({"key": range(len(texts)), "text": texts})
+    docs = pd.DataFrame({"key": range(len(texts)), "content": 0, "text": texts})
     for size in (40_000, 4_000):
         batches = [docs.iloc[a:a + size] for a in range(0, len(docs), size)]
         found = pd.concat([p for b in batches for p in repeated_text._find_anchors(iter([b]))], ignore_index=True)
@@ -83,8 +83,8 @@ def test_a_common_anchor_keeps_all_its_different_surroundings():
 @pytest.mark.parametrize("windows", [1 << 18, 300])
 def test_rows_are_compared_in_batches(monkeypatch, windows):
     monkeypatch.setattr(repeated_text, "WINDOWS", windows)
-    rows = pd.DataFrame([(h, k, 7, 0, bytes([65 + h]) * 60 + b"z" * (k % 3)) for h in range(9) for k in range(8)],
-                        columns=["hash", "key", "start", "end", "bytes"])
+    rows = pd.DataFrame([(h, k, 0, 7, 0, bytes([65 + h]) * 60 + b"z" * (k % 3)) for h in range(9) for k in range(8)],
+                        columns=["hash", "key", "content", "start", "end", "bytes"])
     found = pd.concat(repeated_text._compare(rows.iloc[a:a + 10] for a in range(0, len(rows), 10)))
     # All bytes but the tails repeat: every run of 60 equal bytes that a smaller key has too.
     assert len(found) == 9 * 7 and set(found["start"]) == {7} and found["end"].min() == 67
@@ -100,6 +100,28 @@ def test_cleaned_documents_keep_rows_and_columns(spark):
     assert repeated_text.without_repetitions(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_cut_one_by_one(spark):
+    # Made-up texts: ids 0 to 9 occur several times, with equal, different and very long texts.
+    rows = [(abs(k) % 10, t) for k, t in _passages(3, 40)] + [(4, None), (4, ""), (7, "many words " * 20_000)]
+    first = {}
+    for key, text in rows:
+        data = (text or "").encode()
+        for i in range(len(data) - 49):
+            first[data[i:i + 50]] = min(key, first.get(data[i:i + 50], key))
+    want = []
+    for key, text in rows:
+        data = (text or "").encode()
+        gone = np.zeros(len(data), bool)
+        for i in range(len(data) - 49):
+            if first[data[i:i + 50]] < key:
+                gone[i:i + 50] = True
+        want.append((key, len(data), int(gone.sum())))
+    cut = repeated_text.remove_spans(F.col("text"), F.col("spans"))
+    got = repeated_text.with_repeated_spans(_documents(spark, rows).repartition(3)).select(
+        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).alias("size"), cut["n_removed"].alias("gone"))
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def test_a_split_character_goes(spark):
     passage = "a passage that is long enough to be found in two documents "
     docs = _documents(spark, [(1, passage + "é"), (2, passage + "è and more")])
