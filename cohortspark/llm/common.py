@@ -136,6 +136,7 @@ def stored(rows: DataFrame) -> DataFrame:
     before = conf.get(FREE_SHUFFLES)
     conf.set(FREE_SHUFFLES, "true")
     try:
-        return rows.checkpoint()
+        # A new DataFrame, since each one keeps the setting it was made under.
+        return rows.select("*").checkpoint()
     finally:
         conf.set(FREE_SHUFFLES, before)
