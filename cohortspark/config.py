@@ -82,6 +82,7 @@ class Codes:
     contact_accepts: int = 6307
     viral_load: int = 856
     cd4_count: int = 5497
+    days_of_drugs: int = 1715
     visit_reason: int = 2016
     patient_found: int = 2017
     # programmes

@@ -7,6 +7,8 @@ map-side and never gather a facility's rows in one place.
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from cohortspark.operators import cohorts
 from cohortspark.operators.timeline import successor
 from cohortspark.sources.tables import Tables, live
 
+NO_BIRTHDATE = date(1900, 1, 1)  # typed in where it isn't known
+
 
 def _dated_live_visits(t: Tables) -> DataFrame:
     return live(t.encounter).filter(F.col("encounter_datetime").isNotNull() & F.col("location_id").isNotNull())
@@ -167,3 +171,33 @@ def overdue_pickups_by_days(
     late = cohorts.missed_pickups(t, p.at(None), min_days, max_days, codes)
     days = days_between(ts(p.end), F.col("due_date")).alias("days_overdue")
     return late.groupBy("location_id", days).agg(F.count(F.lit(1)).alias("n"))
+
+
+def indicator_cube(t: Tables, at: datetime, codes: Codes = CODES) -> DataFrame:
+    """Patients on ART at ``at`` by facility, sex and age band, with all subtotals; NULL stands for all values.
+
+    Someone on ART at two facilities counts once where the facility is left out, so rows are first reduced to one
+    per patient there. Subtotals over sex and age are then plain counts, without a distinct count of all combinations.
+    """
+    on_art = cohorts.current_on_art(t, Period(None, at, None), codes=codes).select("location_id", "patient_id")
+    born, report = F.col("birthdate"), F.lit(at.date())
+    had_birthday = F.date_format(born, "MMdd") <= F.lit(at.strftime("%m%d"))
+    age = F.year(report) - F.year(born) - F.when(had_birthday, 0).otherwise(1)
+    band = F.when(born.isNull() | (born == F.lit(NO_BIRTHDATE)) | (born > report), "unknown").when(
+        age >= 65, "65+"
+    ).otherwise(F.concat_ws("-", F.floor(age / 5) * 5, F.floor(age / 5) * 5 + 4))
+    sex = F.upper("gender")
+    people = t.person.select(
+        F.col("person_id").alias("patient_id"), F.when(sex.isin("F", "M"), sex).alias("sex"), band.alias("age_band")
+    )
+    described = on_art.join(people, "patient_id", "left").fillna({"sex": "U", "age_band": "unknown"})
+
+    def subtotals(rows: DataFrame, *keys: str) -> DataFrame:
+        ways = [(*keys, *rest) for rest in (("sex", "age_band"), ("sex",), ("age_band",), ())]
+        counted = rows.groupingSets(ways, *keys, "sex", "age_band").agg(F.count(F.lit(1)).alias("patients"))
+        return counted if keys else counted.withColumn("location_id", F.lit(None).cast("int"))
+
+    everywhere = subtotals(described.drop("location_id").distinct())
+    return subtotals(described, "location_id").unionByName(everywhere).filter("patients > 0").select(
+        "location_id", "sex", "age_band", "patients"
+    )

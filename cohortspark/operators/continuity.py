@@ -13,14 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.config import CODES, Codes, Period
-from cohortspark.functions import days_between, month_start
+from cohortspark.functions import days_between, month_start, ts
 from cohortspark.operators import cohorts
 from cohortspark.operators.timeline import latest_answer, neighbours
 from cohortspark.sources.tables import Tables, live, live_patients
 
 
-def treatment_episodes(t: Tables, grace_days: int = 28, codes: Codes = CODES) -> DataFrame:
-    """Per patient, the stretches of ART without an interruption, numbered from 1.
+def treatment_episodes(
+    t: Tables, grace_days: int = 28, codes: Codes = CODES, before: datetime | None = None
+) -> DataFrame:
+    """Per patient, the stretches of ART without an interruption, numbered from 1; only pickups ``before`` a time, if given.
 
     A pickup more than ``grace_days`` days after the previous pickup's due date
     starts a new episode. Due dates before their own pickup's day are ignored, and
@@ -30,6 +32,8 @@ def treatment_episodes(t: Tables, grace_days: int = 28, codes: Codes = CODES) ->
     pickups = live(t.encounter).filter(
         (F.col("encounter_type") == codes.pickup) & F.col("encounter_datetime").isNotNull()
     ).select("encounter_id", "patient_id", "encounter_datetime")
+    if before is not None:
+        pickups = pickups.filter(F.col("encounter_datetime") < ts(before))
     dates = live(t.obs).filter(
         (F.col("concept_id") == codes.next_pickup_date) & F.col("value_datetime").isNotNull()
     ).select("encounter_id", "value_datetime")
@@ -59,6 +63,68 @@ def treatment_episodes(t: Tables, grace_days: int = 28, codes: Codes = CODES) ->
     )
 
 
+def drug_supply_balance(t: Tables, at: datetime, longest_days: int = 366, codes: Codes = CODES) -> DataFrame:
+    """Per patient, days with and without drugs from the first pickup to the day before ``at``.
+
+    Every day uses one day of drugs if there is any; what is left over is kept. A pickup day brings the
+    days of drugs recorded at it (the largest whole number up to ``longest_days``), otherwise
+    the days until the next pickup date set at it, otherwise none.
+
+    The days without drugs up to some day are the largest shortfall so far: days gone by less all drugs brought
+    before. A shortfall can only peak just before a pickup or at the end, so a running sum and a maximum over a patient's
+    pickup days replace a walk through all days. A patient has at most one row a day in the window.
+    """
+    pickups = live(t.encounter).filter(
+        (F.col("encounter_type") == codes.pickup) & (F.col("encounter_datetime") < ts(at))
+    ).select("encounter_id", "patient_id", F.to_date("encounter_datetime").alias("day"))
+    answers = live(t.obs).filter(F.col("concept_id").isin(codes.days_of_drugs, codes.next_pickup_date)).select(
+        "encounter_id", "concept_id", "value_numeric", "value_datetime"
+    )
+    amount, until = F.col("value_numeric"), days_between(F.col("value_datetime"), F.col("day"))
+    days = pickups.join(answers, "encounter_id", "left").groupBy("patient_id", "day").agg(
+        F.max(F.when(
+            (F.col("concept_id") == codes.days_of_drugs) & amount.between(1, longest_days) & (amount == F.floor(amount)),
+            amount,
+        )).alias("recorded"),
+        F.max(F.when((F.col("concept_id") == codes.next_pickup_date) & until.between(1, longest_days), until)).alias("planned"),
+    ).withColumn("brought", F.coalesce("recorded", "planned", F.lit(0)).cast("long")).join(live_patients(t), "patient_id")
+    so_far = Window.partitionBy("patient_id").orderBy("day")
+    first = F.min("day").over(so_far)
+    gone_by = F.datediff("day", first) - (F.sum("brought").over(so_far) - F.col("brought"))
+    at_end = F.datediff(F.lit(at.date()), F.col("first_pickup")).cast("long")
+    return days.withColumn("short", gone_by).groupBy("patient_id").agg(
+        F.min("day").alias("first_pickup"), F.sum("brought").alias("days_supplied"), F.max("short").alias("short")
+    ).withColumn("days_without", F.greatest("short", at_end - F.col("days_supplied"), F.lit(0)).cast("long")).select(
+        "patient_id", "first_pickup", "days_supplied", "days_without",
+        (F.col("days_supplied") + F.col("days_without") - at_end).alias("days_left"),
+    )
+
+
+def time_to_loss_curves(t: Tables, at: datetime, grace_days: int = 28, codes: Codes = CODES) -> DataFrame:
+    """Kaplan-Meier estimate, per start year, of the share of patients still in care by days since their first pickup.
+
+    A patient is lost on the due date of the last treatment episode if that is more than ``grace_days`` before ``at``.
+    Everyone else counts as at risk until ``at``, or until the last pickup if it set no due date.
+    There is one row for each day with a loss. The window of a start year holds one row a day, not one a patient.
+    """
+    histories = treatment_episodes(t, grace_days, codes, before=at).groupBy("patient_id").agg(
+        F.min("first_pickup").alias("begin"), F.max(F.struct("episode", "due_date", "last_pickup")).alias("last")
+    )
+    end = ts(at)
+    lost = F.coalesce(days_between(end, F.col("last.due_date")) > grace_days, F.lit(False))
+    finish = F.when(lost, F.col("last.due_date")).when(F.col("last.due_date").isNull(), F.col("last.last_pickup")).otherwise(end)
+    by_day = histories.select(
+        F.year("begin").alias("start_year"), days_between(finish, F.col("begin")).alias("day"), lost.alias("is_lost")
+    ).groupBy("start_year", "day").agg(F.count(F.lit(1)).alias("n"), F.count_if("is_lost").alias("lost"))
+    year = Window.partitionBy("start_year")
+    at_risk = F.sum("n").over(year.orderBy(F.desc("day")))
+    stay = by_day.withColumn("at_risk", at_risk).filter("lost > 0")
+    return stay.select(
+        "start_year", "day", "at_risk", "lost",
+        F.product(1 - F.col("lost") / F.col("at_risk")).over(year.orderBy("day")).alias("in_care"),
+    )
+
+
 def tracing_outcomes(t: Tables, codes: Codes = CODES) -> DataFrame:
     """Per home-tracing visit: its reason, whether the patient was found, and the pickups around it.
 

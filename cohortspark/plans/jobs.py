@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from cohortspark.config import CODES, CONTACT_LIST_PERIOD, PRE_ART_PERIOD, Period
 from cohortspark.operators import (
     analytics,
+    anonymity,
+    changes,
     cohorts,
     continuity,
     datasets,
     demographics,
     identity,
+    pathways,
     quality,
     repair,
     risk,
@@ -189,6 +192,21 @@ def treatment_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return continuity.treatment_episodes(_tables(spark, tables_dir))
 
 
+def drug_supply_balance(spark: SparkSession, tables_dir: str, at: datetime = REPORT_DATE) -> DataFrame:
+    """Days with and without drugs of every patient since the first pickup."""
+    return continuity.drug_supply_balance(_tables(spark, tables_dir), at)
+
+
+def time_to_loss_curves(spark: SparkSession, tables_dir: str, at: datetime = WHOLE_RECORD.end) -> DataFrame:
+    """Share of patients still in care by days since their first pickup, per start year."""
+    return continuity.time_to_loss_curves(_tables(spark, tables_dir), at)
+
+
+def care_pathways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent orders of visit types in the half year before patients leave ART."""
+    return pathways.care_pathways(_tables(spark, tables_dir), standard_visit_mapping(spark))
+
+
 def tracing_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Home-tracing visits, and whether and when they brought the patient back."""
     return continuity.tracing_outcomes(_tables(spark, tables_dir))
@@ -388,6 +406,11 @@ def patient_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.patient_timeline(_tables(spark, tables_dir))
 
 
+def indicator_cube(spark: SparkSession, tables_dir: str, at: datetime = REPORT_DATE) -> DataFrame:
+    """Patients on ART by facility, sex and age band, with all subtotals."""
+    return analytics.indicator_cube(_tables(spark, tables_dir), at)
+
+
 # Visit types ------------------------------------------------------------------------
 
 
@@ -574,6 +597,27 @@ def prepare_export(
     return stored.encounter
 
 
+def changes_between(spark: SparkSession, old: Tables, new: Tables) -> DataFrame:
+    """What changed between two extracts: one row for each changed id, with the columns that differ.
+
+    Added, changed and voided rows are also written in full, as the new extract has them, one
+    table for each of its tables.
+    """
+    listed = None
+    for name, rows in changes.extract_changes(old, new).items():
+        key = rows.columns[0]
+        stored = _stored(spark, rows.select(key, "change", "columns", "new"), f"extract_changes/{name}")
+        _stored(spark, stored.filter("new is not null").select(key, "new.*"), f"extract_changes/{name}_to_send")
+        summary = stored.select(F.lit(name).alias("table"), F.col(key).alias("id"), "change", "columns")
+        listed = summary if listed is None else listed.unionByName(summary)
+    return listed
+
+
+def extract_changes(spark: SparkSession, tables_dir: str, old_dir: str) -> DataFrame:
+    """What the extract in ``tables_dir`` changes against the one in ``old_dir``, see :func:`changes_between`."""
+    return changes_between(spark, _tables(spark, old_dir), _tables(spark, tables_dir))
+
+
 # Tables for analysis ---------------------------------------------------------------------
 
 
@@ -582,6 +626,13 @@ def flat_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored(spark, datasets.flat_encounters(_tables(spark, tables_dir)), "flat_encounters")
 
 
+def anonymous_patient_table(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """All patients without ids, in groups of at least ``k`` by age, sex and district."""
+    return _stored(
+        spark, anonymity.anonymous_patient_table(_tables(spark, tables_dir), REGISTER_DATE, k), "anonymous_patient_table"
+    )
+
+
 RESEARCH_SECRET_CONF = "spark.cohortspark.research.secret"
 
 

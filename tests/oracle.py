@@ -8,12 +8,12 @@ from collections import Counter
 
 import duckdb
 
-from cohortspark.sources.tables import TABLE_NAMES
+from cohortspark.sources.tables import OPTIONAL, TABLE_NAMES
 
 
 def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, *OPTIONAL):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     return con
 
