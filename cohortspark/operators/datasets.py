@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.functions import days_between
 from cohortspark.operators.timeline import latest_answer
-from cohortspark.sources.tables import Tables, live, live_patients
+from cohortspark.sources.tables import Tables, live
 
 # Column of the wide table: the question's concept and where its answer is stored.
 ANSWER_COLUMNS = {
@@ -50,32 +50,44 @@ def flat_encounters(t: Tables, columns: dict[str, tuple[int, str]] | None = None
     return visits.join(wide, "encounter_id", "left")
 
 
-def keyed_hash(value: Column, secret: str) -> Column:
-    """HMAC-SHA256 of the value's text under ``secret``, as lowercase hex."""
+def hash_keys(spark: SparkSession, secret: str) -> DataFrame:
+    """One row with the two padded HMAC keys of ``secret``.
+
+    They travel as data: a literal would appear in plans, and so in event logs.
+    """
     key = secret.encode()
     key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
-    inner, outer = (F.lit(bytes(b ^ pad for b in key)) for pad in (0x36, 0x5C))
-    digest = F.unhex(F.sha2(F.concat(inner, value.cast("string").cast("binary")), 256))
-    return F.sha2(F.concat(outer, digest), 256)
+    pads = [bytearray(b ^ pad for b in key) for pad in (0x36, 0x5C)]
+    return spark.createDataFrame([(0, *pads)], "voided int, _inner binary, _outer binary")
+
+
+def keyed_hash(value: Column) -> Column:
+    """HMAC-SHA256 of the value's text, as lowercase hex, with the keys in the row's columns from :func:`hash_keys`."""
+    digest = F.unhex(F.sha2(F.concat("_inner", value.cast("string").cast("binary")), 256))
+    return F.sha2(F.concat("_outer", digest), 256)
 
 
 def research_extract(t: Tables, secret: str) -> DataFrame:
     """Every live answer of every live patient under a pseudonym, with days counted from the first visit.
 
     Equal secrets give equal pseudonyms. Names, places, dates and free text are left out,
-    and rows are placed and ordered by a keyed hash, so that their order tells nothing either.
+    and rows are placed and ordered by a hash with a second, unpublished pseudonym, so that their order tells nothing either.
     """
     answers = live(t.obs).dropDuplicates(["obs_id"]).select(
         "obs_id", "encounter_id", F.col("person_id").alias("patient_id"), "concept_id", "obs_datetime", "value_coded",
         "value_numeric", "value_datetime",
     )
     day_zero = live(t.encounter).groupBy("patient_id").agg(F.min("encounter_datetime").alias("day_zero"))
-    patients = live_patients(t).join(day_zero, "patient_id", "left").withColumn(
-        "patient_key", keyed_hash(F.col("patient_id"), secret)
+    patients = (
+        live(t.patient).select("patient_id", "voided")
+        .join(F.broadcast(hash_keys(t.spark, secret)), "voided")  # one row, for the live patients
+        .select("patient_id", keyed_hash(F.col("patient_id")).alias("patient_key"),
+                keyed_hash(F.concat(F.lit("order of "), "patient_id")).alias("order_key"))
+        .join(day_zero, "patient_id", "left")
     )
     forms = t.encounter.select("encounter_id", "encounter_type")
     rows = answers.join(patients, "patient_id").join(forms, "encounter_id", "left").select(
-        keyed_hash(F.col("obs_id"), secret).alias("place"),
+        F.sha2(F.concat("order_key", F.col("obs_id").cast("string")), 256).alias("place"),
         "patient_key",
         days_between(F.col("obs_datetime"), F.col("day_zero")).alias("day"),
         "encounter_type",

@@ -118,11 +118,43 @@ def read_batches(spark: SparkSession, table_dir: str, schema, before: int | None
     """All committed batches of a table (only those before ``before`` if given)."""
     runs = [path for batch, path in sorted(committed_batches(spark, table_dir).items())
             if before is None or batch < before]
+    empty = spark.createDataFrame([], schema)
     if not runs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*runs)
+        return empty
+    # The batches' folders may be partitioned themselves; from the table's folder on, all have the same structure.
+    return spark.read.schema(schema).option("basePath", table_dir).parquet(*runs).select(*empty.columns)
 
 
 def state_dir(spark: SparkSession, name: str, source: str) -> str:
     """The folder under the output root for what job ``name`` keeps between its runs over ``source``."""
     return f"{output_root(spark)}/_state/{name}/source={hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def stored_files(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """Size and time of change of every data file that a pattern of files and folders matches."""
+    fs, hadoop_path = _fs(spark, pattern)
+    found = {}
+    for match in fs.globStatus(hadoop_path) or []:
+        files = fs.listFiles(match.getPath(), True)
+        while files.hasNext():
+            status = files.next()
+            if not status.getPath().getName().startswith(("_", ".")):
+                found[status.getPath().toString()] = f"{status.getLen()} {status.getModificationTime()}"
+    return found
+
+
+def delivery_state_dir(spark: SparkSession, name: str, source: str, pattern: str) -> str:
+    """The folder for what a streaming job keeps between its runs over the files that ``pattern`` matches.
+
+    A stream knows files by name and would not read one again. So when a file that an earlier run saw has been
+    replaced, the job starts over in a new folder.
+    """
+    root = state_dir(spark, name, source)
+    files = stored_files(spark, pattern)
+    seen = read_snapshot(spark, f"{root}/seen").collect() if latest_snapshot(spark, f"{root}/seen") else []
+    replaced = any(files.get(r["file"], r["version"]) != r["version"] for r in seen)
+    kept = seen[0]["state"] if seen and not replaced else f"{root}/state={new_run_id()}"
+    versions = ({} if replaced else {r["file"]: r["version"] for r in seen}) | files
+    rows = [(file, version, kept) for file, version in sorted(versions.items())]
+    write_snapshot(spark.createDataFrame(rows, "file string, version string, state string"), f"{root}/seen")
+    return kept

@@ -4,7 +4,7 @@ Each job treats the table files under ``tables_dir`` as deliveries, runs its
 streaming query until everything available has been processed, and returns
 the resulting table. Sinks and checkpoints stay in one folder for each job and
 source under the session's output root, so the next run resumes where the last
-one stopped and reads only new deliveries.
+one stopped and reads only new deliveries. If a delivered file was replaced, it starts over.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.config import CODES, Period
 from cohortspark.operators import cohorts
-from cohortspark.sources.sinks import publish, read_snapshot, state_dir
+from cohortspark.sources.sinks import delivery_state_dir, publish, read_snapshot
 from cohortspark.sources.tables import SCHEMAS, Tables, live
 from cohortspark.streaming import streams
 
@@ -31,7 +31,7 @@ def _run(query) -> None:
 
 def stream_obs_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land observation deliveries once per id; returns the observation table."""
-    root = state_dir(spark, "obs_ingest", tables_dir)
+    root = delivery_state_dir(spark, "obs_ingest", tables_dir, streams.delivered(tables_dir, "obs"))
     source = streams.table_stream(spark, tables_dir, "obs", max_files_per_trigger=1)
     _run(streams.ingest_obs(source, f"{root}/table", f"{root}/checkpoint"))
     return spark.read.schema(SCHEMAS["obs"]).parquet(f"{root}/table")
@@ -39,7 +39,7 @@ def stream_obs_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_encounter_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running visit counts per facility, day and type; returns the current counts."""
-    root = state_dir(spark, "encounter_daily_counts", tables_dir)
+    root = delivery_state_dir(spark, "encounter_daily_counts", tables_dir, streams.delivered(tables_dir, "encounter"))
     source = streams.table_stream(spark, tables_dir, "encounter", max_files_per_trigger=1)
     _run(streams.maintain_daily_counts(source, f"{root}/table", f"{root}/checkpoint"))
     return read_snapshot(spark, f"{root}/table")
@@ -47,7 +47,7 @@ def stream_encounter_daily_counts(spark: SparkSession, tables_dir: str) -> DataF
 
 def stream_duplicate_pickup_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts for repeated pickup entries as encounters arrive; returns the alerts table."""
-    root = state_dir(spark, "duplicate_pickup_alerts", tables_dir)
+    root = delivery_state_dir(spark, "duplicate_pickup_alerts", tables_dir, streams.delivered(tables_dir, "encounter"))
     source = streams.table_stream(spark, tables_dir, "encounter", max_files_per_trigger=1)
     _run(streams.alert_duplicate_pickups(source, f"{root}/table", f"{root}/checkpoint"))
     return streams.duplicate_pickup_alerts(spark, f"{root}/table")
@@ -58,7 +58,7 @@ def stream_missed_pickup_monitor(spark: SparkSession, tables_dir: str) -> DataFr
 
     Pickups are landed as they arrive; the alerts are then derived from all that have arrived.
     """
-    root = state_dir(spark, "missed_pickup_monitor", tables_dir)
+    root = delivery_state_dir(spark, "missed_pickup_monitor", tables_dir, streams.delivered(tables_dir, "encounter"))
     source = streams.table_stream(spark, tables_dir, "encounter", max_files_per_trigger=1)
     _run(streams.land_pickups(source, f"{root}/pickups", f"{root}/checkpoint"))
     t = Tables(spark, tables_dir)

@@ -19,16 +19,21 @@ from cohortspark.sources.sinks import read_batches, write_batch, write_snapshot
 from cohortspark.sources.tables import SCHEMAS
 
 
+def delivered(folder: str, name: str) -> str:
+    """The pattern of a table's deliveries in a folder."""
+    return f"{folder.rstrip('/')}/{name}*.parquet"
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the files of one table arriving in ``folder``.
 
-    Files named ``<name>*.parquet`` are read with the table's declared schema,
-    one or more files per micro-batch.
+    ``<name>*.parquet`` may be files or folders of part files. They are read with the table's declared
+    schema, one or more files per micro-batch.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(delivered(folder, name))
 
 
 def _start(writer, checkpoint_dir: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
@@ -112,13 +117,13 @@ FIRST_ENTRY_SCHEMA = "patient_id long, encounter_datetime timestamp_ntz, first_e
 VISIT_KEY = ["visit_month", "patient_id", "encounter_datetime"]
 
 
-def _live_pickups(encounter_stream: DataFrame, codes: Codes) -> DataFrame:
+def _live_pickups(encounter_stream: DataFrame, codes: Codes, *more: str) -> DataFrame:
     return encounter_stream.filter(
         (F.col("voided") == 0)
         & (F.col("encounter_type") == codes.pickup)
         & F.col("patient_id").isNotNull()
         & F.col("encounter_datetime").isNotNull()
-    ).select("encounter_id", "patient_id", "encounter_datetime")
+    ).select("encounter_id", "patient_id", "encounter_datetime", *more)
 
 
 def resolve_repeats(batch: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -206,31 +211,38 @@ def land_pickups(
     codes: Codes = CODES,
 ) -> StreamingQuery:
     """Append every live, dated pickup to the table at ``table_dir`` as it arrives, however late."""
-    writer = _live_pickups(encounter_stream, codes).writeStream.format("parquet").option("path", table_dir)
+    writer = _live_pickups(encounter_stream, codes, "date_created").writeStream.format("parquet").option("path", table_dir)
     return _start(writer.outputMode("append"), checkpoint_dir, available_now, processing_time)
 
 
 def missed_pickups(
-    pickups: DataFrame, due_dates: DataFrame, exited: DataFrame, grace_days: int = 4, longest_supply_days: int = 366
+    pickups: DataFrame, due_dates: DataFrame, exited: DataFrame, grace_days: int = 4, longest_supply_days: int = 366,
+    usual_supply_days: int = 30,
 ) -> DataFrame:
     """Pickups whose due date passed ``grace_days`` ago without a newer pickup.
 
-    ``pickups`` are all that have arrived so far, and the newest one's time is the
-    present. Since every pickup is compared with the patient's next one, the order
+    ``pickups`` are all that have arrived so far, with the time they were entered (``date_created``). The newest
+    entry is the present, and a visit dated after its own entry took place when it was entered: one
+    mistyped visit date makes nobody overdue. Since every pickup is compared with the patient's next one, the order
     of arrival makes no difference, and an entry typed in late takes back the
-    alert it disproves. ``due_dates`` (encounter_id, due_date) may arrive later than
-    their pickups. A due date that isn't after its own pickup, or lies more than
-    ``longest_supply_days`` after it, is a typing error: that pickup gives no alert, but
-    still counts as the patient's return. Patients in ``exited`` have left the programme.
+    alert it disproves. ``due_dates`` (encounter_id, due_date) may arrive later than their pickups. A due date that isn't
+    after its own pickup, or lies more than ``longest_supply_days`` after it, is a typing error; the patient is
+    then taken to have drugs for ``usual_supply_days``. A pickup without any due date gives no alert.
+    Patients in ``exited`` have left the programme.
     """
     day = F.expr("interval 1 day")
+    taken = F.least("encounter_datetime", "date_created")
     plausible = (F.col("due_date") > F.col("encounter_datetime")) & (
         F.col("due_date") <= F.col("encounter_datetime") + day * longest_supply_days
     )
-    visits = pickups.join(due_dates, "encounter_id", "left").groupBy("patient_id", "encounter_datetime").agg(
-        F.max(F.when(plausible, F.col("due_date"))).alias("due_date")
-    )
-    now = pickups.agg(F.max("encounter_datetime")).first()[0]
+    visits = pickups.withColumn("encounter_datetime", taken).join(due_dates, "encounter_id", "left").groupBy(
+        "patient_id", "encounter_datetime"
+    ).agg(
+        F.max(F.when(plausible, F.col("due_date"))).alias("due_date"), F.max("due_date").isNotNull().alias("has_date")
+    ).withColumn("due_date", F.coalesce(
+        "due_date", F.when(F.col("has_date"), F.col("encounter_datetime") + day * usual_supply_days)
+    )).drop("has_date")
+    now = pickups.agg(F.max("date_created")).first()[0]
     followed = successor(
         visits, ["patient_id"], F.to_date("encounter_datetime"), ["encounter_datetime"], ["encounter_datetime"]
     ).withColumn("overdue_from", F.col("due_date") + day * grace_days)

@@ -40,6 +40,17 @@ def test_research_extract_hides_who_and_when(tables):
     assert hmac.new(long.encode(), b"1", hashlib.sha256).hexdigest() in other and not other & set(key.values())
 
 
+def test_the_research_secret_is_in_no_plan(tables):
+    t = tables(patient=[{"patient_id": 1}], obs=[{"obs_id": 1, "person_id": 1, "concept_id": 5089}])
+    extract = datasets.research_extract(t, "open sesame")
+    extract.collect()
+    plan = extract._jdf.queryExecution().toString().lower()
+    padded = [bytes(b ^ pad for b in b"open sesame") for pad in (0x36, 0x5C)]
+    for found in [b"open sesame", *padded]:
+        assert found.hex() not in plan and found.decode("latin-1").lower() not in plan
+        assert ", ".join(str(b) for b in found) not in plan
+
+
 def test_timeline_orders_events_with_undated_ones_last(tables):
     t = tables(encounter=[_visit(5, 1, 6, None), _visit(4, 1, 18, "2018-02-01", None), _visit(3, 1, 6, "2018-02-01"),
                           _visit(2, 1, 6, "2018-03-01"), _visit(1, 1, 6, "2018-01-01", voided=1), _visit(6, 2, 6, None)])

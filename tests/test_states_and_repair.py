@@ -185,17 +185,17 @@ def test_visit_types_first_followup(tables, spark):
 
 
 def test_mapping_file_parses(spark, scratch_dir):
-    # A lookup file in the stored format, written for the test.
-    text = "encounterTypeId:visitTypeId\n12:1, PTV: PRE-NATAL SEGUIMENTO:SEGUIMENTO PTV\n\n" \
-           " 6:5, S.TARV: ADULTO SEGUIMENTO:PRIMEIRO SEGUIMENTO S.TARV ----\n28:1 , CCU:RASTREIO :SEGUIMENTO PTV\n\n"
+    # A lookup file with made-up codes and labels.
+    text = "encounterTypeId:visitTypeId\n71:4, CLINIC: EYES:FOLLOW-UP\n\n" \
+           " 72:9, CLINIC: TEETH: CHECK:FIRST VISIT ----\n73:1 , WARD:NIGHT :ROUND\n\n"
     path = f"{scratch_dir}/mapping.txt"
     with open(path, "w", encoding="utf-8") as fh:
         fh.write(text)
     rows = sorted(tuple(r) for r in read_visit_mapping(spark, path).collect())
     assert rows == [
-        (6, 5, "S.TARV: ADULTO SEGUIMENTO", "PRIMEIRO SEGUIMENTO S.TARV"),
-        (12, 1, "PTV: PRE-NATAL SEGUIMENTO", "SEGUIMENTO PTV"),
-        (28, 1, "CCU:RASTREIO", "SEGUIMENTO PTV"),
+        (71, 4, "CLINIC: EYES", "FOLLOW-UP"),
+        (72, 9, "CLINIC: TEETH: CHECK", "FIRST VISIT"),
+        (73, 1, "WARD:NIGHT", "ROUND"),
     ]
     assert standard_visit_mapping(spark).count() == 27
 

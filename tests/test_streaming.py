@@ -7,6 +7,7 @@ into a landing folder made for the test.
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortspark.operators import repair
 from cohortspark.sources.sinks import read_batches, read_snapshot
 from cohortspark.sources.tables import read_table
+from cohortspark.streaming import jobs as stream_jobs
 from cohortspark.streaming import streams
 
 
@@ -108,8 +110,9 @@ def test_late_older_entry_takes_over_as_first(spark, scratch_dir):
 def _pickups(spark, visits):
     """Made-up live pickups (encounter, patient, day, due day or None), and their due dates."""
     at = datetime.fromisoformat
-    pickups = spark.createDataFrame([(e, p, at(d)) for e, p, d, _ in visits],
-                                    "encounter_id long, patient_id long, encounter_datetime timestamp_ntz")
+    pickups = spark.createDataFrame(
+        [(e, p, at(d), min(at(d), datetime(2018, 12, 31))) for e, p, d, _ in visits],
+        "encounter_id long, patient_id long, encounter_datetime timestamp_ntz, date_created timestamp_ntz")
     due = spark.createDataFrame([(e, at(d)) for e, _, _, d in visits if d], "encounter_id long, due_date timestamp_ntz")
     return pickups, due
 
@@ -137,7 +140,10 @@ def test_each_pickup_sets_its_own_date(spark):
         (1, "2018-01-15", "2018-02-19")]
     # A pickup without a due date is a return all the same.
     assert _missed(spark, [(1, 1, "2018-01-01", "2018-02-01"), (2, 1, "2018-02-01", None), now]) == []
-    # A due date mistyped as 2108 does not silence the patient for good.
+    # A visit date mistyped as 2108 makes nobody overdue: patient 1 has drugs until the end of the year.
+    assert _missed(spark, [(1, 1, "2018-12-01", "2018-12-31"), (2, 2, "2108-01-01", None), now]) == []
+    # A due date mistyped as 2108 silences nobody: drugs usually last 30 days.
+    assert _missed(spark, [(1, 1, "2018-01-01", "2108-02-01"), now]) == [(1, "2018-01-01", "2018-02-04")]
     assert _missed(spark, [(1, 1, "2018-01-01", "2108-02-01"), (2, 1, "2018-02-01", "2018-03-01"), now]) == [
         (1, "2018-02-01", "2018-03-05")]
 
@@ -158,3 +164,27 @@ def test_missed_pickups_do_not_depend_on_deliveries(spark, small_extract, scratc
 
     whole = run(f"{scratch_dir}/whole", [enc])
     assert whole and run(f"{scratch_dir}/split", thirds) == whole
+
+
+STREAMS = [stream_jobs.stream_obs_ingest, stream_jobs.stream_encounter_daily_counts,
+           stream_jobs.stream_duplicate_pickup_alerts, stream_jobs.stream_missed_pickup_monitor]
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_folders_of_part_files_and_replaced_files_are_read(spark, small_extract, scratch_dir, job):
+    names = ["encounter", "obs", "patient", "patient_program", "patient_state"]
+    for name in names:
+        read_table(spark, small_extract, name).repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    rows = lambda df: sorted(map(str, df.collect()))
+    whole = rows(job(spark, small_extract))
+    assert whole and rows(job(spark, scratch_dir)) == whole
+    # The next extract comes under the old names, with fewer rows.
+    for name in ("encounter", "obs"):
+        kept = read_table(spark, small_extract, name).filter(F.col(f"{name}_id") % 3 > 0)
+        kept.coalesce(1).write.parquet(f"{scratch_dir}/next/{name}.parquet")
+        part, old = (sorted(Path(f"{scratch_dir}/{at}{name}.parquet").glob("part-*")) for at in ("next/", ""))
+        for file in old:
+            file.write_bytes(part[0].read_bytes())
+            file.with_name(f".{file.name}.crc").unlink()
+    again = rows(job(spark, scratch_dir))
+    assert again and again != whole
