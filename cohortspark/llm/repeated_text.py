@@ -38,7 +38,7 @@ ANCHOR_BITS = 44        # kept of an anchor's hash; anchors that share them are
 COUNT_BITS = 9          # of a place, for the number of windows in a row
 KNOWN, SPLIT = -1, -2     # in place of an anchor: known to repeat; compare window by window
 MOST_ROWS = 1 << 16     # of one anchor that are compared together
-BATCH_ANCHORS = 1 << 21  # settled together before they are shuffled
+BATCH_ANCHORS = 1 << 20  # settled together before they are shuffled
 WINDOWS = 1 << 18       # suffixes sorted at once, unless one anchor has more
 PLACES = ["hash", "key", "content", "place"]
 
