@@ -222,3 +222,35 @@ def monthly_art_report(
     return present.unionByName(gone).groupBy("location_id", "month").agg(
         *[F.count_if(F.col(name)).alias(f"n_{name}") for name in ("on_art", "gained", "new", "lost", "exited")]
     )
+
+
+def treatment_outcomes(t: Tables, at: datetime, codes: Codes = CODES) -> DataFrame:
+    """What became of everyone who picked up drugs at a facility up to ``at``: one outcome per facility and patient.
+
+    The first that applies: ``died`` (by the person row or an exit state), ``on_art`` here, on ART ``elsewhere``, ``transferred``,
+    ``suspended`` or ``abandoned`` by an exit state at the facility, else ``lost``.
+    """
+    key, p = cohorts.KEY, Period(None, at, None)
+    transferred, suspended, abandoned, died = codes.art_exit_states
+    here = cohorts.current_on_art(t, p, codes=codes).select(*key)
+    # The only facility where a patient is on ART, or any two: enough to tell whether there is another one.
+    anywhere = here.groupBy("patient_id").agg(F.min("location_id").alias("_one"), F.max("location_id").alias("_other"))
+    exits = cohorts.open_exits(t, p, codes).groupBy(*key).agg(
+        *[F.max(F.col("state") == state).alias(name) for name, state in (
+            ("_transferred", transferred), ("_suspended", suspended), ("_abandoned", abandoned), ("_died", died))]
+    )
+    deaths = t.person.filter((F.col("dead") == 1) & (F.col("death_date").cast("timestamp_ntz") <= ts(at))).select(
+        F.col("person_id").alias("patient_id"), F.lit(True).alias("_dead")
+    )
+    people = (
+        cohorts.first_pickup(t, p, codes).select(*key)
+        .join(here.withColumn("_here", F.lit(True)), key, "left")
+        .join(anywhere, "patient_id", "left").join(exits, key, "left").join(deaths, "patient_id", "left")
+    )
+    elsewhere = (F.col("_one") != F.col("location_id")) | (F.col("_other") != F.col("location_id"))
+    outcome = (
+        F.when(F.col("_dead") | F.col("_died"), "died").when(F.col("_here"), "on_art").when(elsewhere, "elsewhere")
+        .when(F.col("_transferred"), "transferred").when(F.col("_suspended"), "suspended")
+        .when(F.col("_abandoned"), "abandoned").otherwise("lost")
+    )
+    return people.select(*key, outcome.alias("outcome"))

@@ -58,3 +58,47 @@ def visit_type_monthly_counts(encounter: DataFrame, mapping: DataFrame) -> DataF
     return typed.groupBy(
         "location_id", month_start(F.col("encounter_datetime")).alias("month"), "visit_type"
     ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def visits_for_encounters(encounter: DataFrame, visit: DataFrame) -> DataFrame:
+    """A visit for every live, dated encounter whose visit is missing or unknown.
+
+    The encounter joins the patient's live visit of that day with the lowest id. Without one, it shares a new visit
+    (``created``) with the patient's other such encounters of that day. A new visit starts with the earliest of them, at its
+    facility. Its id is the highest visit id in use plus the lowest encounter id of the group, counted from 1: no two
+    groups share an encounter, so no two visits share an id, and a repeated run gives the same ones.
+    """
+    dated = encounter.filter((F.col("voided") == 0) & F.col("encounter_datetime").isNotNull())
+    # Encounters without any visit id don't take part in the join, where they would all meet in one task.
+    unknown = dated.filter(F.col("visit_id").isNotNull()).join(visit.select("visit_id"), "visit_id", "left_anti")
+    open_rows = dated.filter(F.col("visit_id").isNull()).unionByName(unknown).select(
+        "encounter_id", "patient_id", F.to_date("encounter_datetime").alias("day"), "encounter_datetime", "location_id"
+    )
+    known = visit.filter(F.col("voided") == 0).groupBy("patient_id", F.to_date("date_started").alias("day")).agg(
+        F.min(F.struct("visit_id", "date_started")).alias("known")
+    )
+    used = visit.select("visit_id").unionByName(encounter.select("visit_id")).agg(F.max("visit_id")).first()[0] or 0
+    lowest = encounter.agg(F.min("encounter_id")).first()[0] or 0
+    days = open_rows.groupBy("patient_id", "day").agg(
+        F.min("encounter_id").alias("first_id"),
+        F.min(F.struct("encounter_datetime", "encounter_id", "location_id")).alias("earliest"),
+    ).join(known, ["patient_id", "day"], "left").select(
+        "patient_id", "day",
+        F.coalesce("known.visit_id", F.col("first_id") + F.lit(max(used, 0) + 1 - lowest)).alias("visit_id"),
+        F.col("known").isNull().alias("created"),
+        F.coalesce("known.date_started", "earliest.encounter_datetime").alias("date_started"),
+        F.when(F.col("known").isNull(), F.col("earliest.location_id")).alias("location_id"),
+    )
+    return open_rows.select("encounter_id", "patient_id", "day").join(days, ["patient_id", "day"]).select(
+        "encounter_id", "visit_id", "created", "date_started", "patient_id", "location_id"
+    )
+
+
+def with_backfilled_visits(encounter: DataFrame, visit: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The encounter table with the visit ids of :func:`visits_for_encounters`, and the visit table with the new visits."""
+    assigned = found.select("encounter_id", F.col("visit_id").alias("_found"))
+    encounters = encounter.join(assigned, "encounter_id", "left").withColumn("visit_id", F.coalesce("_found", "visit_id"))
+    new = found.filter("created").select("visit_id", "patient_id", "date_started", "location_id").distinct().select(
+        "*", F.lit(0).alias("voided"), F.localtimestamp().cast("timestamp_ntz").alias("date_created")
+    )
+    return encounters.select(*encounter.columns), visit.unionByName(new, allowMissingColumns=True)

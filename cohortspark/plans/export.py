@@ -59,12 +59,12 @@ def load_extract(
         stored = publish(rows, f"{target_root.rstrip('/')}/{name}")
         return name, stored.count()
 
-    counts = _concurrently(land, list(readable))
+    counts = concurrently(land, list(readable))
     summary = spark.createDataFrame(counts, "table STRING, rows BIGINT")
     return summary, errors
 
 
-def _concurrently(fn, items: list, workers: int = 4) -> list:
+def concurrently(fn, items: list, workers: int = 4) -> list:
     """Run independent Spark jobs (one per item) from a few driver threads.
 
     Each job is still distributed; the threads only keep the cluster busy
@@ -153,5 +153,5 @@ def write_export(result: ExportResult, target_root: str) -> ExportResult:
         "duplicate_identifiers",
         "remaining_duplicates",
     ]
-    stored = _concurrently(lambda name: publish(getattr(result, name), f"{root}/{name}"), names)
+    stored = concurrently(lambda name: publish(getattr(result, name), f"{root}/{name}"), names)
     return ExportResult(**dict(zip(names, stored)))

@@ -27,10 +27,13 @@ from cohortspark.operators import (
     datasets,
     demographics,
     identity,
+    merging,
     pathways,
     quality,
     repair,
+    reporting,
     risk,
+    sketches,
     states,
     visits,
 )
@@ -411,6 +414,24 @@ def indicator_cube(spark: SparkSession, tables_dir: str, at: datetime = REPORT_D
     return analytics.indicator_cube(_tables(spark, tables_dir), at)
 
 
+def patient_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients seen per year at either and at both of two facilities, estimated from stored monthly summaries.
+
+    The summaries are the table ``patient_sketches``; see :mod:`cohortspark.operators.sketches` for other questions.
+    """
+    return sketches.shared_patients(_stored(spark, sketches.patient_sketches(_tables(spark, tables_dir)), "patient_sketches"))
+
+
+def reporting_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a facility's data entry changed abruptly and for good."""
+    return reporting.reporting_breaks(_tables(spark, tables_dir))
+
+
+def treatment_outcomes(spark: SparkSession, tables_dir: str, at: datetime = REPORT_DATE) -> DataFrame:
+    """The outcome, at the report date, of everyone who ever picked up drugs at a facility."""
+    return continuity.treatment_outcomes(_tables(spark, tables_dir), at)
+
+
 # Visit types ------------------------------------------------------------------------
 
 
@@ -568,6 +589,30 @@ def cascade_void_obs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select("obs_id", "encounter_id", "voided")
 
 
+def backfill_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visit found or made for each encounter without one; writes both tables with these visits."""
+    t, root = _tables(spark, tables_dir), f"{output_root(spark)}/backfill_visits"
+    found = publish(visits.visits_for_encounters(t.encounter, t.visit), f"{root}/found")
+    encounter, visit = visits.with_backfilled_visits(t.encounter, t.visit, found)
+    publish(encounter, f"{root}/encounter")
+    publish(visit, f"{root}/visit")
+    return found.select("encounter_id", "visit_id", "created", "date_started")
+
+
+def merge_duplicate_patients(spark: SparkSession, tables_dir: str, clusters: DataFrame | None = None) -> DataFrame:
+    """Merge the records of each confirmed cluster into one; rows moved per table and absorbed id.
+
+    ``clusters`` (patient_id, cluster_id) are those that a reviewer has confirmed; by default all that share a national id.
+    All ten tables are written anew, see :func:`cohortspark.operators.merging.merge_records`.
+    """
+    t, root = _tables(spark, tables_dir), f"{output_root(spark)}/merge_duplicate_patients"
+    if clusters is None:
+        clusters = identity.patient_identity_clusters(t)
+    absorbed = publish(merging.absorbed_records(t, clusters), f"{root}/absorbed")
+    export.concurrently(lambda table: publish(table[1], f"{root}/{table[0]}"), list(merging.merge_records(t, absorbed).items()))
+    return _stored(spark, merging.moved_rows(t, absorbed), "merge_duplicate_patients/moved")
+
+
 def stamp_export_properties(
     spark: SparkSession,
     tables_dir: str,

@@ -67,3 +67,17 @@ def stream_missed_pickup_monitor(spark: SparkSession, tables_dir: str) -> DataFr
     ).select("encounter_id", F.col("value_datetime").alias("due_date"))
     exited = cohorts.exited_art_program(t, OPEN_EXITS).select("patient_id").distinct()
     return publish(streams.missed_pickups(spark.read.parquet(f"{root}/pickups"), due_dates, exited), f"{root}/alerts")
+
+
+def stream_answered_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits joined with their answers as both arrive; visits still without answers have one row without."""
+    root = delivery_state_dir(
+        spark, "answered_visits", tables_dir, streams.delivered(tables_dir, "{encounter,obs}")
+    )
+    source = streams.table_stream(spark, tables_dir, "encounter", max_files_per_trigger=1)
+    answers = streams.table_stream(spark, tables_dir, "obs", max_files_per_trigger=1)
+    _run(streams.pair_visits_with_answers(source, answers, f"{root}/pairs", f"{root}/pairs_checkpoint"))
+    _run(streams.land_visits(source, f"{root}/visits", f"{root}/visits_checkpoint"))
+    visits = spark.read.schema(streams.VISIT_SCHEMA).parquet(f"{root}/visits")
+    pairs = spark.read.schema(f"{streams.VISIT_SCHEMA}, obs_id long, concept_id int").parquet(f"{root}/pairs")
+    return publish(streams.answered_visits(visits, pairs), f"{root}/table")

@@ -51,6 +51,18 @@ STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _start_with_state_on_disk(
+    spark: SparkSession, writer, checkpoint_dir: str, available_now: bool, processing_time: str | None
+) -> StreamingQuery:
+    """Start a query whose state grows with the tables: RocksDB keeps it on disk and not in executor memory."""
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB_STORE)
+    try:
+        return _start(writer, checkpoint_dir, available_now, processing_time)
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
+
+
 def ingest_obs(
     obs_stream: DataFrame,
     table_dir: str,
@@ -66,13 +78,7 @@ def ingest_obs(
     """
     fresh = obs_stream.dropDuplicates(["obs_id"])
     writer = fresh.writeStream.format("parquet").option("path", table_dir).outputMode("append")
-    conf = obs_stream.sparkSession.conf
-    before = conf.get(STATE_STORE_CONF)
-    conf.set(STATE_STORE_CONF, ROCKSDB_STORE)
-    try:
-        return _start(writer, checkpoint_dir, available_now, processing_time)
-    finally:
-        conf.set(STATE_STORE_CONF, before)
+    return _start_with_state_on_disk(obs_stream.sparkSession, writer, checkpoint_dir, available_now, processing_time)
 
 
 # Daily visit counts ---------------------------------------------------------------------
@@ -253,3 +259,57 @@ def missed_pickups(
     return missed.join(exited, "patient_id", "left_anti").select(
         "patient_id", F.col("encounter_datetime").alias("last_pickup"), "due_date", "overdue_from"
     )
+
+
+# Visits with their answers ---------------------------------------------------------------
+
+VISIT_COLUMNS = ("encounter_id", "patient_id", "encounter_type", "encounter_datetime")
+VISIT_SCHEMA = "encounter_id long, patient_id long, encounter_type int, encounter_datetime timestamp_ntz"
+
+
+def _live_visits(encounter_stream: DataFrame) -> DataFrame:
+    return encounter_stream.filter(F.col("voided") == 0).select(*VISIT_COLUMNS)
+
+
+def land_visits(
+    encounter_stream: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Append every live visit to the table at ``table_dir`` as it arrives."""
+    writer = _live_visits(encounter_stream).writeStream.format("parquet").option("path", table_dir)
+    return _start(writer.outputMode("append"), checkpoint_dir, available_now, processing_time)
+
+
+def pair_visits_with_answers(
+    encounter_stream: DataFrame,
+    obs_stream: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Append each live answer with its live visit to the table at ``table_dir``, once both have arrived.
+
+    There is no watermark, as answers may follow their visit, or come before it, by any time. So both sides stay
+    in the join's state, which holds the few columns of the result and is kept on disk. Copies of an answer or
+    a visit that arrive later add nothing.
+    """
+    answers = obs_stream.filter((F.col("voided") == 0) & F.col("encounter_id").isNotNull()).select(
+        "encounter_id", "obs_id", "concept_id"
+    )
+    pairs = _live_visits(encounter_stream).join(answers, "encounter_id").dropDuplicates(["obs_id"])
+    writer = pairs.writeStream.format("parquet").option("path", table_dir).outputMode("append")
+    return _start_with_state_on_disk(encounter_stream.sparkSession, writer, checkpoint_dir, available_now, processing_time)
+
+
+def answered_visits(visits: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Every visit that has arrived with its answers, or one row without an answer if none has arrived.
+
+    An outer join in the stream would have to give up waiting at some time and write a row that a late answer
+    disproves. Here visits without answers are found when the table is read, so that such a row can't remain.
+    """
+    waiting = visits.dropDuplicates(["encounter_id"]).join(pairs.select("encounter_id"), "encounter_id", "left_anti")
+    return pairs.select(*VISIT_COLUMNS, "obs_id", "concept_id").unionByName(waiting, allowMissingColumns=True)

@@ -13,7 +13,8 @@ from cohortspark.plans.reference_sql import reference_sql, reference_sql_names
 from cohortspark.streaming import jobs as stream_jobs
 from oracle import compare, duckdb_over
 
-STREAMING = {"stream_obs_ingest", "stream_encounter_daily_counts", "stream_duplicate_pickup_alerts"}
+STREAMING = {"stream_obs_ingest", "stream_encounter_daily_counts", "stream_duplicate_pickup_alerts",
+             "stream_answered_visits"}
 NAMES = reference_sql_names()
 
 
