@@ -67,7 +67,7 @@ def _clean_text(c: Column) -> Column:
     return F.regexp_replace(F.translate(F.upper(F.trim(c)), ACCENTED, PLAIN), r"\s+", " ")
 
 
-def _phone_digits(c: Column) -> Column:
+def phone_digits(c: Column) -> Column:
     """The last nine digits of a phone number, or NULL with fewer than nine digits."""
     digits = F.regexp_replace(c, r"[^0-9]", "")
     return F.when(F.length(digits) >= 9, F.substring(digits, -9, 9))
@@ -99,7 +99,7 @@ def person_match_keys(t: Tables, codes: Codes = CODES) -> DataFrame:
     ).filter(F.col("place") != "|")
     phones = live(t.person_attribute).filter(
         F.col("person_attribute_type_id").isin(codes.phone_attribute, codes.second_phone_attribute)
-    ).select("person_id", _phone_digits(F.col("value")).alias("phone")).filter(F.col("phone").isNotNull())
+    ).select("person_id", phone_digits(F.col("value")).alias("phone")).filter(F.col("phone").isNotNull())
     nids = _nid_holders(t, codes).select(F.col("patient_id").alias("person_id"), "nid")
 
     # Names that sound alike share their codes, so a misspelt name still meets the right one.

@@ -27,6 +27,7 @@ from cohortspark.operators import (
     datasets,
     demographics,
     identity,
+    matching,
     merging,
     pathways,
     quality,
@@ -506,6 +507,11 @@ def duplicate_person_candidates(spark: SparkSession, tables_dir: str) -> DataFra
     return identity.duplicate_person_candidates(_tables(spark, tables_dir))
 
 
+def match_incoming_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People from another facility who are registered here already, misspelt names included."""
+    return matching.match_incoming_persons(_tables(spark, tables_dir))
+
+
 def missed_pickup_risk_model(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """Train on pickups up to the report end; score patients on ART at every facility.
 

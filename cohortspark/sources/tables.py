@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     DoubleType,
@@ -93,7 +94,16 @@ SCHEMAS["visit"] = _schema(
     ("visit_id", LONG), ("patient_id", LONG), ("date_started", TS), ("date_stopped", TS), ("location_id", INT),
     ("voided", INT), ("date_created", TS),
 )
-OPTIONAL = ("visit",)
+
+# People registered at another facility. Their attributes come with them.
+SCHEMAS["incoming_person"] = StructType([
+    *SCHEMAS["person"].fields,
+    StructField("attributes", ArrayType(_schema(
+        ("person_attribute_id", LONG), ("person_attribute_type_id", INT), ("value", STR), ("voided", INT),
+    )), True),
+])
+SCHEMAS["incoming_person_name"] = SCHEMAS["person_name"]
+OPTIONAL = ("visit", "incoming_person", "incoming_person_name")
 
 # Settings of the facility's system. Exports stamp them and keep their own copy.
 SCHEMAS["global_property"] = _schema(

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortspark.operators import identity, merging, reporting, sketches, visits
+from cohortspark.operators import identity, matching, merging, reporting, sketches, visits
 from cohortspark.sources.tables import SCHEMAS, Tables
 from cohortspark.streaming import streams
 
@@ -41,6 +41,48 @@ def test_merge_moves_everything_to_the_lowest_live_record(tables, spark):
     assert merging.absorbed_records(again, identity.patient_identity_clusters(again)).count() == 0
 
 
+def _distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_incoming_people_match_like_all_pairs(tables):
+    # Made-up names over three letters, so that many are near each other, some very short.
+    rng = random.Random(5)
+
+    def people(first: int, n: int) -> list[tuple]:
+        return [(first + i, "".join(rng.choices("abc", k=rng.randint(1, 4))), "".join(rng.choices("abc", k=rng.randint(1, 4))),
+                 rng.choice(["2000-01-01", "2001-01-01", "1900-01-01", None]), rng.choice(["841234567", "+258 84-123-4567", "123", None]))
+                for i in range(n)]
+
+    here, incoming = people(1, 60), people(100, 60)
+    names = [[{"person_name_id": p, "person_id": p, "given_name": g, "family_name": f} for p, g, f, *_ in side] for side in (here, incoming)]
+    t = tables(
+        person=[{"person_id": p, "birthdate": b} for p, _, _, b, _ in here], person_name=names[0], incoming_person_name=names[1],
+        person_attribute=[{"person_attribute_id": p, "person_id": p, "person_attribute_type_id": 9, "value": v} for p, *_, v in here],
+        incoming_person=[{"person_id": p, "birthdate": b, "attributes": [(p, 8, v, 0), (p, 9, "849999999", 1)]} for p, _, _, b, v in incoming],
+    )
+    want = {}
+    for a, b in itertools.product(incoming, here):
+        distance = _distance(a[1] + a[2], b[1] + b[2])
+        born = a[3] == b[3] and a[3] not in (None, "1900-01-01")
+        phone = all(len(x[4] or "") >= 9 for x in (a, b))
+        if distance <= 2 and (born or phone):
+            want[a[0], b[0]] = (distance, born, phone)
+    got = {(r[0], r[1]): tuple(r[2:]) for r in matching.match_incoming_persons(t).collect()}
+    assert got == want and len(want) > 100
+
+
+def test_names_lose_case_space_and_accents(spark):
+    rows = spark.createDataFrame([("JO\u00c3O ", "da Concei\u00e7\u00e3o"), ("Ana", " \t"), (None, "Sitoe")], "a string, b string")
+    got = [r[0] for r in rows.select(matching.full_name(F.col("a"), F.col("b"))).collect()]
+    assert got == ["joaodaconceicao", None, None]
+
+
 def test_backfilled_visits_leave_nothing_to_find(tables, spark):
     seen = [
         # encounter, patient, time, visit
