@@ -40,7 +40,8 @@ def void_duplicate_visits(encounter: DataFrame, types: Sequence[int]) -> VoidRes
 
     Several types are repaired in one pass; visits of other types are never
     voided, even when they share patient and time with a repaired one. Rerunning
-    on the output changes nothing.
+    on the output changes nothing. The ids to void are found once, from visits of these types alone, and
+    checkpointed; every repaired table derives from them.
     """
     candidates = encounter.filter(
         (F.col("voided") == 0)
@@ -54,13 +55,12 @@ def void_duplicate_visits(encounter: DataFrame, types: Sequence[int]) -> VoidRes
         .filter(F.col("_n") >= 2)
         .drop("_n")
     )
-    marked = encounter.join(keep, DUP_KEY, "left")
-    newly = (F.col("voided") == 0) & F.col("_keep").isNotNull() & (F.col("encounter_id") < F.col("_keep"))
-    flagged = marked.withColumn("_new", newly)
-    out = flagged.withColumn("voided", F.when(F.col("_new"), F.lit(1)).otherwise(F.col("voided")))
+    surplus = candidates.join(keep, DUP_KEY).filter(F.col("encounter_id") < F.col("_keep"))
+    newly_voided = surplus.select("encounter_id").distinct().checkpoint()
+    marked = encounter.join(newly_voided.withColumn("_new", F.lit(1)), "encounter_id", "left")
     return VoidResult(
-        encounter=out.select(encounter.columns),
-        newly_voided=flagged.filter(F.col("_new")).select("encounter_id"),
+        encounter=marked.withColumn("voided", F.coalesce("_new", "voided")).select(encounter.columns),
+        newly_voided=newly_voided,
     )
 
 
