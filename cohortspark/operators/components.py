@@ -14,16 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _with_smallest(edges: DataFrame, end: str, smallest: DataFrame, how: str) -> DataFrame:
+    """Add to each edge the smallest neighbour ``m`` of one of its ends.
+
+    Nodes are wrapped for the join. Spark then shuffles ``smallest`` for it instead of joining it where it was
+    aggregated, and only such a join has the edges of a very common node split over many tasks.
+    """
+    return edges.join(smallest.select(F.struct("u").alias("_at"), "m"), F.struct(F.col(end).alias("u")) == F.col("_at"), how)
+
+
 def _rewire(edges: DataFrame, larger: bool) -> DataFrame:
     """One star step over edges (u, v) with u > v; returns edges of the same form."""
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
     if larger:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        smallest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-        # Each edge (u, v) is seen from its smaller end v: u moves to v's smallest neighbour.
-        moved = edges.join(smallest.withColumnRenamed("u", "v"), "v").select("u", F.col("m").alias("v"))
+        # Each edge (u, v) is seen from its smaller end v: u moves to v's smallest neighbour, or stays if v has no smaller one.
+        moved = _with_smallest(edges, "v", smallest, "left").select("u", F.coalesce("m", "v").alias("v"))
     else:
-        smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
-        moved = edges.join(smallest, "u").filter(F.col("v") != F.col("m")).select(
+        moved = _with_smallest(edges, "u", smallest, "inner").filter(F.col("v") != F.col("m")).select(
             F.col("v").alias("u"), F.col("m").alias("v")
         ).unionByName(smallest.withColumnRenamed("m", "v"))
     return moved.distinct()
