@@ -45,6 +45,15 @@ def test_links_and_components_match_brute_force(spark, block):
     assert got == _brute_force(rows, 0.9)
 
 
+def test_rows_that_share_an_id_keep_their_own_links(spark):
+    # Made-up vectors: id 5 stands for three different ones, and one of them occurs twice.
+    a, near_a, b, near_b, c = [1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 1.0, 0.0], [0.0, 1.0, 0.1], [0.0, 0.0, 1.0]
+    rows = [(5, a), (9, near_a), (8, near_a), (5, b), (7, near_b), (5, c), (5, c), (3, [-1.0, 0.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted(map(tuple, similar_vectors(table).collect()))
+    assert got == [(3, 0, 3), (5, 1, 5), (5, 1, 5), (5, 1, 5), (5, 2, 5), (7, 1, 5), (8, 2, 5), (9, 2, 5)]
+
+
 def test_nothing_to_link(spark):
     table = spark.createDataFrame([(1, None), (2, [0.0])], "vec_id long, embedding array<float>")
     assert sorted(map(tuple, similar_vectors(table).collect())) == [(1, 0, 1), (2, 0, 2)]
