@@ -23,6 +23,7 @@ from cohortspark.operators import (
     anonymity,
     changes,
     cohorts,
+    comparison,
     continuity,
     datasets,
     demographics,
@@ -512,6 +513,11 @@ def match_incoming_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.match_incoming_persons(_tables(spark, tables_dir))
 
 
+def matched_cohorts(spark: SparkSession, tables_dir: str, at: datetime = REPORT_DATE) -> DataFrame:
+    """Every patient who left ART, per facility, with a similar patient who stayed."""
+    return _stored(spark, comparison.matched_cohorts(_tables(spark, tables_dir), at), "matched_cohorts")
+
+
 def missed_pickup_risk_model(spark: SparkSession, tables_dir: str, period: Period = CONTACT_LIST_PERIOD) -> DataFrame:
     """Train on pickups up to the report end; score patients on ART at every facility.
 
