@@ -31,16 +31,16 @@ def _run(query) -> None:
 
 def stream_obs_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land observation deliveries once per id; returns the observation table."""
-    root = delivery_state_dir(spark, "obs_ingest", tables_dir, streams.delivered(tables_dir, "obs"))
-    source = streams.table_stream(spark, tables_dir, "obs", max_files_per_trigger=1)
+    root = delivery_state_dir(spark, "landed_obs", tables_dir, streams.delivered(tables_dir, "obs"))
+    source = streams.table_stream(spark, tables_dir, "obs")
     _run(streams.ingest_obs(source, f"{root}/table", f"{root}/checkpoint"))
-    return spark.read.schema(SCHEMAS["obs"]).parquet(f"{root}/table")
+    return streams.landed_rows(spark, f"{root}/table", SCHEMAS["obs"])
 
 
 def stream_encounter_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running visit counts per facility, day and type; returns the current counts."""
     root = delivery_state_dir(spark, "encounter_daily_counts", tables_dir, streams.delivered(tables_dir, "encounter"))
-    source = streams.table_stream(spark, tables_dir, "encounter", max_files_per_trigger=1)
+    source = streams.table_stream(spark, tables_dir, "encounter")
     _run(streams.maintain_daily_counts(source, f"{root}/table", f"{root}/checkpoint"))
     return read_snapshot(spark, f"{root}/table")
 
@@ -48,7 +48,7 @@ def stream_encounter_daily_counts(spark: SparkSession, tables_dir: str) -> DataF
 def stream_duplicate_pickup_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts for repeated pickup entries as encounters arrive; returns the alerts table."""
     root = delivery_state_dir(spark, "duplicate_pickup_alerts", tables_dir, streams.delivered(tables_dir, "encounter"))
-    source = streams.table_stream(spark, tables_dir, "encounter", max_files_per_trigger=1)
+    source = streams.table_stream(spark, tables_dir, "encounter")
     _run(streams.alert_duplicate_pickups(source, f"{root}/table", f"{root}/checkpoint"))
     return streams.duplicate_pickup_alerts(spark, f"{root}/table")
 
@@ -59,7 +59,7 @@ def stream_missed_pickup_monitor(spark: SparkSession, tables_dir: str) -> DataFr
     Pickups are landed as they arrive; the alerts are then derived from all that have arrived.
     """
     root = delivery_state_dir(spark, "missed_pickup_monitor", tables_dir, streams.delivered(tables_dir, "encounter"))
-    source = streams.table_stream(spark, tables_dir, "encounter", max_files_per_trigger=1)
+    source = streams.table_stream(spark, tables_dir, "encounter")
     _run(streams.land_pickups(source, f"{root}/pickups", f"{root}/checkpoint"))
     t = Tables(spark, tables_dir)
     due_dates = live(t.obs).filter(
@@ -74,10 +74,10 @@ def stream_answered_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = delivery_state_dir(
         spark, "answered_visits", tables_dir, streams.delivered(tables_dir, "{encounter,obs}")
     )
-    source = streams.table_stream(spark, tables_dir, "encounter", max_files_per_trigger=1)
-    answers = streams.table_stream(spark, tables_dir, "obs", max_files_per_trigger=1)
+    source = streams.table_stream(spark, tables_dir, "encounter")
+    answers = streams.table_stream(spark, tables_dir, "obs")
     _run(streams.pair_visits_with_answers(source, answers, f"{root}/pairs", f"{root}/pairs_checkpoint"))
     _run(streams.land_visits(source, f"{root}/visits", f"{root}/visits_checkpoint"))
     visits = spark.read.schema(streams.VISIT_SCHEMA).parquet(f"{root}/visits")
-    pairs = spark.read.schema(f"{streams.VISIT_SCHEMA}, obs_id long, concept_id int").parquet(f"{root}/pairs")
+    pairs = streams.landed_rows(spark, f"{root}/pairs", streams.PAIR_SCHEMA)
     return publish(streams.answered_visits(visits, pairs), f"{root}/table")

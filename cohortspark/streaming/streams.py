@@ -1,38 +1,40 @@
 """Structured Streaming over arriving extract deliveries.
 
 Every query writes through a checkpoint folder, so a stopped or failed query
-restarts where it left off: Parquet file sinks commit each micro-batch once
-through their metadata log, and state (seen ids, running counts, per-key
-first visits) lives in the state store under the same checkpoint.
+restarts where it left off. A micro-batch that is replayed adds nothing twice: Parquet
+file sinks commit it once through their metadata log, and the other tables are compared
+with it or take its output by its number. Running counts live in the state store.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortspark.config import CODES, Codes
 from cohortspark.operators.timeline import successor
-from cohortspark.sources.sinks import read_batches, write_batch, write_snapshot
+from cohortspark.sources.sinks import exists, read_batches, write_batch, write_snapshot
 from cohortspark.sources.tables import SCHEMAS
 
+# Size of the files that one micro-batch takes. Each micro-batch has a fixed cost for its log, state and outputs.
+BATCH_BYTES = 1 << 30
+
 
 def delivered(folder: str, name: str) -> str:
     """The pattern of a table's deliveries in a folder."""
     return f"{folder.rstrip('/')}/{name}*.parquet"
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream of the files of one table arriving in ``folder``.
 
     ``<name>*.parquet`` may be files or folders of part files. They are read with the table's declared
-    schema, one or more files per micro-batch.
+    schema. A micro-batch takes waiting files up to ``batch_bytes`` together, and one file at least, so that
+    the number of micro-batches follows the amount of data and not the number of files.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(delivered(folder, name))
 
 
@@ -47,6 +49,7 @@ def _start(writer, checkpoint_dir: str, available_now: bool, processing_time: st
 
 # Observation ingest ----------------------------------------------------------------
 
+
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -63,6 +66,32 @@ def _start_with_state_on_disk(
         spark.conf.set(STATE_STORE_CONF, before)
 
 
+def landed_rows(spark: SparkSession, table_dir: str, schema) -> DataFrame:
+    """The rows that a stream has appended to a table so far; none before its first delivery."""
+    return spark.read.schema(schema).parquet(table_dir) if exists(spark, table_dir) else spark.createDataFrame([], schema)
+
+
+def _span(rows: DataFrame, column: str) -> Column | None:
+    """A condition for the range of a column's values; stored rows outside of it are skipped by their files' statistics."""
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    return None if low is None else F.col(column).between(low, high)
+
+
+def _append_new(rows: DataFrame, table_dir: str, key: str, near: Column | None) -> None:
+    """Append one row for each ``key`` that the table at ``table_dir`` doesn't have yet.
+
+    Rows with the same key in the table fulfil the condition ``near``. A batch that is replayed after a failure
+    adds what is missing and nothing twice.
+    """
+    spark, rows = rows.sparkSession, rows.repartition(key)
+    if near is not None and exists(spark, table_dir):
+        landed = spark.read.schema(rows.schema).parquet(table_dir).filter(near).select(key)
+        rows = rows.join(landed, key, "left_anti")
+    # Copies are numbered after the shuffle, with one sort; dropDuplicates would sort rows with texts before it too.
+    copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    rows.withColumn("_copy", copy).filter(F.col("_copy") == 1).drop("_copy").write.mode("append").parquet(table_dir)
+
+
 def ingest_obs(
     obs_stream: DataFrame,
     table_dir: str,
@@ -72,13 +101,15 @@ def ingest_obs(
 ) -> StreamingQuery:
     """Append each observation id once to the observation table at ``table_dir``.
 
-    The set of ids already landed is kept in the state store, so a copy that
-    arrives later, however late, adds nothing. Rows are never altered. The ids grow
-    with the table, so they are kept in RocksDB, on disk, and not in executor memory.
+    Each micro-batch is compared in bulk with the ids that have landed, so a copy that
+    arrives later, however late, adds nothing. Rows are never altered.
     """
-    fresh = obs_stream.dropDuplicates(["obs_id"])
-    writer = fresh.writeStream.format("parquet").option("path", table_dir).outputMode("append")
-    return _start_with_state_on_disk(obs_stream.sparkSession, writer, checkpoint_dir, available_now, processing_time)
+
+    def process(batch: DataFrame, _batch_id: int) -> None:
+        near = _span(batch, "obs_id") if exists(batch.sparkSession, table_dir) else None
+        _append_new(batch, table_dir, "obs_id", near)
+
+    return _start(obs_stream.writeStream.foreachBatch(process), checkpoint_dir, available_now, processing_time)
 
 
 # Daily visit counts ---------------------------------------------------------------------
@@ -265,6 +296,7 @@ def missed_pickups(
 
 VISIT_COLUMNS = ("encounter_id", "patient_id", "encounter_type", "encounter_datetime")
 VISIT_SCHEMA = "encounter_id long, patient_id long, encounter_type int, encounter_datetime timestamp_ntz"
+PAIR_SCHEMA = f"{VISIT_SCHEMA}, obs_id long, concept_id int"
 
 
 def _live_visits(encounter_stream: DataFrame) -> DataFrame:

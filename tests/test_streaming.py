@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortspark.operators import repair
-from cohortspark.sources.sinks import read_batches, read_snapshot
+from cohortspark.sources.sinks import delivery_state_dir, read_batches, read_snapshot
 from cohortspark.sources.tables import read_table
 from cohortspark.streaming import jobs as stream_jobs
 from cohortspark.streaming import streams
@@ -188,3 +188,17 @@ def test_folders_of_part_files_and_replaced_files_are_read(spark, small_extract,
             file.with_name(f".{file.name}.crc").unlink()
     again = rows(job(spark, scratch_dir))
     assert again and again != whole
+
+
+MICRO_BATCHES = [
+    (stream_jobs.stream_obs_ingest, "landed_obs", "obs", 1),
+]
+
+
+@pytest.mark.parametrize("job, state, names, queries", MICRO_BATCHES, ids=lambda v: getattr(v, "__name__", ""))
+def test_waiting_files_share_a_micro_batch(spark, small_extract, scratch_dir, job, state, names, queries):
+    for name in ("encounter", "obs"):
+        read_table(spark, small_extract, name).repartition(5).write.parquet(f"{scratch_dir}/{name}.parquet")
+    assert job(spark, scratch_dir).count()
+    root = delivery_state_dir(spark, state, scratch_dir, streams.delivered(scratch_dir, names))
+    assert len(list(Path(root).glob("*checkpoint/commits/[0-9]*"))) == queries
