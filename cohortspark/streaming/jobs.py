@@ -72,7 +72,7 @@ def stream_missed_pickup_monitor(spark: SparkSession, tables_dir: str) -> DataFr
 def stream_answered_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits joined with their answers as both arrive; visits still without answers have one row without."""
     root = delivery_state_dir(
-        spark, "answered_visits", tables_dir, streams.delivered(tables_dir, "{encounter,obs}")
+        spark, "paired_visits", tables_dir, streams.delivered(tables_dir, "{encounter,obs}")
     )
     source = streams.table_stream(spark, tables_dir, "encounter")
     answers = streams.table_stream(spark, tables_dir, "obs")

@@ -50,22 +50,6 @@ def _start(writer, checkpoint_dir: str, available_now: bool, processing_time: st
 # Observation ingest ----------------------------------------------------------------
 
 
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _start_with_state_on_disk(
-    spark: SparkSession, writer, checkpoint_dir: str, available_now: bool, processing_time: str | None
-) -> StreamingQuery:
-    """Start a query whose state grows with the tables: RocksDB keeps it on disk and not in executor memory."""
-    before = spark.conf.get(STATE_STORE_CONF)
-    spark.conf.set(STATE_STORE_CONF, ROCKSDB_STORE)
-    try:
-        return _start(writer, checkpoint_dir, available_now, processing_time)
-    finally:
-        spark.conf.set(STATE_STORE_CONF, before)
-
-
 def landed_rows(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     """The rows that a stream has appended to a table so far; none before its first delivery."""
     return spark.read.schema(schema).parquet(table_dir) if exists(spark, table_dir) else spark.createDataFrame([], schema)
@@ -325,16 +309,28 @@ def pair_visits_with_answers(
 ) -> StreamingQuery:
     """Append each live answer with its live visit to the table at ``table_dir``, once both have arrived.
 
-    There is no watermark, as answers may follow their visit, or come before it, by any time. So both sides stay
-    in the join's state, which holds the few columns of the result and is kept on disk. Copies of an answer or
-    a visit that arrive later add nothing.
+    Answers may follow their visit, or come before it, by any time. So the few columns of the result are kept
+    for all that has arrived, beside the checkpoint, and each micro-batch is joined in bulk with
+    the visits and answers in its range of ids. Copies of an answer or a visit that arrive later add nothing.
     """
+    arrived_dir = f"{checkpoint_dir.rstrip('/')}/arrived"
     answers = obs_stream.filter((F.col("voided") == 0) & F.col("encounter_id").isNotNull()).select(
-        "encounter_id", "obs_id", "concept_id"
+        "encounter_id", "obs_id", "concept_id", F.lit("answer").alias("kind")
     )
-    pairs = _live_visits(encounter_stream).join(answers, "encounter_id").dropDuplicates(["obs_id"])
-    writer = pairs.writeStream.format("parquet").option("path", table_dir).outputMode("append")
-    return _start_with_state_on_disk(encounter_stream.sparkSession, writer, checkpoint_dir, available_now, processing_time)
+    both = _live_visits(encounter_stream).withColumn("kind", F.lit("visit")).unionByName(answers, allowMissingColumns=True)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        added = write_batch(batch, arrived_dir, batch_id, ["kind"])
+        near = _span(spark.read.schema(VISIT_SCHEMA).parquet(added), "encounter_id")
+        if near is None:
+            return
+        arrived = read_batches(spark, arrived_dir, f"{PAIR_SCHEMA}, kind string").filter(near)
+        visits = arrived.filter(F.col("kind") == "visit").select(*VISIT_COLUMNS)
+        known = arrived.filter(F.col("kind") == "answer").select("encounter_id", "obs_id", "concept_id")
+        _append_new(visits.join(known, "encounter_id"), table_dir, "obs_id", near)
+
+    return _start(both.writeStream.foreachBatch(process), checkpoint_dir, available_now, processing_time)
 
 
 def answered_visits(visits: DataFrame, pairs: DataFrame) -> DataFrame:

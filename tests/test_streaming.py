@@ -192,6 +192,7 @@ def test_folders_of_part_files_and_replaced_files_are_read(spark, small_extract,
 
 MICRO_BATCHES = [
     (stream_jobs.stream_obs_ingest, "landed_obs", "obs", 1),
+    (stream_jobs.stream_answered_visits, "paired_visits", "{encounter,obs}", 2),
 ]
 
 
@@ -202,3 +203,33 @@ def test_waiting_files_share_a_micro_batch(spark, small_extract, scratch_dir, jo
     assert job(spark, scratch_dir).count()
     root = delivery_state_dir(spark, state, scratch_dir, streams.delivered(scratch_dir, names))
     assert len(list(Path(root).glob("*checkpoint/commits/[0-9]*"))) == queries
+
+
+def test_replayed_and_late_deliveries_are_paired_once(spark, small_extract, scratch_dir):
+    enc, obs = (read_table(spark, small_extract, name) for name in ("encounter", "obs"))
+    landing, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/ckpt"
+
+    def run():
+        sources = [streams.table_stream(spark, landing, name, batch_bytes=1) for name in ("encounter", "obs")]
+        streams.pair_visits_with_answers(*sources, f"{scratch_dir}/pairs", ckpt).awaitTermination()
+        streams.ingest_obs(sources[1], f"{scratch_dir}/obs", f"{ckpt}_obs").awaitTermination()
+
+    # Half of the answers come before their visits and half after; the last delivery repeats some.
+    for i in (0, 1):
+        _deliver(obs.filter(F.col("obs_id") % 2 == i), scratch_dir, "obs", i)
+        _deliver(enc.filter(F.col("encounter_id") % 2 == i), scratch_dir, "encounter", i)
+        run()
+    _deliver(obs.filter(F.col("obs_id") % 7 == 0), scratch_dir, "obs", 2)
+    run()
+    # Without its last commits, each query runs its last micro-batch again.
+    for folder in (ckpt, f"{ckpt}_obs"):
+        last = max(Path(folder, "commits").glob("[0-9]*"), key=lambda f: int(f.name))
+        last.unlink()
+        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+    run()
+    expected = enc.filter("voided = 0").join(
+        obs.filter("voided = 0").select("encounter_id", "obs_id").distinct(), "encounter_id").select("encounter_id", "obs_id")
+    pairs = spark.read.parquet(f"{scratch_dir}/pairs").select("encounter_id", "obs_id")
+    assert sorted(map(tuple, pairs.collect())) == sorted(map(tuple, expected.collect()))
+    landed = spark.read.parquet(f"{scratch_dir}/obs")
+    assert sorted(map(str, landed.collect())) == sorted(map(str, repair.dedupe_obs(obs).collect()))
