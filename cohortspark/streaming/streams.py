@@ -204,7 +204,8 @@ def alert_duplicate_pickups(
                 F.col("visit_month").isin(months)
             )
             alerts, added = resolve_repeats(rows, known)
-            write_batch(added, entries_dir, batch_id, ["visit_month"])
+            # A month's entries go to few tasks, since each task writes a file for every month that it has.
+            write_batch(added.hint("rebalance", "visit_month"), entries_dir, batch_id, ["visit_month"])
             write_batch(alerts, table_dir, batch_id)
         finally:
             rows.unpersist()

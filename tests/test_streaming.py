@@ -193,6 +193,7 @@ def test_folders_of_part_files_and_replaced_files_are_read(spark, small_extract,
 MICRO_BATCHES = [
     (stream_jobs.stream_obs_ingest, "landed_obs", "obs", 1),
     (stream_jobs.stream_answered_visits, "paired_visits", "{encounter,obs}", 2),
+    (stream_jobs.stream_duplicate_pickup_alerts, "duplicate_pickup_alerts", "encounter", 1),
 ]
 
 
