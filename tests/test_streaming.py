@@ -194,6 +194,7 @@ MICRO_BATCHES = [
     (stream_jobs.stream_obs_ingest, "landed_obs", "obs", 1),
     (stream_jobs.stream_answered_visits, "paired_visits", "{encounter,obs}", 2),
     (stream_jobs.stream_duplicate_pickup_alerts, "duplicate_pickup_alerts", "encounter", 1),
+    (stream_jobs.stream_encounter_daily_counts, "encounter_daily_counts", "encounter", 1),
 ]
 
 
