@@ -50,50 +50,53 @@ def flat_encounters(t: Tables, columns: dict[str, tuple[int, str]] | None = None
     return visits.join(wide, "encounter_id", "left")
 
 
-def hash_keys(spark: SparkSession, secret: str) -> DataFrame:
-    """One row with the two padded HMAC keys of ``secret``.
+def hash_keys(spark: SparkSession, secret: str) -> tuple[Column, Column]:
+    """The two padded HMAC keys of ``secret``, as columns.
 
-    They travel as data: a literal would appear in plans, and so in event logs.
+    They are read as data: a literal would appear in plans, and so in event logs.
     """
     key = secret.encode()
     key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
     pads = [bytearray(b ^ pad for b in key) for pad in (0x36, 0x5C)]
-    return spark.createDataFrame([(0, *pads)], "voided int, _inner binary, _outer binary")
+    keys = spark.createDataFrame([tuple(pads)], "_inner binary, _outer binary")
+    return keys.select("_inner").scalar(), keys.select("_outer").scalar()
 
 
-def keyed_hash(value: Column) -> Column:
-    """HMAC-SHA256 of the value's text, as lowercase hex, with the keys in the row's columns from :func:`hash_keys`."""
-    digest = F.unhex(F.sha2(F.concat("_inner", value.cast("string").cast("binary")), 256))
-    return F.sha2(F.concat("_outer", digest), 256)
+def keyed_hash(value: Column, keys: tuple[Column, Column]) -> Column:
+    """HMAC-SHA256 of the value's text, as lowercase hex, with the keys from :func:`hash_keys`."""
+    inner, outer = keys
+    digest = F.unhex(F.sha2(F.concat(inner, value.cast("string").cast("binary")), 256))
+    return F.sha2(F.concat(outer, digest), 256)
 
 
 def research_extract(t: Tables, secret: str) -> DataFrame:
     """Every live answer of every live patient under a pseudonym, with days counted from the first visit.
 
     Equal secrets give equal pseudonyms. Names, places, dates and free text are left out,
-    and rows are placed and ordered by a hash with a second, unpublished pseudonym, so that their order tells nothing either.
+    and rows are placed and ordered by a keyed hash of their ids, so that their order tells nothing either.
     """
-    answers = live(t.obs).dropDuplicates(["obs_id"]).select(
-        "obs_id", "encounter_id", F.col("person_id").alias("patient_id"), "concept_id", "obs_datetime", "value_coded",
-        "value_numeric", "value_datetime",
+    keys = hash_keys(t.spark, secret)
+    answers = live(t.obs).select(
+        "obs_id", "encounter_id", F.col("person_id").alias("patient_id"), "concept_id",
+        F.to_date("obs_datetime").alias("answered"), "value_coded", "value_numeric", F.to_date("value_datetime").alias("value_date"),
     )
     day_zero = live(t.encounter).groupBy("patient_id").agg(F.min("encounter_datetime").alias("day_zero"))
-    patients = (
-        live(t.patient).select("patient_id", "voided")
-        .join(F.broadcast(hash_keys(t.spark, secret)), "voided")  # one row, for the live patients
-        .select("patient_id", keyed_hash(F.col("patient_id")).alias("patient_key"),
-                keyed_hash(F.concat(F.lit("order of "), "patient_id")).alias("order_key"))
-        .join(day_zero, "patient_id", "left")
-    )
+    patients = live(t.patient).select("patient_id").join(day_zero, "patient_id", "left")
     forms = t.encounter.select("encounter_id", "encounter_type")
-    rows = answers.join(patients, "patient_id").join(forms, "encounter_id", "left").select(
-        F.sha2(F.concat("order_key", F.col("obs_id").cast("string")), 256).alias("place"),
-        "patient_key",
-        days_between(F.col("obs_datetime"), F.col("day_zero")).alias("day"),
+    rows = answers.join(forms, "encounter_id", "left").join(patients, "patient_id").select(
+        F.unhex(F.substring(keyed_hash(F.concat(F.lit("order of "), "obs_id"), keys), 1, 16)).alias("place"),
+        "obs_id",
+        "patient_id",
+        days_between(F.col("answered"), F.col("day_zero")).alias("day"),
         "encounter_type",
         "concept_id",
         "value_coded",
         "value_numeric",
-        days_between(F.col("value_datetime"), F.col("day_zero")).alias("value_day"),
+        days_between(F.col("value_date"), F.col("day_zero")).alias("value_day"),
+    )
+    # Copies of an answer have the same place, so they meet without a shuffle of their own. The long pseudonyms come last.
+    placed = rows.repartition("place").dropDuplicates(["place", "obs_id"]).sortWithinPartitions("place")
+    return placed.select(
+        keyed_hash(F.col("patient_id"), keys).alias("patient_key"), "day", "encounter_type", "concept_id", "value_coded",
+        "value_numeric", "value_day",
     )
-    return rows.repartition("place").sortWithinPartitions("place").drop("place")

@@ -40,6 +40,13 @@ def test_research_extract_hides_who_and_when(tables):
     assert hmac.new(long.encode(), b"1", hashlib.sha256).hexdigest() in other and not other & set(key.values())
 
 
+def test_research_extract_shuffles_answers_without_pseudonyms(tables):
+    t = tables(patient=[{"patient_id": 1}], obs=[{"obs_id": 1, "person_id": 1, "concept_id": 5089}])
+    plan = datasets.research_extract(t, "secret")._jdf.queryExecution().optimizedPlan().toString()
+    moved = plan[plan.index("RepartitionByExpression"):]
+    assert "AS patient_key" in plan and "AS patient_key" not in moved
+
+
 def test_the_research_secret_is_in_no_plan(tables):
     t = tables(patient=[{"patient_id": 1}], obs=[{"obs_id": 1, "person_id": 1, "concept_id": 5089}])
     extract = datasets.research_extract(t, "open sesame")
