@@ -40,8 +40,9 @@ def stream_obs_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_encounter_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running visit counts per facility, day and type; returns the current counts."""
     root = delivery_state_dir(spark, "encounter_daily_counts", tables_dir, streams.delivered(tables_dir, "encounter"))
-    source = streams.table_stream(spark, tables_dir, "encounter")
-    _run(streams.maintain_daily_counts(source, f"{root}/table", f"{root}/checkpoint"))
+    # Every micro-batch writes the complete counts, so one takes all that is waiting.
+    source = streams.table_stream(spark, tables_dir, "encounter", batch_bytes=None)
+    _run(streams.maintain_daily_counts(source, f"{root}/table", f"{root}/counts_checkpoint"))
     return read_snapshot(spark, f"{root}/table")
 
 

@@ -3,7 +3,7 @@
 Every query writes through a checkpoint folder, so a stopped or failed query
 restarts where it left off. A micro-batch that is replayed adds nothing twice: Parquet
 file sinks commit it once through their metadata log, and the other tables are compared
-with it or take its output by its number. Running counts live in the state store.
+with it or take its output by its number.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortspark.config import CODES, Codes
 from cohortspark.operators.timeline import successor
-from cohortspark.sources.sinks import exists, read_batches, write_batch, write_snapshot
+from cohortspark.sources.sinks import committed_batches, exists, read_batches, write_batch, write_snapshot
 from cohortspark.sources.tables import SCHEMAS
 
 # Size of the files that one micro-batch takes. Each micro-batch has a fixed cost for its log, state and outputs.
@@ -27,14 +27,16 @@ def delivered(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}*.parquet"
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """A stream of the files of one table arriving in ``folder``.
 
     ``<name>*.parquet`` may be files or folders of part files. They are read with the table's declared
     schema. A micro-batch takes waiting files up to ``batch_bytes`` together, and one file at least, so that
-    the number of micro-batches follows the amount of data and not the number of files.
+    the number of micro-batches follows the amount of data and not the number of files. With None it takes all of them.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(delivered(folder, name))
 
 
@@ -99,19 +101,15 @@ def ingest_obs(
 # Daily visit counts ---------------------------------------------------------------------
 
 
-def daily_visit_counts(encounter_stream: DataFrame) -> DataFrame:
-    """Running counts of live, dated, located encounters per facility, day and type.
+DAY_KEY = ["location_id", "visit_date", "encounter_type"]
 
-    No watermark: an entry typed in long after its visit still counts on the
-    visit's day. The state holds one count per (facility, day, type), which
-    grows with the calendar, not with the number of visits.
-    """
-    visits = encounter_stream.filter(
+
+def daily_visit_counts(encounters: DataFrame) -> DataFrame:
+    """Counts of live, dated, located encounters per facility, day and type."""
+    visits = encounters.filter(
         (F.col("voided") == 0) & F.col("encounter_datetime").isNotNull() & F.col("location_id").isNotNull()
     )
-    return visits.groupBy(
-        "location_id", F.to_date("encounter_datetime").alias("visit_date"), "encounter_type"
-    ).agg(F.count(F.lit(1)).alias("n"))
+    return visits.withColumn("visit_date", F.to_date("encounter_datetime")).groupBy(*DAY_KEY).agg(F.count(F.lit(1)).alias("n"))
 
 
 def maintain_daily_counts(
@@ -122,13 +120,25 @@ def maintain_daily_counts(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep the counts table at ``table_dir`` current: each micro-batch writes the
-    complete counts as a new snapshot, which readers see once it is committed."""
-
-    def publish_batch(batch: DataFrame, _batch_id: int) -> None:
-        write_snapshot(batch, table_dir)
+    complete counts as a new snapshot, which readers see once it is committed.
 
-    writer = daily_visit_counts(encounter_stream).writeStream.outputMode("complete").foreachBatch(publish_batch)
-    return _start(writer, checkpoint_dir, available_now, processing_time)
+    An entry typed in long after its visit still counts on the visit's day, so no count is ever final. There
+    can be nearly as many counts as visits. They are therefore added to those of the snapshot before, which Spark can
+    do on disk, and not held in memory as a stream's state. A note beside the checkpoint tells which
+    snapshot each micro-batch wrote, so that one that is replayed starts from the same counts again.
+    """
+    notes_dir = f"{checkpoint_dir.rstrip('/')}/snapshots"
+
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, counts = batch.sparkSession, daily_visit_counts(batch)
+        earlier = {b: note for b, note in committed_batches(spark, notes_dir).items() if b < batch_id}
+        if earlier:
+            snapshot = spark.read.parquet(earlier[max(earlier)]).first()["snapshot"]
+            counts = counts.unionByName(spark.read.parquet(snapshot)).groupBy(*DAY_KEY).agg(F.sum("n").alias("n"))
+        written = write_snapshot(counts, table_dir)
+        write_batch(spark.createDataFrame([(written,)], "snapshot string"), notes_dir, batch_id)
+
+    return _start(encounter_stream.writeStream.foreachBatch(publish_batch), checkpoint_dir, available_now, processing_time)
 
 
 # Duplicate pickup alerts -----------------------------------------------------------------

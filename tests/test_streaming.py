@@ -91,6 +91,30 @@ def test_daily_counts_update_across_deliveries(spark, small_extract, scratch_dir
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_daily_counts_need_no_state_and_count_a_replayed_delivery_once(spark, small_extract, scratch_dir):
+    enc = read_table(spark, small_extract, "encounter")
+    landing, table, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/table", f"{scratch_dir}/ckpt"
+
+    def run():
+        source = streams.table_stream(spark, landing, "encounter", batch_bytes=1)
+        query = streams.maintain_daily_counts(source, table, ckpt)
+        query.awaitTermination()
+        return query
+
+    for i in range(3):
+        _deliver(enc.filter(F.col("encounter_id") % 3 == i), scratch_dir, "encounter", i)
+    # There may be as many counts as visits, too many for the memory that a stream's state takes.
+    assert not any(p["stateOperators"] for p in run().recentProgress)
+    # Without its last commit, the query runs its last micro-batch again.
+    last = max(Path(ckpt, "commits").glob("[0-9]*"), key=lambda f: int(f.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+    run()
+    assert len(list(Path(table).glob("run=*"))) == 4
+    expected = streams.daily_visit_counts(enc)
+    assert sorted(map(tuple, read_snapshot(spark, table).collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_late_older_entry_takes_over_as_first(spark, scratch_dir):
     from cohortspark.sources.tables import SCHEMAS
 
