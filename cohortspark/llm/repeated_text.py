@@ -39,6 +39,7 @@ COUNT_BITS = 9          # of a place, for the number of windows in a row
 KNOWN, SPLIT = -1, -2     # in place of an anchor: known to repeat; compare window by window
 MOST_ROWS = 1 << 16     # of one anchor that are compared together
 BATCH_ANCHORS = 1 << 20  # settled together before they are shuffled
+BUCKET_BITS = 21        # of the hash that finds windows without an equal
 WINDOWS = 1 << 18       # suffixes sorted at once, unless one anchor has more
 PLACES = ["hash", "key", "content", "place"]
 
@@ -159,6 +160,20 @@ def deep_shallow_sort(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, ~equal
 
 
+def _perhaps_equal(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which windows of some bytes may equal another one: all but those with a hash of their own.
+
+    Most windows differ from all others, and need not be cut out and sorted. The hash covers eight bytes at each of four places.
+    """
+    words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    mixed = np.zeros(len(starts), np.uint64)
+    for offset in (0, 14, 28, LENGTH - 8):
+        mixed = (mixed ^ words[starts + offset]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    bucket = (mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    return np.flatnonzero(np.bincount(bucket)[bucket] > 1)
+
+
 def repeated_windows(strings: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which rows of a byte matrix also occur with a smaller key."""
     if not len(keys):
@@ -353,9 +368,11 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         data = np.frombuffer(b"".join(pieces), np.uint8)
         owner = np.repeat(np.arange(len(pieces)), count)
         within = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-        windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[(np.cumsum(sizes) - sizes)[owner] + within]
+        at = (np.cumsum(sizes) - sizes)[owner] + within
+        some = _perhaps_equal(data, at)
+        windows = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at[some]]
         keys = rows["key"].to_numpy()[owner]
-        again = np.flatnonzero(repeated_windows(windows, keys))
+        again = some[repeated_windows(windows, keys[some])]
         breaks = np.flatnonzero((np.diff(again, prepend=-2) != 1) | (np.diff(owner[again], prepend=-1) != 0))
         lasts = np.append(breaks[1:], len(again))[:len(breaks)] - 1
         a, b = again[breaks], again[lasts]

@@ -80,6 +80,17 @@ def test_a_common_anchor_keeps_all_its_different_surroundings():
         assert len(shared) >= 40_000 and not (shared["hash"] == repeated_text.KNOWN).any()
 
 
+def test_windows_unlike_all_others_are_not_sorted(monkeypatch):
+    sizes, sort = [], repeated_text.repeated_windows
+    monkeypatch.setattr(repeated_text, "repeated_windows", lambda w, keys: sizes.append(len(keys)) or sort(w, keys))
+    pieces = [random.Random(i).randbytes(80) for i in range(1_000)]
+    pieces[-1] = pieces[-1][:7] + pieces[0][20:75] + pieces[-1][62:]
+    rows = pd.DataFrame({"hash": 1, "key": range(1_000), "content": 0, "start": 100, "end": 0, "bytes": pieces})
+    found = pd.concat(repeated_text._compare(iter([rows])))
+    assert found[["key", "start", "end"]].to_numpy().tolist() == [[999, 107, 162]]
+    assert sum(sizes) < 31_000 / 10
+
+
 @pytest.mark.parametrize("windows", [1 << 18, 300])
 def test_rows_are_compared_in_batches(monkeypatch, windows):
     monkeypatch.setattr(repeated_text, "WINDOWS", windows)
