@@ -16,20 +16,28 @@ be decoded without the ones before it.
 
 from __future__ import annotations
 
+import string
 import zlib
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 from tokenizers import Tokenizer
 
+from cohortspark.llm.common import spans
+
 BLOCK_IDS = 1 << 20
 REMEMBERED = 600_000     # words whose ids a worker remembers
+TOGETHER = 100           # words given to the tokenizer as one text
+BATCH_CHARS = 1 << 23    # characters encoded at once
 LEAST_COUNT = 32         # a pair that occurs less often in a block gets no symbol
 HASH_BITS = 18
 
@@ -48,18 +56,21 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray,
     """
     symbols = ids.astype(np.uint64)
     rules, sizes = [np.zeros((0, 2), np.uint64)], np.ones(0, np.int64)
-    following = first_rule
+    newest, following = 0, first_rule
     while len(symbols) > 1:
-        pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
+        # No pair of older symbols is frequent after a pass, so only those with one of its new symbols are counted.
+        is_new = symbols >= newest
+        places = np.flatnonzero(is_new[:-1] | is_new[1:])
+        pairs = symbols[places] << np.uint64(32) | symbols[places + 1]
         # Counting hashes first leaves few pairs to be sorted; a rare pair never has a rare hash only.
         hashed = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
         often = np.flatnonzero((np.bincount(hashed, minlength=1 << HASH_BITS) >= LEAST_COUNT)[hashed])
-        found, which, count = np.unique(pairs[often], return_inverse=True, return_counts=True)
-        frequent = count >= LEAST_COUNT
+        which, found = pd.factorize(pairs[often], sort=True)
+        frequent = np.bincount(which, minlength=len(found)) >= LEAST_COUNT
         if not frequent.any():
             break
         number = np.cumsum(frequent) - 1 + following
-        at, new = often[frequent[which]], number[which[frequent[which]]]
+        at, new = places[often[frequent[which]]], number[which[frequent[which]]]
         # In a run of overlapping pairs, take every other one.
         begins = np.concatenate([[True], np.diff(at) > 1])
         odd = (at - at[np.maximum.accumulate(np.where(begins, np.arange(len(at)), 0))]) % 2
@@ -70,7 +81,7 @@ def compress(ids: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray,
         known = np.concatenate([[1], sizes])
         sizes = np.concatenate([sizes, known[np.maximum(pair.astype(np.int64) - first_rule + 1, 0)].sum(1)])
         rules.append(pair)
-        following += int(frequent.sum())
+        newest, following = following, following + int(frequent.sum())
     return symbols.astype("<u4"), np.concatenate(rules).astype("<u4"), sizes.astype("<u4")
 
 
@@ -101,33 +112,103 @@ def ids_between(
 # Encoding ---------------------------------------------------------------------------
 
 
+def _is_one_of(chars: Iterable[str]) -> np.ndarray:
+    """For each value of a byte, whether it is one of some ASCII characters."""
+    return np.isin(np.arange(256), [ord(c) for c in chars])
+
+
+SPACE, LETTER = _is_one_of(" \n"), _is_one_of(string.ascii_letters)
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space and never joins words.
 
-    Since words are encoded on their own, each is given to the tokenizer once and remembered.
+    Words end at white space, and where the tokenizer cuts after a letter. Since they are
+    encoded on their own, each is given to the tokenizer once and remembered.
     """
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        if self._ids(["ab cd\nef  gh."])[0] != b"".join(self._ids(["ab", "cd", "ef", "gh."])):
+        if self._ids("ab cd\nef  gh.").tolist() != np.concatenate([self._ids(w) for w in ("ab", "cd", "ef", "gh.")]).tolist():
             raise ValueError("the tokenizer joins words or keeps white space")
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.words: dict[str, bytes] = {"": b""}
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        # Added tokens are found before a text is cut, so none may be cut here.
+        added = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        cut = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else lambda text: [(text, None)]
+        self.cuts = _is_one_of([c for c in string.punctuation + string.digits if c not in added and cut(f"ab{c}")[0][0] == "ab"])
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.last = np.zeros(self.size, bool)
+        self.last[[i for token, i in self.tokenizer.get_vocab(False).items() if suffix and token.endswith(suffix)]] = True
+        # If even a character that no vocabulary has is spelt out, every word has an id that ends it.
+        self.always_ends = bool(self.last[self._ids("\U0010fffd")[-1:]].any())
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start without any word. Each new one gets the next number, under which ``first`` and ``length`` tell its place in ``ids``."""
+        self.words: dict[str, int] = defaultdict(count().__next__)
+        self.ids, self.first, self.length = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words.
+
+        Words of letters go to the tokenizer many at a time. If as many ids end a word as there are
+        words, each has one such id; otherwise some word was cut, and they are encoded one by one.
+        """
+        of_letters = [self.always_ends and w.isalpha() for w in words]
+        alone = [i for i, yes in enumerate(of_letters) if not yes]
+        together = [i for i, yes in enumerate(of_letters) if yes]
+        order, ids, lengths = [], [], np.zeros(len(words), np.int64)
+        for a in range(0, len(together), TOGETHER):
+            group = together[a:a + TOGETHER]
+            found = self._ids(" ".join([words[i] for i in group]))
+            ends = np.flatnonzero(self.last[found])
+            if len(ends) == len(group):
+                ids.append(found)
+                order += group
+                lengths[group] = np.diff(ends, prepend=-1)
+            else:
+                alone += group
+        for i in alone:
+            ids.append(self._ids(words[i]))
+            lengths[i] = len(ids[-1])
+        order = np.array(order + alone, np.int64)
+        first = np.zeros(len(words), np.int64)
+        first[order] = len(self.ids) + np.cumsum(lengths[order]) - lengths[order]
+        self.ids = np.concatenate([self.ids, *ids])
+        self.first, self.length = np.concatenate([self.first, first]), np.concatenate([self.length, lengths])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one text after the other, and how many each text has."""
+        # Words are cut out of the UTF-8 bytes of all texts at once: each begins where ``begins`` is set.
+        encoded = [t.encode() for t in texts]
+        data, ends = np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([len(e) for e in encoded])
+        solid = ~SPACE[data]
+        begins = solid.copy()
+        begins[1:] &= ~solid[:-1] | (self.cuts[data[1:]] & LETTER[data[:-1]])
+        starts = np.concatenate([[0], ends[:-1]])
+        starts = starts[starts < len(data)]
+        begins[starts] = solid[starts]
+        places = np.append(np.flatnonzero(begins[solid]), np.count_nonzero(solid)).astype(np.int32)
+        found = pa.Array.from_buffers(
+            pa.string(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(data[solid])]
+        ).dictionary_encode()
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.words) > REMEMBERED:
-            self.words = {"": b""}
-        known = self.words
-        new = list({w for words in split for w in words if w not in known})
-        known.update(zip(new, self._ids(new)))
-        return [b"".join([known[w] for w in words]) for words in split]
+            self._forget()
+        known, words = len(self.words), found.dictionary.to_pylist()
+        numbers = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        if len(self.words) > known:
+            self._learn([words[i] for i in np.flatnonzero(numbers >= known)])
+        numbers = numbers[found.indices.to_numpy()]
+        first, length = self.first[numbers], self.length[numbers]
+        until = np.concatenate([[0], np.cumsum(length)])
+        ids = self.ids[np.repeat(first - until[:-1], length) + np.arange(until[-1])]
+        return ids, np.diff(until[np.searchsorted(np.flatnonzero(begins), ends)], prepend=0)
 
 
 @cache
@@ -151,24 +232,27 @@ def write_token_files(
     """
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = word_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encoder = word_encoder(tokenizer_file)
         shard, offset, keys, held, total = TaskContext.get().partitionId(), 0, [], [], 0
 
         def block() -> pd.DataFrame:
-            symbols, rules, sizes = compress(np.frombuffer(b"".join(held), "<u4"), encoder.size)
+            symbols, rules, sizes = compress(np.concatenate(held), encoder.size)
             return pd.DataFrame({
-                "shard": [shard], "offset": [offset], "lengths": [[len(h) // 4 for h in held]],
+                "shard": [shard], "offset": [offset], "lengths": [[len(h) for h in held]],
                 "first_rule": [encoder.size], "symbols": [symbols.tobytes()], "rules": [rules.tobytes()],
                 "expansions": [sizes.tobytes()], "keys": [keys],
             })
 
         for rows in batches:
-            texts = rows["text"].tolist()
-            for a in range(0, len(texts), 500):
-                for k, ids in zip(rows["key"].iloc[a:a + 500].astype(object), encoder.encode(texts[a:a + 500])):
+            texts = [t or "" for t in rows["text"]]
+            for a, b in spans([len(t) for t in texts], BATCH_CHARS):
+                ids, lengths = encoder.encode(texts[a:b])
+                until = np.cumsum(lengths)
+                documents = np.split(np.insert(ids, until, end_id), until[:-1] + np.arange(1, b - a))
+                for k, document in zip(rows["key"].iloc[a:b].astype(object), documents):
                     keys.append(None if pd.isna(k) else k)
-                    held.append(ids + end)
-                    total += len(held[-1]) // 4
+                    held.append(document)
+                    total += len(document)
                     if total >= block_ids:
                         yield block()
                         offset, keys, held, total = offset + total, [], [], 0

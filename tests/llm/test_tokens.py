@@ -66,6 +66,22 @@ def test_no_frequent_pair_is_left():
     assert (token_files.expand(symbols, rules, 50_000) == ids).all()
 
 
+def test_each_word_is_given_to_the_tokenizer_once():
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder, given = token_files.WordEncoder(WORDS), []
+    library, encoder.tokenizer = encoder.tokenizer, Recorder()
+    texts = ["one two, one. two", "", "two\none, three.", "x<|endoftext|> one"]
+    for _ in range(2):
+        ids, lengths = encoder.encode(texts)
+        want = [library.encode(t, add_special_tokens=False).ids for t in texts]
+        assert ids.tolist() == sum(want, []) and lengths.tolist() == [len(w) for w in want]
+    assert sorted(" ".join(given).split()) == [",", ".", "one", "three", "two", "x<|endoftext|>"]
+
+
 def test_token_file_holds_every_document(spark, scratch_dir):
     library, texts = Tokenizer.from_file(WORDS), odd_texts(300)
     docs = _documents(spark, texts).repartition(4)
